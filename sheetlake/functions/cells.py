@@ -10,13 +10,12 @@ it after aggregating to distinct values where possible.
 
 from __future__ import annotations
 
-import unicodedata
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+
+from sheetlake.functions.textkeys import namekey_udf
 
 # Texts that a spreadsheet reader treats as a missing value even in text mode
 # (besides the empty string), compared exactly and case-sensitively.
@@ -116,21 +115,9 @@ def trimmed_or_null(col: Column | str) -> Column:
     return F.when(~is_blank(col), trimmed(col))
 
 
-def name_key_text(text: str | None) -> str | None:
-    """NFC form, trimmed, inner white space runs made one space, upper case."""
-    if text is None:
-        return None
-    return " ".join(unicodedata.normalize("NFC", text).split()).upper()
-
-
-@F.pandas_udf(StringType())
-def _namekey_udf(values: pd.Series) -> pd.Series:
-    return values.map(name_key_text, na_action="ignore")
-
-
 def namekey(col: Column | str) -> Column:
-    """Normalised name used to compare supplier and party names."""
-    return _namekey_udf(_c(col))
+    """Normalised name used to compare supplier and party names (NFC, trimmed, single spaces, upper)."""
+    return namekey_udf(_c(col))
 
 
 def all_of(conditions: list[Column]) -> Column:
