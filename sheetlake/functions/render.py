@@ -29,10 +29,11 @@ def plain_int_text(col: Column | str) -> Column:
     return F.when(stripped == "-0", F.lit("0")).otherwise(stripped)
 
 
-def _java_to_python_float(java: Column) -> Column:
-    """Convert Java's ``Double.toString`` output to Python's ``repr`` of the same double."""
-    mant = F.substring_index(java, "E", 1)
-    exp = F.substring_index(java, "E", -1).cast("int")
+def _python_style(sci: Column) -> Column:
+    """Python's layout of a number given in scientific form (``d.ddde+NN`` or ``d.dddE NN``)."""
+    text = F.lower(sci)
+    mant = F.substring_index(text, "e", 1)
+    exp = F.substring_index(text, "e", -1).try_cast("int")
     sign = F.when(mant.startswith("-"), F.lit("-")).otherwise(F.lit(""))
     digits = F.regexp_replace(F.regexp_replace(mant, r"[-.]", ""), r"0+$", "")
     digits = F.when(digits == "", F.lit("0")).otherwise(digits)
@@ -50,17 +51,27 @@ def _java_to_python_float(java: Column) -> Column:
         F.lit("e"), F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
         F.lpad(F.abs(exp).cast("string"), 2, "0"),
     )
-    converted = F.concat(
+    return F.concat(
         sign,
         F.when((exp >= 0) & (exp < 16), positive_plain)
         .when((exp < 0) & (exp >= -4), negative_plain)
         .otherwise(exponent_form),
     )
-    return (F.when(java == "Infinity", F.lit("inf"))
-            .when(java == "-Infinity", F.lit("-inf"))
-            .when(java == "NaN", F.lit("nan"))
-            .when(~java.contains("E"), java)
-            .otherwise(converted))
+
+
+def shortest_float_text(value: Column) -> Column:
+    """Python's ``repr`` of a double: the fewest significant digits (15, 16 or 17) that read
+    back as the same double, laid out as Python does."""
+    candidates = [F.format_string(f"%.{p}e", value) for p in (14, 15, 16)]
+    chosen = (F.when(candidates[0].try_cast("double") == value, candidates[0])
+              .when(candidates[1].try_cast("double") == value, candidates[1])
+              .otherwise(candidates[2]))
+    return (F.when(value.isNull(), F.lit(None).cast("string"))
+            .when(F.isnan(value), F.lit("nan"))
+            .when(value == float("inf"), F.lit("inf"))
+            .when(value == float("-inf"), F.lit("-inf"))
+            .when(value == 0, F.when(F.signum(F.lit(1.0) / value) < 0, F.lit("-0.0")).otherwise(F.lit("0.0")))
+            .otherwise(_python_style(chosen)))
 
 
 def python_float_text(col: Column | str) -> Column:
@@ -85,7 +96,7 @@ def python_float_text(col: Column | str) -> Column:
         F.lit("."),
         F.when(frac_part == "", F.lit("0")).otherwise(frac_part),
     )
-    return F.when(exact, fast).otherwise(_java_to_python_float(as_double.cast("string")))
+    return F.when(exact, fast).otherwise(shortest_float_text(as_double))
 
 
 def java_float_text(col: Column | str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, DateType, DoubleType, FloatType,
                                IntegralType, StructType, TimestampNTZType, TimestampType)
 
-from sheetlake.functions.render import _java_to_python_float, python_list_text
+from sheetlake.functions.render import python_list_text, shortest_float_text
 
 
 def q(name: str) -> Column:
@@ -75,7 +75,7 @@ def stringify(df: DataFrame) -> DataFrame:
         elif isinstance(t, IntegralType):
             text, missing = c.cast("string"), F.lit("nan")
         elif isinstance(t, (DoubleType, FloatType)):
-            text, missing = _java_to_python_float(c.cast("double").cast("string")), F.lit("nan")
+            text, missing = shortest_float_text(c.cast("double")), F.lit("nan")
         elif isinstance(t, BooleanType):
             text, missing = F.when(c, F.lit("True")).otherwise(F.lit("False")), F.lit("nan")
         elif isinstance(t, ArrayType):
