@@ -10,8 +10,9 @@ reader-missing, never per batch or per workbook:
 * ``boolean``   all cells are ``True`` or ``False``;
 * ``string``    anything else.
 
-The decision is one aggregate pass (one row of counters per column reaches the
-driver); the rendering is a second, map-only pass.
+Each cell is classified once (one short-circuit CASE); the decision is one
+aggregate pass that ORs the classes seen per column into a bit mask (one row of
+masks reaches the driver); the rendering is a second, map-only pass.
 """
 
 from __future__ import annotations
@@ -29,49 +30,65 @@ DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]*)?$"
 MIDNIGHT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} 00:00:00$"
 BOOL_TEXTS = ("True", "False")
 
-_CHECKS = (
-    ("int", lambda c: c.rlike(INT_PATTERN)),
-    ("dec", lambda c: c.rlike(DECIMAL_PATTERN)),
-    ("ts", lambda c: c.rlike(MIDNIGHT_PATTERN)
-     & F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()),
-    ("bool", lambda c: c.isin(*BOOL_TEXTS)),
-)
+# Cell classes, tested in this order: missing, whole number, other decimal number,
+# midnight timestamp, boolean text, anything else. Whole numbers are decimal numbers too.
+MISSING, WHOLE, DECIMAL, MIDNIGHT, BOOL, OTHER = range(6)
+
+
+def cell_class_bit(c: Column) -> Column:
+    """``1 << class`` of one cell, computed with one short-circuit CASE."""
+    return (F.when(is_reader_missing(c), F.lit(1 << MISSING))
+            .when(c.rlike(DECIMAL_PATTERN),
+                  F.when(c.contains("."), F.lit(1 << DECIMAL)).otherwise(F.lit(1 << WHOLE)))
+            .when((F.length(c) == 19) & c.endswith(" 00:00:00") & c.rlike(MIDNIGHT_PATTERN)
+                  & F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull(), F.lit(1 << MIDNIGHT))
+            .when(c.isin(*BOOL_TEXTS), F.lit(1 << BOOL))
+            .otherwise(F.lit(1 << OTHER)))
 
 
 def type_counters(columns: list[str]) -> list[Column]:
-    """Aggregate expressions counting, per column, present cells and cells failing each type test."""
+    """Aggregate expressions per column: the set of cell classes seen (a bit mask) and the
+    number of present cells. Two aggregates per column, one CASE per cell."""
     out = []
     for i, name in enumerate(columns):
-        c = F.col(f"`{name}`")
-        present = ~is_reader_missing(c)
-        out.append(F.count_if(present).alias(f"n{i}"))
-        out.append(F.count_if(~present).alias(f"m{i}"))
-        for tag, test in _CHECKS:
-            out.append(F.count_if(present & ~test(c)).alias(f"{tag}{i}"))
+        bit = cell_class_bit(F.col(f"`{name}`"))
+        out.append(F.bit_or(bit).alias(f"k{i}"))
+        out.append(F.count_if(bit != (1 << MISSING)).alias(f"n{i}"))
     return out
 
 
-def decide_type(present: int, missing: int, not_int: int, not_dec: int, not_ts: int, not_bool: int) -> str:
-    """The type rule applied to one column's counters."""
-    if present == 0:
+def decide_type(mask: int | None) -> str:
+    """The type rule applied to the set of cell classes of one column."""
+    seen = {k for k in range(6) if (mask or 0) >> k & 1}
+    present = seen - {MISSING}
+    if not present:
         return DOUBLE
-    if not_int == 0 and missing == 0:
+    if present == {WHOLE} and MISSING not in seen:
         return BIGINT
-    if not_dec == 0:
+    if present <= {WHOLE, DECIMAL}:
         return DOUBLE
-    if not_ts == 0:
+    if present == {MIDNIGHT}:
         return TIMESTAMP
-    if not_bool == 0:
+    if present == {BOOL}:
         return BOOLEAN
     return STRING
 
 
+def type_of_mask(mask: Column) -> Column:
+    """The same rule as a column expression over a class mask."""
+    mask = F.coalesce(mask, F.lit(0))
+    present = mask.bitwiseAND(F.lit(0b111110))
+    has_missing = mask.bitwiseAND(F.lit(1 << MISSING)) != 0
+    return (F.when(present == 0, F.lit(DOUBLE))
+            .when((present == (1 << WHOLE)) & ~has_missing, F.lit(BIGINT))
+            .when(present.bitwiseAND(F.lit(~((1 << WHOLE) | (1 << DECIMAL)) & 0b111110)) == 0, F.lit(DOUBLE))
+            .when(present == (1 << MIDNIGHT), F.lit(TIMESTAMP))
+            .when(present == (1 << BOOL), F.lit(BOOLEAN))
+            .otherwise(F.lit(STRING)))
+
+
 def types_from_counters(row, columns: list[str]) -> dict[str, str]:
-    return {
-        name: decide_type(row[f"n{i}"], row[f"m{i}"], row[f"int{i}"], row[f"dec{i}"],
-                          row[f"ts{i}"], row[f"bool{i}"])
-        for i, name in enumerate(columns)
-    }
+    return {name: decide_type(row[f"k{i}"]) for i, name in enumerate(columns)}
 
 
 def infer_types(df: DataFrame, columns: list[str]) -> dict[str, str]:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from sheetlake.functions import sqltext as Q
 from sheetlake.functions.cells import any_not_null
-from sheetlake.operators.inference import render_text_null, type_counters, types_from_counters
+from sheetlake.operators.inference import render_text_null, type_counters, type_of_mask, types_from_counters
 from sheetlake.operators.tables import bind_schema, or_empty
 from sheetlake.plans.ingest import po_rejected, po_sheet_rows
 from sheetlake.sources.lake import Lake
@@ -35,16 +35,8 @@ def scan_text(lake: Lake, spec: SheetSpec) -> DataFrame:
 
 
 def type_of(prefix: str, i: int) -> Column:
-    """The type rule over counter columns ``n{i}, m{i}, int{i}, dec{i}, ts{i}, bool{i}``."""
-    def c(tag: str) -> Column:
-        return F.col(f"{prefix}{tag}{i}")
-
-    return (F.when(c("n") == 0, F.lit("double"))
-            .when((c("int") == 0) & (c("m") == 0), F.lit("bigint"))
-            .when(c("dec") == 0, F.lit("double"))
-            .when(c("ts") == 0, F.lit("timestamp"))
-            .when(c("bool") == 0, F.lit("boolean"))
-            .otherwise(F.lit("string")))
+    """The type rule over the class-mask column ``{prefix}k{i}``."""
+    return type_of_mask(F.col(f"{prefix}k{i}"))
 
 
 def scan_inferred(lake: Lake, spec: SheetSpec) -> DataFrame:
@@ -68,8 +60,7 @@ def inference_report(lake: Lake, specs: tuple[SheetSpec, ...] = INFERRED_SHEETS)
     for spec in specs:
         cols = spec.value_columns
         per_file = lake.sheet_rows(spec).groupBy("file_id").agg(*type_counters(cols)).cache()
-        counter_names = [c for c in per_file.columns if c != "file_id"]
-        totals = per_file.agg(*[F.sum(c).alias(c) for c in counter_names],
+        totals = per_file.agg(*[F.bit_or(f"k{i}").alias(f"k{i}") for i in range(len(cols))],
                               F.count(F.lit(1)).alias("workbooks")).first()
         overall = types_from_counters(totals, cols) if totals["workbooks"] else {c: "double" for c in cols}
         entries = [F.struct(F.lit(c).alias("column_name"), F.lit(overall[c]).alias("inferred_type"),

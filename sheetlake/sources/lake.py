@@ -32,33 +32,64 @@ TABLES = ("workbooks", "sheet_headers", "supplier_rows", "budget_rows", "planned
           "po_rows", "contract_rows", "payment_rows", "registry_rows")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its files give far fewer splits than there are cores.
+
+    A sheet table stored as a handful of large row groups is read by a handful of
+    tasks, which leaves the cell parsing single-threaded. Large inputs already
+    split into many tasks and are returned unchanged, so this never adds a
+    shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 class Lake:
     """The decoded tables of one landing folder."""
 
     def __init__(self, spark: SparkSession, base: str, broadcast_files: int = DEFAULT_BROADCAST_FILES,
-                 tables: dict[str, DataFrame] | None = None):
+                 tables: dict[str, DataFrame] | None = None, spread_small_scans: bool = True):
         self.spark = spark
         self.base = base.rstrip("/") if base else base
         self.broadcast_files = broadcast_files
+        self.spread_small_scans = spread_small_scans
         self._tables: dict[str, DataFrame] = dict(tables or {})
         self._workbook_count: int | None = None
 
     @classmethod
-    def from_frames(cls, spark: SparkSession, **tables: DataFrame) -> "Lake":
-        """A lake over DataFrames built elsewhere (tests, streaming micro-batches)."""
-        return cls(spark, "", tables=tables)
+    def from_frames(cls, spark: SparkSession, workbook_bound: int | None = None, **tables: DataFrame) -> "Lake":
+        """A lake over DataFrames built elsewhere (tests, streaming micro-batches).
+
+        ``workbook_bound`` states an upper bound on the number of workbooks (a
+        micro-batch's size), which spares counting them.
+        """
+        lake = cls(spark, "", tables=tables)
+        lake._workbook_count = workbook_bound
+        return lake
 
     def with_tables(self, **tables: DataFrame) -> "Lake":
-        merged = dict(self._tables)
+        merged = {k: v for k, v in self._tables.items() if k.split("#")[0] not in tables}
         merged.update(tables)
-        lake = Lake(self.spark, self.base, self.broadcast_files, merged)
-        return lake
+        return Lake(self.spark, self.base, self.broadcast_files, merged, self.spread_small_scans)
 
-    def table(self, name: str) -> DataFrame:
+    def raw(self, name: str) -> DataFrame:
+        """The table as scanned (for aggregates, which combine map-side anyway)."""
         if name not in self._tables:
             self._tables[name] = self.spark.read.parquet(f"{self.base}/{name}.parquet")
         return self._tables[name]
 
+    def table(self, name: str) -> DataFrame:
+        """The table for row-level work, spread over the cores when its scan is narrow."""
+        key = f"{name}#spread"
+        if key not in self._tables:
+            df = self.raw(name)
+            if self.spread_small_scans and self.base and name.endswith("_rows"):
+                df = spread(df)
+            self._tables[key] = df
+        return self._tables[key]
+
     @property
     def workbooks(self) -> DataFrame:
         return self.table("workbooks")
@@ -84,7 +115,8 @@ class Lake:
         """
         rows = self.table(spec.table)
         data = any_not_null(spec.value_columns)
-        last = rows.groupBy("file_id").agg(F.max(F.when(data, F.col("row_no"))).alias("_last_data_row"))
+        last = (self.raw(spec.table).groupBy("file_id")
+                .agg(F.max(F.when(data, F.col("row_no"))).alias("_last_data_row")))
         if listed_only:
             last = last.join(self.files_listing(spec.sheet), "file_id", "left_semi")
         return (rows.join(self.per_file(last), "file_id")
