@@ -11,8 +11,9 @@ reader-missing, never per batch or per workbook:
 * ``string``    anything else.
 
 Each cell is classified once (one short-circuit CASE); the decision is one
-aggregate pass that ORs the classes seen per column into a bit mask (one row of
-masks reaches the driver); the rendering is a second, map-only pass.
+aggregate pass over the cells in long form that ORs the classes seen per column
+into a bit mask (one small row per column reaches the driver); the rendering is
+a second, map-only pass.
 """
 
 from __future__ import annotations
@@ -46,15 +47,21 @@ def cell_class_bit(c: Column) -> Column:
             .otherwise(F.lit(1 << OTHER)))
 
 
-def type_counters(columns: list[str]) -> list[Column]:
-    """Aggregate expressions per column: the set of cell classes seen (a bit mask) and the
-    number of present cells. Two aggregates per column, one CASE per cell."""
-    out = []
-    for i, name in enumerate(columns):
-        bit = cell_class_bit(F.col(f"`{name}`"))
-        out.append(F.bit_or(bit).alias(f"k{i}"))
-        out.append(F.count_if(bit != (1 << MISSING)).alias(f"n{i}"))
-    return out
+def long_cells(df: DataFrame, columns: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per cell: the ``keep`` columns, col_index (position in ``columns``) and cell.
+
+    Aggregating cells in this long form generates the per-cell code once, instead
+    of once per column, which keeps wide sheets inside compiled code.
+    """
+    entries = [F.struct(F.lit(i).alias("col_index"), F.col(f"`{c}`").alias("cell")) for i, c in enumerate(columns)]
+    return df.select(*keep, F.inline(F.array(*entries)))
+
+
+def class_masks(df: DataFrame, columns: list[str], by: tuple[str, ...] = ()) -> DataFrame:
+    """Per ``by`` group and column index: the bit mask of cell classes seen and the present cells."""
+    bit = cell_class_bit(F.col("cell"))
+    return (long_cells(df, columns, by).groupBy(*by, "col_index")
+            .agg(F.bit_or(bit).alias("mask"), F.count_if(bit != (1 << MISSING)).alias("non_missing")))
 
 
 def decide_type(mask: int | None) -> str:
@@ -87,14 +94,10 @@ def type_of_mask(mask: Column) -> Column:
             .otherwise(F.lit(STRING)))
 
 
-def types_from_counters(row, columns: list[str]) -> dict[str, str]:
-    return {name: decide_type(row[f"k{i}"]) for i, name in enumerate(columns)}
-
-
 def infer_types(df: DataFrame, columns: list[str]) -> dict[str, str]:
-    """One type per column, decided over every row of ``df``."""
-    row = df.agg(*type_counters(columns)).first()
-    return types_from_counters(row, columns)
+    """One type per column, decided over every row of ``df`` (one small row per column reaches the driver)."""
+    masks = {r.col_index: r.mask for r in class_masks(df, columns).collect()}
+    return {name: decide_type(masks.get(i)) for i, name in enumerate(columns)}
 
 
 def typed_value(col: Column, kind: str) -> Column:

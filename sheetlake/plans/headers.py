@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetlake.operators.naming import matches_key, named_headers, reader_names
+from sheetlake.operators.naming import matches_key, named_headers, reader_names, sequential_lookup
 from sheetlake.sources.lake import Lake
 from sheetlake.sources.sheets import (ACTUALS, BUDGET, CONTRACTS, PLANNED, SEQUENTIAL, SUPPLIERS,
                                       SheetSpec)
@@ -75,3 +75,63 @@ def rename_sequential(spark: SparkSession, tables_dir: str) -> DataFrame:
 def header_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unmapped header cells and absent mapped headers per workbook and finance sheet."""
     return header_drift(Lake(spark, tables_dir))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------------
+
+def _q(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def _reader_names_sql(specs: tuple[SheetSpec, ...], listed_only: bool = False) -> str:
+    sheets = ", ".join(_q(s.sheet) for s in specs)
+    k = "(row_number() OVER (PARTITION BY h.file_id, h.sheet_name, h.header ORDER BY h.position) - 1)"
+    listed = (" AND EXISTS (SELECT 1 FROM workbooks w WHERE w.file_id = h.file_id "
+              "AND list_contains(w.sheet_names, h.sheet_name))") if listed_only else ""
+    return (f"SELECT h.file_id, h.sheet_name, h.position, h.header, CASE WHEN h.header IS NULL OR h.header = '' "
+            f"THEN 'Unnamed: ' || h.position WHEN {k} = 0 THEN h.header ELSE h.header || '.' || {k} END AS rn "
+            f"FROM sheet_headers h WHERE h.sheet_name IN ({sheets}){listed}")
+
+
+def _mapped_sql(spec: SheetSpec) -> str:
+    if spec.rename == SEQUENTIAL:
+        lookup = sequential_lookup(spec.header_map)
+        cases = " ".join(f"WHEN {_q(k)} THEN {_q(v)}" for k, v in lookup.items())
+        return f"(CASE lower(rn) {cases} ELSE rn END)"
+    cases = " ".join(f"WHEN {_q(k)} THEN {_q(v)}" for k, v in spec.header_map)
+    return f"(CASE rn {cases} ELSE rn END)"
+
+
+def _names_sql(specs: tuple[SheetSpec, ...]) -> str:
+    mapped = " ".join(f"WHEN {_q(s.sheet)} THEN {_mapped_sql(s)}" for s in specs)
+    return (f"SELECT file_id, sheet_name, position, CASE WHEN header = '' THEN NULL ELSE header END AS header, "
+            f"CASE sheet_name {mapped} END AS column_name FROM ({_reader_names_sql(specs)})")
+
+
+# Column names of the contracts and suppliers header cells.
+EXACT_NAMES_SQL = _names_sql(EXACT_SHEETS)
+# Column names of the budget, planned and payments header cells.
+SEQUENTIAL_NAMES_SQL = _names_sql(SEQUENTIAL_SHEETS)
+
+
+def _fold(spec: SheetSpec, expr: str) -> str:
+    return f"lower({expr})" if spec.rename == SEQUENTIAL else expr
+
+
+def _drift_sql(spec: SheetSpec) -> str:
+    keys = ", ".join(_q(k.lower() if spec.rename == SEQUENTIAL else k) for k, _ in spec.header_map)
+    cells = f"(SELECT * FROM ({_reader_names_sql((spec,), listed_only=True)}))"
+    listed = (f"(SELECT file_id FROM workbooks WHERE list_contains(sheet_names, {_q(spec.sheet)}))")
+    key_rows = " UNION ALL ".join(f"SELECT {_q(k)} AS k, {_q(k.lower() if spec.rename == SEQUENTIAL else k)} AS mk"
+                                  for k, _ in spec.header_map)
+    return (
+        f"SELECT file_id, sheet_name, 'unmapped' AS issue, position, CASE WHEN header = '' THEN NULL ELSE header END "
+        f"AS header FROM {cells} c WHERE {_fold(spec, 'rn')} NOT IN ({keys}) UNION ALL "
+        f"SELECT l.file_id, {_q(spec.sheet)}, 'absent', CAST(NULL AS INTEGER), k.k FROM {listed} l "
+        f"CROSS JOIN ({key_rows}) k WHERE NOT EXISTS (SELECT 1 FROM {cells} c WHERE c.file_id = l.file_id "
+        f"AND {_fold(spec, 'c.rn')} = k.mk)"
+    )
+
+
+# Header drift of the five renamed finance sheets.
+HEADER_DRIFT_SQL = " UNION ALL ".join(_drift_sql(spec) for spec in DRIFT_SHEETS)

@@ -281,3 +281,17 @@ BUDGET_LANDED_SQL = _sql_inferred(BUDGET, sentinels=False)
 PLANNED_LANDED_SQL = _sql_inferred(PLANNED, sentinels=True)
 # Payments with inferred types and nan/NaT sentinels.
 ACTUALS_LANDED_SQL = _sql_inferred(ACTUALS, sentinels=True)
+
+
+def _landed_count_sql(spec: SheetSpec) -> str:
+    rows = _PO_ACCEPTED_ROWS if spec is PURCHASE_ORDERS else Q.sheet_rows(spec.table, spec.sheet, spec.value_columns)
+    data = Q.any_not_null(spec.value_columns, "s")
+    if not spec.empty_raises:
+        return f"SELECT '{spec.dataset}' AS dataset, count(*) AS rows_written, 'written' AS status FROM {rows} s"
+    return (f"SELECT '{spec.dataset}' AS dataset, CASE WHEN count(*) FILTER (WHERE {data}) > 0 THEN count(*) END "
+            f"AS rows_written, CASE WHEN count(*) FILTER (WHERE {data}) > 0 THEN 'written' ELSE 'failed' END "
+            f"AS status FROM {rows} s")
+
+
+# Rows each finance dataset holds after landing all six sheets.
+ALL_SHEETS_REPORT_SQL = " UNION ALL ".join(_landed_count_sql(spec) for spec in FINANCE_SHEETS)

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from sheetlake.functions import sqltext as Q
 from sheetlake.functions.cells import amount, day, flag, int_of, is_blank, month, taxid, trimmed_or_null
 from sheetlake.operators.sinks import write_dataset
-from sheetlake.session import path_exists, work_dir
+from sheetlake.operators.stores import KeyedStore
+from sheetlake.session import work_dir
 from sheetlake.sources.lake import Lake
 from sheetlake.sources.sheets import ACTUALS
 
@@ -112,49 +113,32 @@ def current_payments(versions: DataFrame) -> DataFrame:
             .select(*PAYMENT_KEY, "w.file_id", "w.row_no", *[f"w.{c}" for c in VERSION_VALUES], "versions"))
 
 
+def _one_per_position(versions: DataFrame) -> DataFrame:
+    return (versions.groupBy(*PAYMENT_KEY, "file_id", "row_no")
+            .agg(*[F.first(c).alias(c) for c in ["landed_at", *VERSION_VALUES]]))
+
+
 class PaymentStore:
-    """A persistent current-payments table, merged by key.
+    """A persistent current-payments table, merged by payment key.
 
-    The store keeps every (key, position) version it has seen in numbered
-    snapshots under ``path``; a merge writes the union of the latest snapshot and
-    the incoming versions (duplicates of a position collapse), so replaying a
+    The store keeps every (key, sheet position) version it has seen, bucketed
+    by key; a merge rewrites only the buckets of the incoming keys, and a
+    position seen again collapses into its earlier copy, so replaying a
     workbook changes nothing. The current table is the winner per key.
     """
 
+    COLUMNS = [*PAYMENT_KEY, "file_id", "row_no", "landed_at", *VERSION_VALUES]
+
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _latest(self) -> int | None:
-        if not path_exists(self.spark, self.path):
-            return None
-        return self.spark.read.parquet(self.path).agg(F.max("snapshot")).first()[0]
-
-    def versions(self) -> DataFrame | None:
-        latest = self._latest()
-        if latest is None:
-            return None
-        return self.spark.read.parquet(self.path).where(F.col("snapshot") == latest).drop("snapshot")
-
-    def merge(self, incoming: DataFrame) -> int:
-        """Merge incoming versions; returns the snapshot number written."""
-        latest = self._latest()
-        current = self.versions()
-        cols = [*PAYMENT_KEY, "file_id", "row_no", "landed_at", *VERSION_VALUES]
-        merged = incoming.select(*cols)
-        if current is not None:
-            merged = current.select(*cols).unionByName(merged)
-        merged = (merged.groupBy(*PAYMENT_KEY, "file_id", "row_no")
-                  .agg(*[F.first(c).alias(c) for c in ["landed_at", *VERSION_VALUES]]))
-        snapshot = (latest or 0) + 1
-        merged.withColumn("snapshot", F.lit(snapshot)).write.mode("append").partitionBy("snapshot").parquet(self.path)
-        return snapshot
+        self.store = KeyedStore(spark, path, PAYMENT_KEY, _one_per_position)
+
+    def merge(self, incoming: DataFrame) -> None:
+        self.store.merge(incoming.select(*self.COLUMNS))
 
     def current(self) -> DataFrame:
-        versions = self.versions()
-        if versions is None:
-            raise FileNotFoundError(f"no payment store at {self.path}")
-        return current_payments(versions)
+        if not self.store.exists():
+            raise FileNotFoundError(f"no payment store at {self.store.path}")
+        return current_payments(self.store.read())
 
 
 def cumulative_by_contract(lake: Lake) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from sheetlake.functions import sqltext as Q
 from sheetlake.functions.cells import amount, flag, int_of, namekey, trimmed_or_null
-from sheetlake.session import path_exists, work_dir
+from sheetlake.operators.stores import KeyedStore
+from sheetlake.session import work_dir
 from sheetlake.sources.lake import Lake
 from sheetlake.sources.sheets import REGISTRY
 
@@ -45,45 +46,25 @@ def latest_per_party(typed: DataFrame) -> DataFrame:
 
 
 class RegistryStore:
-    """The current registry table, upserted by party id in numbered snapshots.
+    """The current registry table, upserted by party id.
 
     An upsert keeps, per id, the newer of the stored and incoming rows, so an
     older workbook never overwrites a newer one and replaying a workbook changes
-    nothing.
+    nothing. Only the hash buckets of the incoming ids are rewritten.
     """
 
+    COLUMNS = ["id", *PARTY_VALUES, "file_id", "row_no", "landed_at"]
+
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def latest_snapshot(self) -> int | None:
-        if not path_exists(self.spark, self.path):
-            return None
-        return self.spark.read.parquet(self.path).agg(F.max("snapshot")).first()[0]
-
-    def rows(self) -> DataFrame | None:
-        latest = self.latest_snapshot()
-        if latest is None:
-            return None
-        return self.spark.read.parquet(self.path).where(F.col("snapshot") == latest).drop("snapshot")
-
-    def upsert(self, incoming: DataFrame) -> int:
-        latest = self.latest_snapshot()
-        stored = self.rows()
-        cols = ["id", *PARTY_VALUES, "file_id", "row_no", "landed_at"]
-        merged = incoming.select(*cols)
-        if stored is not None:
-            merged = stored.select(*cols).unionByName(merged)
-        snapshot = (latest or 0) + 1
-        (latest_per_party(merged).withColumn("snapshot", F.lit(snapshot))
-         .write.mode("append").partitionBy("snapshot").parquet(self.path))
-        return snapshot
+        self.store = KeyedStore(spark, path, ["id"], latest_per_party)
+
+    def upsert(self, incoming: DataFrame) -> None:
+        self.store.merge(incoming.select(*self.COLUMNS))
 
     def current(self) -> DataFrame:
-        rows = self.rows()
-        if rows is None:
-            raise FileNotFoundError(f"no registry table at {self.path}")
-        return rows.select(*CURRENT_COLUMNS)
+        if not self.store.exists():
+            raise FileNotFoundError(f"no registry table at {self.store.path}")
+        return self.store.read().select(*CURRENT_COLUMNS)
 
 
 def change_log(lake: Lake) -> DataFrame:

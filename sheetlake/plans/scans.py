@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from sheetlake.functions import sqltext as Q
 from sheetlake.functions.cells import any_not_null
-from sheetlake.operators.inference import render_text_null, type_counters, type_of_mask, types_from_counters
+from sheetlake.operators.inference import class_masks, decide_type, render_text_null, type_of_mask
 from sheetlake.operators.tables import bind_schema, or_empty
 from sheetlake.plans.ingest import po_rejected, po_sheet_rows
 from sheetlake.sources.lake import Lake
@@ -34,47 +34,44 @@ def scan_text(lake: Lake, spec: SheetSpec) -> DataFrame:
     return rows.select("file_id", "row_no", *[render_text_null(F.col(c)).alias(c) for c in spec.value_columns])
 
 
-def type_of(prefix: str, i: int) -> Column:
-    """The type rule over the class-mask column ``{prefix}k{i}``."""
-    return type_of_mask(F.col(f"{prefix}k{i}"))
+def _names(columns: list[str]) -> Column:
+    return F.element_at(F.array(*[F.lit(c) for c in columns]), F.col("col_index") + 1)
 
 
 def scan_inferred(lake: Lake, spec: SheetSpec) -> DataFrame:
     """One row per value column: column_name, position, inferred_type, non_missing."""
-    counters = lake.sheet_rows(spec).agg(*type_counters(spec.value_columns))
-    entries = [F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("position"),
-                        type_of("", i).alias("inferred_type"), F.col(f"n{i}").alias("non_missing"))
-               for i, c in enumerate(spec.value_columns)]
-    return counters.select(F.inline(F.array(*entries)))
+    masks = class_masks(lake.sheet_rows(spec), spec.value_columns)
+    return masks.select(_names(spec.value_columns).alias("column_name"), F.col("col_index").alias("position"),
+                        type_of_mask(F.col("mask")).alias("inferred_type"), "non_missing")
 
 
 def inference_report(lake: Lake, specs: tuple[SheetSpec, ...] = INFERRED_SHEETS) -> DataFrame:
     """Per sheet and column: the type over all workbooks, how many workbooks have rows, and how
     many of those would infer another type from their own cells alone.
 
-    Counters are aggregated per workbook (partial aggregation, one row per file);
-    their sums decide the overall types (one row to the driver), and each file's
-    own type is compared with that.
+    Cell classes are aggregated per workbook and column (map-side combine; one
+    row per file and column); OR-ing those masks gives the overall types (one
+    small row per column to the driver), and each file's own type is compared
+    with that.
     """
     parts = []
     for spec in specs:
         cols = spec.value_columns
-        per_file = lake.sheet_rows(spec).groupBy("file_id").agg(*type_counters(cols)).cache()
-        totals = per_file.agg(*[F.bit_or(f"k{i}").alias(f"k{i}") for i in range(len(cols))],
-                              F.count(F.lit(1)).alias("workbooks")).first()
-        overall = types_from_counters(totals, cols) if totals["workbooks"] else {c: "double" for c in cols}
-        entries = [F.struct(F.lit(c).alias("column_name"), F.lit(overall[c]).alias("inferred_type"),
-                            (type_of("", i) != F.lit(overall[c])).cast("int").alias("differs"))
-                   for i, c in enumerate(cols)]
-        parts.append(per_file.select(F.inline(F.array(*entries)))
-                     .groupBy("column_name", "inferred_type")
-                     .agg(F.count(F.lit(1)).alias("workbooks"), F.sum("differs").cast("bigint").alias("disagreeing"))
-                     .select(F.lit(spec.sheet).alias("sheet_name"), "column_name", "inferred_type",
-                             "workbooks", "disagreeing"))
-        if not totals["workbooks"]:
-            parts[-1] = lake.spark.createDataFrame(
+        per_file = class_masks(lake.sheet_rows(spec), cols, by=("file_id",)).cache()
+        overall_masks = {r.col_index: r.mask for r in per_file.groupBy("col_index")
+                         .agg(F.bit_or("mask").alias("mask")).collect()}
+        overall = [decide_type(overall_masks.get(i)) for i in range(len(cols))]
+        overall_col = F.element_at(F.array(*[F.lit(t) for t in overall]), F.col("col_index") + 1)
+        counted = (per_file.groupBy("col_index")
+                   .agg(F.count(F.lit(1)).alias("workbooks"),
+                        F.count_if(type_of_mask(F.col("mask")) != overall_col).alias("disagreeing")))
+        if overall_masks:
+            parts.append(counted.select(F.lit(spec.sheet).alias("sheet_name"), _names(cols).alias("column_name"),
+                                        overall_col.alias("inferred_type"), "workbooks", "disagreeing"))
+        else:
+            parts.append(lake.spark.createDataFrame(
                 [(spec.sheet, c, "double", 0, 0) for c in cols],
-                "sheet_name string, column_name string, inferred_type string, workbooks bigint, disagreeing bigint")
+                "sheet_name string, column_name string, inferred_type string, workbooks bigint, disagreeing bigint"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -164,3 +161,44 @@ PO_WINDOW_SQL = (
     "WHERE w.landed_at >= TIMESTAMP '2023-01-01 00:00:00' AND w.landed_at < TIMESTAMP '2023-01-02 00:00:00' "
     f"AND list_contains(w.sheet_names, 'PO') AND {Q.any_not_null(PURCHASE_ORDERS.value_columns, 'p')}"
 )
+
+
+def _class_sql(v: str) -> str:
+    """The cell class bit of :func:`sheetlake.operators.inference.cell_class_bit`, in SQL."""
+    return (f"(CASE WHEN {Q.missing(v)} THEN 1 WHEN regexp_full_match({v}, '-?[0-9]+(\\.[0-9]*)?') THEN "
+            f"(CASE WHEN contains({v}, '.') THEN 4 ELSE 2 END) "
+            f"WHEN regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} 00:00:00') "
+            f"AND TRY_CAST({v} AS TIMESTAMP) IS NOT NULL THEN 8 "
+            f"WHEN {v} IN ('True', 'False') THEN 16 ELSE 32 END)")
+
+
+def _type_sql(mask: str) -> str:
+    present = f"(coalesce({mask}, 0) & 62)"
+    return (f"(CASE WHEN {present} = 0 THEN 'double' WHEN {present} = 2 AND (coalesce({mask}, 0) & 1) = 0 "
+            f"THEN 'bigint' WHEN ({present} & ~6 & 62) = 0 THEN 'double' WHEN {present} = 8 THEN 'timestamp' "
+            f"WHEN {present} = 16 THEN 'boolean' ELSE 'string' END)")
+
+
+# Inferred type per column of the payments sheet.
+ACTUALS_INFERRED_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST({i} AS INTEGER) AS position, {_type_sql('bit_or(' + _class_sql('s.' + c) + ')')} "
+    f"AS inferred_type, count(*) FILTER (WHERE NOT {Q.missing('s.' + c)}) AS non_missing "
+    f"FROM {Q.sheet_rows('payment_rows', 'fRealizado', ACTUALS.value_columns)} s"
+    for i, c in enumerate(ACTUALS.value_columns))
+
+
+def _inference_report_sql(spec: SheetSpec) -> str:
+    rows = Q.sheet_rows(spec.table, spec.sheet, spec.value_columns)
+    per_file = ", ".join(f"bit_or({_class_sql('s.' + c)}) AS k{i}" for i, c in enumerate(spec.value_columns))
+    parts = []
+    for i, c in enumerate(spec.value_columns):
+        overall = _type_sql(f"(SELECT bit_or(k{i}) FROM f)")
+        parts.append(f"SELECT '{spec.sheet}' AS sheet_name, '{c}' AS column_name, {overall} AS inferred_type, "
+                     f"count(*) AS workbooks, count(*) FILTER (WHERE {_type_sql(f'k{i}')} <> {overall}) "
+                     f"AS disagreeing FROM f")
+    return (f"SELECT * FROM (WITH f AS (SELECT s.file_id, {per_file} FROM {rows} s GROUP BY s.file_id) "
+            + " UNION ALL ".join(parts) + ")")
+
+
+# Inferred type per column of the inferred-type sheets, and the workbooks that disagree.
+INFERENCE_REPORT_SQL = " UNION ALL ".join(_inference_report_sql(spec) for spec in INFERRED_SHEETS)
