@@ -31,7 +31,8 @@ JUNK_TEXTS = ("-", "NaT")
 SERIAL_EPOCH = "1899-12-30"
 SERIAL_MIN, SERIAL_MAX = 20000, 80000
 
-_WS = r"\s"
+# White space trimmed from cells: the ASCII white-space characters.
+WHITE_SPACE = " \t\n\r\x0b\x0c"
 
 
 def _c(col: Column | str) -> Column:
@@ -40,7 +41,7 @@ def _c(col: Column | str) -> Column:
 
 def trimmed(col: Column | str) -> Column:
     """The text without leading and trailing white space."""
-    return F.regexp_replace(_c(col), rf"^{_WS}+|{_WS}+$", "")
+    return F.btrim(_c(col), F.lit(WHITE_SPACE))
 
 
 def is_reader_missing(col: Column | str) -> Column:

@@ -32,18 +32,52 @@ TABLES = ("workbooks", "sheet_headers", "supplier_rows", "budget_rows", "planned
           "po_rows", "contract_rows", "payment_rows", "registry_rows")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when its files give far fewer splits than there are cores.
-
-    A sheet table stored as a handful of large row groups is read by a handful of
-    tasks, which leaves the cell parsing single-threaded. Large inputs already
-    split into many tasks and are returned unchanged, so this never adds a
-    shuffle at scale.
+# Narrow inputs up to this size are re-laid out into as many files as there are cores.
+RELAY_MAX_BYTES = 512 * 1024 * 1024
+
+# Re-laid copies made in this process: (source path, bytes, newest change, cores) -> copy path.
+_RELAID: dict[tuple, str] = {}
+
+
+def _file_stats(spark: SparkSession, path: str) -> tuple[int, int]:
+    """(total bytes, newest modification time) of the files under a path."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(hpath, True)
+    total, newest = 0, 0
+    while files.hasNext():
+        status = files.next()
+        total += status.getLen()
+        newest = max(newest, status.getModificationTime())
+    return total, newest
+
+
+def spread(spark: SparkSession, path: str, df: DataFrame) -> DataFrame:
+    """Read a narrow input with all cores.
+
+    A table stored as one or a few large row groups is read by one or a few
+    tasks, and every filter and cell parser that Catalyst pushes down to the
+    scan then runs single-threaded. When such a table is small (at most
+    ``RELAY_MAX_BYTES``), it is re-laid out once per process into as many
+    Parquet files as there are cores, in a folder under the session's
+    checkpoint folder, and read from there. Inputs that already split into
+    enough tasks, as any large table does, are returned unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
-    return df
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 > cores:
+        return df
+    total, newest = _file_stats(spark, path)
+    if total > RELAY_MAX_BYTES:
+        return df
+    key = (path, total, newest, cores)
+    if key not in _RELAID:
+        from sheetlake.session import work_dir
+
+        target = f"{work_dir(spark, 'relaid')}/{path.rstrip('/').rsplit('/', 1)[-1]}"
+        df.repartition(cores).write.parquet(target)
+        _RELAID[key] = target
+    return spark.read.parquet(_RELAID[key])
 
 
 class Lake:
@@ -70,25 +104,22 @@ class Lake:
         return lake
 
     def with_tables(self, **tables: DataFrame) -> "Lake":
-        merged = {k: v for k, v in self._tables.items() if k.split("#")[0] not in tables}
+        merged = dict(self._tables)
         merged.update(tables)
         return Lake(self.spark, self.base, self.broadcast_files, merged, self.spread_small_scans)
 
-    def raw(self, name: str) -> DataFrame:
-        """The table as scanned (for aggregates, which combine map-side anyway)."""
+    def table(self, name: str) -> DataFrame:
+        """The table, read with all cores when its stored layout is narrow."""
         if name not in self._tables:
-            self._tables[name] = self.spark.read.parquet(f"{self.base}/{name}.parquet")
+            path = f"{self.base}/{name}.parquet"
+            df = self.spark.read.parquet(path)
+            if self.spread_small_scans and name.endswith("_rows"):
+                df = spread(self.spark, path, df)
+            self._tables[name] = df
         return self._tables[name]
 
-    def table(self, name: str) -> DataFrame:
-        """The table for row-level work, spread over the cores when its scan is narrow."""
-        key = f"{name}#spread"
-        if key not in self._tables:
-            df = self.raw(name)
-            if self.spread_small_scans and self.base and name.endswith("_rows"):
-                df = spread(df)
-            self._tables[key] = df
-        return self._tables[key]
+    def raw(self, name: str) -> DataFrame:
+        return self.table(name)
 
     @property
     def workbooks(self) -> DataFrame:
