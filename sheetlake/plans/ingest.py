@@ -89,7 +89,8 @@ def rendered_rows(lake: Lake, spec: SheetSpec, keep_position: bool = False,
     rows = po_sheet_rows(lake) if spec is PURCHASE_ORDERS else lake.sheet_rows(spec)
     data = rows.where(any_not_null(spec.value_columns))
     position = [F.col("file_id"), F.col("row_no")] if keep_position else []
-    names = spec.output_columns
+    # the clean landing also repairs the purchase-order names that the declared schema shadows
+    names = spec.value_columns if clean else spec.output_columns
     types: dict[str, str] = {}
     if clean:
         exprs = [render_text_null(F.col(c)).alias(n) for c, n in zip(spec.value_columns, names)]
@@ -110,7 +111,7 @@ def ingest(lake: Lake, spec: SheetSpec, base: str, clean: bool = False) -> Inges
         require_non_empty(data, spec.sheet)
     elif data.isEmpty():
         log.warning("sheet %r has no data row; writing an empty dataset", spec.sheet)
-        schema = StructType([StructField(n, StringType(), True) for n in spec.output_columns])
+        schema = StructType([StructField(n, StringType(), True) for n in rendered.columns])
         rendered = lake.spark.createDataFrame([], schema)
     result = write_dataset(rendered, base, spec.dataset)
     return IngestResult(

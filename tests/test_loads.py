@@ -141,3 +141,25 @@ def test_atomic_replace_keeps_old_table_on_failure(spark, scratch):
     replace_table(spark.createDataFrame([(2, "new")], "id bigint, name string"), url, "cadastro_unificado", props,
                   atomic=True)
     assert [tuple(r) for r in read_table(spark, url, "cadastro_unificado", props).collect()] == [(2, "new")]
+
+
+def test_clean_purchase_orders_get_their_mapped_names(spark, scratch):
+    wb = _workbooks(spark, [(1, "a.xlsx", ["PO"])])
+    headers = spark.createDataFrame([(1, "PO", i, h) for i, h in enumerate(["PO", "RC", "FOLHA DE SERVIÇO", "VALOR PO"])],
+                                    "file_id bigint, sheet_name string, position int, header string")
+    lake = Lake.from_frames(spark, workbooks=wb, sheet_headers=headers,
+                            po_rows=_sheet(spark, PURCHASE_ORDERS, [(1, 2, "PO-1", "NA", None, "10")]))
+    landed = spark.read.parquet(ingest(lake, PURCHASE_ORDERS, scratch, clean=True).path)
+    assert landed.columns == ["po", "rc", "folha_servico", "valor_po"]
+    assert [tuple(r) for r in landed.collect()] == [("PO-1", None, None, "10")]
+
+
+def test_landing_does_not_depend_on_how_rows_are_split(spark, scratch, odd):
+    from sheetlake.sources.sheets import ACTUALS
+    base = Lake(spark, odd)
+    one = ingest(base, ACTUALS, os.path.join(scratch, "one"))
+    spread_lake = base.with_tables(payment_rows=base.table("payment_rows").repartition(7))
+    two = ingest(spread_lake, ACTUALS, os.path.join(scratch, "two"))
+    left = sorted(map(tuple, spark.read.parquet(one.path).collect()), key=repr)
+    right = sorted(map(tuple, spark.read.parquet(two.path).collect()), key=repr)
+    assert left == right and one.rows_written == two.rows_written
