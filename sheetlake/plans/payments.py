@@ -19,7 +19,7 @@ from sheetlake.functions import sqltext as Q
 from sheetlake.functions.cells import amount, day, flag, int_of, is_blank, month, taxid, trimmed_or_null
 from sheetlake.operators.sinks import write_dataset
 from sheetlake.operators.stores import KeyedStore
-from sheetlake.session import work_dir
+from sheetlake.session import materialize, work_dir
 from sheetlake.sources.lake import Lake
 from sheetlake.sources.sheets import ACTUALS
 
@@ -211,6 +211,7 @@ def latest_payment_version_merge(spark: SparkSession, tables_dir: str) -> DataFr
     lake = Lake(spark, tables_dir)
     store = PaymentStore(spark, f"{work_dir(spark, 'stores')}/current_payments")
     versions, _ = payment_versions(lake)
+    versions = materialize(versions, "payment-versions")
     store.merge(versions)
     store.merge(versions)
     return store.current()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sheetlake.functions import sqltext as Q
 from sheetlake.functions.cells import amount, flag, int_of, namekey, trimmed_or_null
 from sheetlake.operators.stores import KeyedStore
-from sheetlake.session import work_dir
+from sheetlake.session import materialize, work_dir
 from sheetlake.sources.lake import Lake
 from sheetlake.sources.sheets import REGISTRY
 
@@ -113,7 +113,7 @@ def registry_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert every registry workbook (and replay them) into the registry table; return it."""
     lake = Lake(spark, tables_dir)
     store = RegistryStore(spark, f"{work_dir(spark, 'stores')}/registry")
-    typed = typed_parties(lake)
+    typed = materialize(typed_parties(lake), "registry-rows")
     store.upsert(typed)
     store.upsert(typed)
     return store.current()

@@ -75,3 +75,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet to a fresh folder under the checkpoint folder and read it back.
+
+    This cuts the lineage (and any reference to the files ``df`` was read from)
+    like a checkpoint, but computes ``df`` once and stores it columnar.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
