@@ -163,3 +163,17 @@ def test_landing_does_not_depend_on_how_rows_are_split(spark, scratch, odd):
     left = sorted(map(tuple, spark.read.parquet(one.path).collect()), key=repr)
     right = sorted(map(tuple, spark.read.parquet(two.path).collect()), key=repr)
     assert left == right and one.rows_written == two.rows_written
+
+
+def test_registry_load_checks_sources_before_touching_the_table(spark, scratch, tiny):
+    from sheetlake.plans.checks import REGISTRY_TABLE, load_registry
+    url = derby_url(scratch)
+    props = {"driver": DERBY_DRIVER}
+    old = spark.createDataFrame([(1, "old")], "id bigint, name string")
+    replace_table(old, url, REGISTRY_TABLE, props)
+    lake = Lake(spark, tiny)
+    with pytest.raises(FileNotFoundError):
+        load_registry(lake, url, REGISTRY_TABLE, props, expected_paths=["landing/cadastros/base_cadastral.xlsx"])
+    assert [tuple(r) for r in read_table(spark, url, REGISTRY_TABLE, props).collect()] == [(1, "old")]
+    written = load_registry(lake, url, REGISTRY_TABLE, props)
+    assert written == read_table(spark, url, REGISTRY_TABLE, props).count() > 0
