@@ -76,8 +76,8 @@ def in_other_shards(table: pa.Table) -> pa.Table:
     keys, rows = unpack(table["keys"])
     order = np.argsort(keys, kind="stable")
     keys, rows = keys[order], rows[order]
-    same = keys[1:] == keys[:-1]
-    shared = np.append(same, False) | np.append(False, same)
+    ends = np.append(True, keys[1:] != keys[:-1]), np.append(keys[1:] != keys[:-1], True)
+    shared = ~(ends[0] & ends[1])[:len(keys)]
     return answer(table, keys[shared], rows[shared])
 
 

@@ -1,13 +1,16 @@
 """Removal of byte strings that an earlier document already holds, by sharded suffix arrays.
 
 The smallest 16-byte hash of every 50-byte string is its anchor. Equal strings
-have equal anchors, so the anchor decides which shard of the suffix space
-compares them, and strings whose anchor stands in one document only are never
-sent at all. Strings next to each other with one anchor travel as one stretch
-of text. Each shard sorts the suffixes of its stretches by Larsson-Sadakane
-refinement, 8, 16, 32 and then 50 bytes deep; neighbours that stay tied share a
-prefix of full length. A shard with more text than fits one suffix array builds
-several and merges them by binary search.
+have equal anchors at equal distances, so strings whose anchor stands in one
+document only need no comparison. A string around a shared anchor also holds 17
+more bytes on one side of it; those 33 bytes decide which shard of the suffix
+space compares the string. Neighbouring strings with one anchor and side form a
+stretch. Whole copies of a stretch are found by their hashes. Text travels only
+where stretches that differ share those 33 bytes, once for each distinct
+stretch. Each shard sorts the suffixes of its stretches by
+Larsson-Sadakane refinement, 8, 16, 32 and then 50 bytes deep; neighbours that
+stay tied share a prefix of full length. A shard with more text than fits one
+suffix array builds several and merges them by binary search.
 """
 
 from __future__ import annotations
@@ -17,12 +20,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .exchange import DEALT, SHARD, among, ask, deal, ids_of, in_id_order, in_other_shards, shard_texts, unpack
+from .exchange import (ANSWERS, DEALT, SHARD, among, answer, ask, deal, ids_of, in_other_shards, shard_texts,
+                       unpack)
 from .sequences import BYTE_CODES, covered, hash_runs, hash_words, run_starts, sliding_min, text_bytes
 
 ANCHOR_BYTES = 16
-STRETCH = 64
-ARRAY_BYTES = 4 << 20
+ARRAY_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
+#: Within a block, the low bits of an anchor hold its place.
+PLACE = np.uint64((1 << 20) - 1)
+#: What an answer to a shard holds: anchors that others share, stretches that a smaller id holds whole, stretches to
+#: compare with others, and stretches that smaller ids hold in part.
+SHARED, COPIED, OPEN, PARTLY = range(4)
+
+
+def in_several(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which keys stand under several ids."""
+    if not len(keys):
+        return np.zeros(0, bool)
+    order = np.lexsort((ids, keys))
+    keys, ids = keys[order], ids[order]
+    first = np.append(True, keys[1:] != keys[:-1])
+    begins = np.flatnonzero(first)
+    ends = np.append(begins[1:], len(order)) - 1
+    out = np.empty(len(order), bool)
+    out[order] = (ids[begins] != ids[ends])[np.cumsum(first) - 1]
+    return out
 
 
 class _Stretches:
@@ -30,45 +53,48 @@ class _Stretches:
 
     def __init__(self, table: pa.Table, id_col: str, text_col: str, length: int):
         self.data, self.offsets = text_bytes(table[text_col])
-        short = min(ANCHOR_BYTES, length)
+        self.length, self.short = length, max(min(ANCHOR_BYTES, length), length - 63)
         at = run_starts(self.offsets, length)
-        anchors = sliding_min(hash_runs(BYTE_CODES[self.data], short), length - short + 1)
-        begins = at.copy()
-        begins[1:] &= (anchors[1:] != anchors[:-1]) | ~at[:-1]
-        edges = self.offsets[:-1]
-        begins[edges[edges < len(at)]] = at[edges[edges < len(at)]]
-        self.starts = np.flatnonzero(begins)
-        self.anchors = anchors[self.starts]
+        edges = np.zeros(len(at), bool)
+        edges[self.offsets[:-1][self.offsets[:-1] < len(at)]] = True
+        starts, places, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for a in range(0, len(at), BLOCK_BYTES):
+            b = min(a + BLOCK_BYTES, len(at))
+            hashes = hash_runs(BYTE_CODES[self.data[a:b + length - 1]], self.short) & ~PLACE
+            least = sliding_min(hashes | np.arange(len(hashes), dtype=np.uint64), length - self.short + 1)
+            inside = at[a:b]
+            begins = np.flatnonzero(inside & (edges[a:b] | np.append(True, ~inside[:-1] | (least[1:] != least[:-1]))))
+            starts.append(begins + a)
+            places.append((least[begins] & PLACE).astype(np.int64) + a)
+            anchors.append(least[begins] & ~PLACE)
+        self.starts, self.places, self.anchors = (np.concatenate(x) for x in (starts, places, anchors))
         docs = np.searchsorted(self.offsets, self.starts, side="right") - 1
         after = np.append(self.starts[1:], len(self.data))
         self.counts = np.minimum(after, self.offsets[1:][docs] - length + 1) - self.starts
         self.ids = ids_of(table, id_col)[docs]
-        self.length = length
 
     def keep(self, chosen: np.ndarray) -> None:
-        """Drop all other runs; cut long ones to at most 64 strings and hash their texts."""
-        starts, counts, anchors, ids = (x[chosen] for x in (self.starts, self.counts, self.anchors, self.ids))
-        cuts = -(-counts // STRETCH)
-        nth = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
-        self.starts = np.repeat(starts, cuts) + nth * STRETCH
-        self.counts = np.minimum(np.repeat(counts, cuts) - nth * STRETCH, STRETCH)
-        self.anchors, self.ids = np.repeat(anchors, cuts), np.repeat(ids, cuts)
+        for name in ("starts", "places", "anchors", "counts", "ids"):
+            setattr(self, name, getattr(self, name)[chosen])
+
+    def split(self) -> None:
+        """Part each run by the side of the anchor that holds more of the string, and key it by that side."""
+        half = (self.length - self.short) // 2
+        left = np.clip(self.places - half + 1 - self.starts, 0, self.counts)
+        both = lambda x, y: np.stack([x, y], axis=1).ravel()
+        keys = np.zeros((len(left), 2), np.uint64)
+        some = left > 0
+        keys[some, 0] = hash_words(self.data, self.places[some] - half, self.places[some] + self.short)
+        some = left < self.counts
+        keys[some, 1] = hash_words(self.data, self.places[some], self.places[some] + self.short + half)
+        self.starts, self.counts = both(self.starts, self.starts + left), both(left, self.counts - left)
+        self.places, self.ids, self.anchors = np.repeat(self.places, 2), np.repeat(self.ids, 2), keys.ravel()
+        self.keep(self.counts > 0)
+
+    def name(self) -> None:
         self.ends = self.starts + self.counts + self.length - 1
         self.hashes = hash_words(self.data, self.starts, self.ends)
 
-    def in_several(self) -> np.ndarray:
-        """Which runs have an anchor that several ids of this shard share."""
-        order = np.lexsort((self.ids, self.anchors))
-        anchors, ids = self.anchors[order], self.ids[order]
-        if not len(order):
-            return np.zeros(0, bool)
-        first = np.append(True, anchors[1:] != anchors[:-1])
-        begins = np.flatnonzero(first)
-        ends = np.append(begins[1:], len(order)) - 1
-        out = np.empty(len(order), bool)
-        out[order] = (ids[begins] != ids[ends])[np.cumsum(first) - 1]
-        return out
-
     def first_ids(self) -> tuple[np.ndarray, np.ndarray]:
         """The run with the smallest id for each distinct text, and for every run that smallest id."""
         order = np.lexsort((self.ids, self.hashes))
@@ -141,6 +167,22 @@ class _SuffixArray:
         self.least[at[both]], other.least[both] = least, least
 
 
+def _sort_out(table: pa.Table) -> pa.Table:
+    """Which stretches are copies of one with a smaller id, and which first copies must be compared with others."""
+    keys, rows = unpack(table["keys"])
+    hashes, ids = unpack(table["ids"], np.int64)[0].reshape(-1, 2).T
+    order = np.lexsort((ids, hashes, keys))
+    keys, rows, hashes, ids = keys[order], rows[order], hashes[order], ids[order]
+    text = np.append(True, (keys[1:] != keys[:-1]) | (hashes[1:] != hashes[:-1]))
+    late = ids > ids[text][np.cumsum(text) - 1]
+    key = np.append(True, keys[1:] != keys[:-1])
+    texts = np.add.reduceat(text, np.flatnonzero(key))[np.cumsum(key) - 1]
+    hashes = hashes.astype(np.uint64)
+    parts = [(late, COPIED), (~late & (texts > 1), OPEN)]
+    return pa.concat_tables([t.append_column("kind", pa.array([k] * len(t), pa.int32()))
+                             for t, k in ((answer(table, hashes[x], rows[x]), k) for x, k in parts)])
+
+
 def _compare(table: pa.Table, length: int) -> pa.Table:
     """For each stretch with strings that a smaller id holds: its hash and a bit for each such string."""
     texts = [np.frombuffer(x, np.uint8) for x in table["texts"].to_pylist()]
@@ -196,16 +238,31 @@ def remove_shared_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     def anchors(table: pa.Table) -> pa.Table:
         return deal(table[SHARD][0].as_py(), shards, np.unique(_Stretches(table, id_col, text_col, length).anchors))
 
-    def shared_stretches(table: pa.Table, shared: pa.Table) -> _Stretches:
-        found = _Stretches(table, id_col, text_col, length)
-        found.keep(found.in_several() | among(found.anchors, shared))
+    def kind(answers: pa.Table, wanted: int) -> pa.Table:
+        return answers.filter(pa.compute.equal(answers["kind"], wanted))
+
+    def around_shared_anchors(table: pa.Table, answers: pa.Table) -> _Stretches:
+        found, shared = _Stretches(table, id_col, text_col, length), kind(answers, SHARED)
+        found.keep(in_several(found.anchors, found.ids) | among(found.anchors, shared))
+        found.split()
+        found.name()
         return found
 
-    def send(table: pa.Table, shared: pa.Table) -> pa.Table:
+    def name(table: pa.Table, answers: pa.Table) -> pa.Table:
+        if not len(table):
+            return deal(0, 1, np.zeros(0, np.uint64))
+        found = around_shared_anchors(table, answers)
+        chosen, _ = found.first_ids()
+        chosen = chosen[np.argsort(found.anchors[chosen], kind="stable")]
+        named = np.stack([found.hashes[chosen].view(np.int64), found.ids[chosen]], axis=1)
+        return deal(table[SHARD][0].as_py(), shards, found.anchors[chosen], named)
+
+    def send(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(table):
             return pa.table({"bucket": pa.array([], pa.int32()), "shard": pa.array([], pa.int32())} | {c: pa.array([], pa.binary()) for c in ("texts", "counts", "ids")})
-        found = shared_stretches(table, shared)
+        found = around_shared_anchors(table, answers)
         chosen, _ = found.first_ids()
+        chosen = chosen[among(found.hashes[chosen], kind(answers, OPEN))]
         bucket = ((found.anchors[chosen] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
         chosen, bucket = chosen[order], bucket[order]
@@ -219,9 +276,9 @@ def remove_shared_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                          "texts": part(text, ends[a], ends[b]), "counts": part(found.counts[chosen].astype(np.int32), a, b),
                          "ids": part(found.ids[chosen], a, b)})
 
-    def removed(table: pa.Table, shared: pa.Table) -> pa.Table:
-        late_rows = shared.filter(pa.compute.is_valid(shared["late"]))
-        found = shared_stretches(table, shared.filter(pa.compute.is_null(shared["late"])))
+    def removed(table: pa.Table, answers: pa.Table) -> pa.Table:
+        late_rows = kind(answers, PARTLY)
+        found = around_shared_anchors(table, answers)
         _, least = found.first_ids()
         keys, _ = unpack(late_rows["keys"])
         bits, _ = unpack(late_rows["late"])
@@ -231,7 +288,7 @@ def remove_shared_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         if len(keys):
             at = np.minimum(np.searchsorted(keys, found.hashes), len(keys) - 1)
             masks = np.where(keys[at] == found.hashes, bits[at], masks)
-        masks[found.ids > least] = ~np.uint64(0)
+        masks[(found.ids > least) | among(found.hashes, kind(answers, COPIED))] = ~np.uint64(0)
         nth = np.arange(found.counts.sum()) - np.repeat(np.cumsum(found.counts) - found.counts, found.counts)
         hit = np.repeat(masks, found.counts) >> nth.astype(np.uint64) & np.uint64(1) == 1
         starts = (np.repeat(found.starts, found.counts) + nth)[hit]
@@ -247,10 +304,13 @@ def remove_shared_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         return pa.table({c: table[c] for c in columns} | {"kept": kept, "n_bytes": np.diff(found.offsets), "n_removed": np.diff(sums), "n_spans": np.diff(spans)})
 
     grouped = sharded.groupBy(SHARD)
-    shared = ask(grouped.applyInArrow(anchors, DEALT), in_other_shards)
-    sent = grouped.cogroup(shared.groupBy(SHARD)).applyInArrow(send, "bucket int, shard int, texts binary, counts binary, ids binary")
+    tagged = lambda answers, kind: answers.withColumn("kind", F.lit(kind))
+    shared = tagged(ask(grouped.applyInArrow(anchors, DEALT), in_other_shards), SHARED)
+    named = grouped.cogroup(shared.groupBy(SHARD)).applyInArrow(name, DEALT)
+    known = shared.unionByName(named.groupBy("bucket").applyInArrow(_sort_out, f"{ANSWERS}, kind int"))
+    sent = grouped.cogroup(known.groupBy(SHARD)).applyInArrow(send, "bucket int, shard int, texts binary, counts binary, ids binary")
     late = sent.groupBy("bucket").applyInArrow(lambda t: _compare(t, length), f"{SHARD} int, keys binary, late binary")
-    answers = shared.withColumn("late", F.lit(None).cast("binary")).unionByName(late)
+    answers = known.withColumn("late", F.lit(None).cast("binary")).unionByName(tagged(late, PARTLY))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return grouped.cogroup(answers.groupBy(SHARD)).applyInArrow(removed, f"{schema}, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
 
