@@ -81,8 +81,20 @@ def materialize(df, name: str):
     """Write ``df`` as Parquet to a fresh folder under the checkpoint folder and read it back.
 
     This cuts the lineage (and any reference to the files ``df`` was read from)
-    like a checkpoint, but computes ``df`` once and stores it columnar.
+    like a checkpoint, but computes ``df`` once and stores it columnar. The copy
+    survives lost executors; ``discard`` removes it when nothing needs it any more.
     """
     path = work_dir(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    copy = df.sparkSession.read.schema(df.schema).parquet(path)
+    copy.materialized_at = path
+    return copy
+
+
+def discard(copy) -> None:
+    """Remove a copy that ``materialize`` made in this run."""
+    path = copy.__dict__.pop("materialized_at", None)
+    if path:
+        jvm = copy.sparkSession.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(copy.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
