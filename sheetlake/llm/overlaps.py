@@ -8,9 +8,10 @@ so an R-tree join drops whole boxes that can't reach the required overlap.
 One tree over a corpus would compare most boxes, so candidates come from a
 forest: sets similar enough must share one of their few smallest shingles, and
 each such shingle defines a tree. First every member of a tree is tried against
-one other; trees whose members those links already join need no search. The
-rest are searched for all pairs between components. Surviving pairs are verified
-on the full sets, so no link is lost and copies are never paired with each other.
+one other; what those links already join needs no search. All other pairs
+between components are searched: a tree of one leaf pairs its few members, and
+larger trees are joined box by box. Surviving pairs are verified on the full
+sets, so no link is lost and copies are never paired with each other.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from .sequences import LOWER, find_words, hash_runs, hash_words, mix, text_bytes
 
 SHINGLE = 5
 GROUPS = 128
+#: Pairs that pass are bounded again with more groups, which long texts need, before full sets move.
+FINE_GROUPS = 1024
 LEAF = 32
 BATCH_ROWS = 512
 #: Up to this many ids (16 bytes each) are broadcast to pick texts from a scan; more are joined by a shuffle.
@@ -57,6 +60,11 @@ def set_class(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64, keepdims=True) ^ np.uint64(len(shingles))).view(np.int64)[0])
 
 
+def point_of(shingles: np.ndarray, groups: int) -> np.ndarray:
+    """How many of the shingles fall into each group."""
+    return np.minimum(np.bincount((shingles % np.uint64(groups)).astype(np.int64), minlength=groups), 65535).astype(np.uint16)
+
+
 def _describe(percent: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -65,7 +73,7 @@ def _describe(percent: int):
                 sets = shingle_sets(batch.column("text"))
                 sizes = [len(s) for s in sets]
                 prefix = [s[:n - -(-percent * n // 100) + 1] for s, n in zip(sets, sizes)]
-                points = [np.minimum(np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS), 65535).astype(np.uint16) for s in sets]
+                points = [point_of(s, GROUPS) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array([set_class(s) for s in sets], pa.int64()),
                      pa.array([p.tobytes() for p in prefix], pa.binary()), pa.array([p.tobytes() for p in points], pa.binary())],
@@ -84,7 +92,10 @@ def _spread(buckets: int):
 
 
 def _trees(table: pa.Table) -> pa.Table:
-    """Members of every shingle's tree: those with two as a pair, larger ones once for each distinct set of members."""
+    """Pairs of members of trees with one leaf, and the members of larger trees next to their first one.
+
+    Trees with the same members count once. ``tried`` marks pairs with a tree's first member.
+    """
     keys, _ = unpack(table["keys"])
     classes, _ = unpack(table["ids"], np.int64)
     order = np.lexsort((classes, keys))
@@ -93,11 +104,21 @@ def _trees(table: pa.Table) -> pa.Table:
     sizes = np.diff(np.append(begins, len(keys)))
     names = np.add.reduceat(mix(classes.view(np.uint64)), begins)
     _, first = np.unique(names, return_index=True)
-    first = first[sizes[first] > 1]
-    begins, sizes, names = begins[first], sizes[first], names[first]
+    begins, sizes, names = begins[first], sizes[first], names[first].view(np.int64)
+    pairs = [np.zeros((0, 3), np.int64)]
+    for size in range(2, LEAF + 1):
+        members = classes[begins[sizes == size][:, None] + np.arange(size)]
+        x, y = np.triu_indices(size, 1)
+        pairs.append(np.stack([members[:, x].ravel(), members[:, y].ravel(), np.tile(x == 0, len(members))], axis=1))
+    pairs = np.concatenate(pairs)
+    pairs = pairs[np.lexsort((-pairs[:, 2], pairs[:, 1], pairs[:, 0]))]
+    pairs = pairs[np.append(True, (pairs[1:, :2] != pairs[:-1, :2]).any(axis=1))[:len(pairs)]]
+    large = sizes > LEAF
+    begins, sizes, names = begins[large], sizes[large], names[large]
     at = np.repeat(begins - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-    return pa.table({"tree": np.repeat(names.view(np.int64), sizes), "members": np.repeat(sizes, sizes),
-                     "pivot": np.repeat(classes[begins], sizes), "class": classes[at]})
+    return pa.table({"tree": pa.array(np.append(np.zeros(len(pairs), np.int64), np.repeat(names, sizes)), mask=np.arange(len(pairs) + len(at)) < len(pairs)),
+                     "a": np.append(pairs[:, 0], np.repeat(classes[begins], sizes)), "b": np.append(pairs[:, 1], classes[at]),
+                     "tried": np.append(pairs[:, 2] == 1, np.ones(len(at), bool))})
 
 
 def _needed(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
@@ -139,6 +160,18 @@ def tree_join(points: np.ndarray, sizes: np.ndarray, components: np.ndarray, per
                 yield a[x], b[y]
 
 
+def _within_bound(percent: int, groups: int):
+    """Drop pairs whose points rule out the similarity."""
+    def allowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, len(whole), BATCH_ROWS):
+                batch = whole.slice(at, BATCH_ROWS)
+                x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, groups) for c in ("point_a", "point_b"))
+                bound, n_a, n_b = (z.sum(axis=1, dtype=np.int64) for z in (np.minimum(x, y), x, y))
+                yield batch.select(["a", "b"]).filter(pa.array(bound >= _needed(n_a, n_b, percent)))
+    return allowed
+
+
 def _verify(percent: int):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,9 +199,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     classes = rows.where("n > 0").groupBy("class").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.first("point").alias("point"))
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = classes.select("class", "prefix").mapInArrow(_spread(buckets), DEALT)
-    trees = materialize(dealt.groupBy("bucket").applyInArrow(_trees, "tree long, members long, pivot long, class long"), "trees")
-    points = rows.where("n > 0").select("class", "n", "point").join(trees.select("class").distinct(), "class", "left_semi").dropDuplicates(["class"])
-    points = materialize(points, "points")
+    trees = materialize(dealt.groupBy("bucket").applyInArrow(_trees, "tree long, a long, b long, tried boolean"), "trees")
+    points = materialize(classes.select("class", "n", "point"), "points")
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = materialize(pairs.distinct(), "pairs")
@@ -181,36 +213,44 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 for at in range(0, len(whole), BATCH_ROWS):
                     batch = whole.slice(at, BATCH_ROWS)
                     own = shingle_sets(batch.column("text"))
-                    made = pa.RecordBatch.from_arrays([batch.column("class"), pa.array([s.tobytes() for s in own], pa.binary())], names=["class", "set"])
+                    made = pa.RecordBatch.from_arrays([batch.column("class"), pa.array([s.tobytes() for s in own], pa.binary()),
+                                                       pa.array([point_of(s, FINE_GROUPS).tobytes() for s in own], pa.binary())], names=["class", "set", "point"])
                     yield made.filter(pa.compute.equal(pa.array([set_class(s) for s in own], pa.int64()), batch.column("class")))
 
-        found = texts.join(F.broadcast(owners) if small else owners, "doc_id").select("class", "text").mapInArrow(sets, "class long, set binary")
+        found = texts.join(F.broadcast(owners) if small else owners, "doc_id").select("class", "text").mapInArrow(sets, "class long, set binary, point binary")
         found = materialize(found.dropDuplicates(["class"]), "sets")
-        both = pairs.join(found.select(F.col("class").alias("a"), F.col("set").alias("set_a")), "a").join(
-            found.select(F.col("class").alias("b"), F.col("set").alias("set_b")), "b")
+
+        def with_both(pairs: DataFrame, value: str) -> DataFrame:
+            for x in ("a", "b"):
+                pairs = pairs.join(found.select(F.col("class").alias(x), F.col(value).alias(f"{value}_{x}")), x)
+            return pairs.select("a", "b", f"{value}_a", f"{value}_b")
+
+        both = with_both(with_both(pairs, "point").mapInArrow(_within_bound(percent, FINE_GROUPS), "a long, b long"), "set")
         links = materialize(both.mapInArrow(_verify(percent), "a long, b long"), "links")
         for copy in (pairs, owners, found):
             discard(copy)
         return links
 
-    def allowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, GROUPS) for c in ("point_a", "point_b"))
-            bound = np.minimum(x, y).sum(axis=1, dtype=np.int64)
-            fits = bound >= _needed(batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy(), percent)
-            yield batch.select(["a", "b"]).filter(pa.array(fits))
-
-    side = lambda x: points.select(F.col("class").alias(x), F.col("n").alias(f"n_{x}"), F.col("point").alias(f"point_{x}"))
-    tried = trees.where("pivot <> class").select(F.col("pivot").alias("a"), F.col("class").alias("b")).distinct()
-    tried = tried.join(side("a"), "a").join(side("b"), "b").where(f"100 * n_a >= {percent} * n_b and 100 * n_b >= {percent} * n_a")
-    links = verified(tried.select("a", "b", "n_a", "n_b", "point_a", "point_b").mapInArrow(allowed, "a long, b long"))
+    def possible(pairs: DataFrame) -> DataFrame:
+        """Pairs whose sizes and points allow the similarity."""
+        sizes = lambda x: points.select(F.col("class").alias(x), F.col("n").alias(f"n_{x}"))
+        boxes = lambda x: points.select(F.col("class").alias(x), F.col("point").alias(f"point_{x}"))
+        sized = pairs.select("a", "b").distinct().join(sizes("a"), "a").join(sizes("b"), "b").where(f"100 * n_a >= {percent} * n_b and 100 * n_b >= {percent} * n_a")
+        return sized.join(boxes("a"), "a").join(boxes("b"), "b").select("a", "b", "point_a", "point_b").mapInArrow(
+            _within_bound(percent, GROUPS), "a long, b long")
+
+    links = verified(possible(trees.where("tried and a <> b")))
     known = materialize(connected_components(links), "known")
+    component = lambda x: known.select(F.col("node").alias(x), F.col("component").alias(f"component_{x}"))
+    apart = F.coalesce("component_a", "a") != F.coalesce("component_b", "b")
+    rest = possible(trees.where("not tried").select("a", "b").distinct().join(component("a"), "a", "left").join(component("b"), "b", "left").where(apart))
 
-    # trees that those links leave in several components, in bands of size: only sizes within the similarity can link
-    placed = trees.where("members > 2").join(known.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
+    # larger trees that the links leave in several components, in bands of size: only neighbouring bands can link
+    placed = trees.where("tree is not null").select("tree", F.col("b").alias("class")).distinct().join(
+        known.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
     parted = placed.groupBy("tree").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("tree")
-    band = F.floor(F.log("n") / float(np.log(100 / percent)) + 1e-9)
-    open_trees = placed.join(parted, "tree", "left_semi").dropDuplicates(["tree", "class"]).join(points, "class").withColumn("home", band)
+    band = F.floor(F.log("n") / float(np.log(100 / percent + 1e-4)))
+    open_trees = placed.join(parted, "tree", "left_semi").join(points, "class").withColumn("home", band)
 
     def search(table: pa.Table) -> pa.Table:
         home = pa.compute.equal(table["home"], table["band"]).to_numpy()
@@ -222,8 +262,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         pairs = np.unique(np.concatenate(found), axis=0)
         return pa.table({"a": pairs[:, 0].copy(), "b": pairs[:, 1].copy()})
 
-    banded = open_trees.withColumn("band", F.explode(F.array("home", F.col("home") + 1, F.col("home") + 2)))
-    more = verified(banded.select("tree", "band", "home", "class", "n", "component", "point").groupBy("tree", "band").applyInArrow(search, "a long, b long"))
+    banded = open_trees.withColumn("band", F.explode(F.array("home", F.col("home") + 1)))
+    searched = banded.select("tree", "band", "home", "class", "n", "component", "point").groupBy("tree", "band").applyInArrow(search, "a long, b long")
+    more = verified(rest.unionByName(searched))
     joined = materialize(connected_components(links.unionByName(more)), "joined")
     for copy in (links, more, known, trees, points):
         discard(copy)
