@@ -26,9 +26,9 @@ from sheetlake.functions.render import java_float_text, plain_int_text, python_f
 
 BIGINT, DOUBLE, TIMESTAMP, BOOLEAN, STRING = "bigint", "double", "timestamp", "boolean", "string"
 
-INT_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]*)?$"
-MIDNIGHT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} 00:00:00$"
+INT_PATTERN = r"^-?[0-9]+\z"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]*)?\z"
+MIDNIGHT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} 00:00:00\z"
 BOOL_TEXTS = ("True", "False")
 
 # Cell classes, tested in this order: missing, whole number, other decimal number,

@@ -80,7 +80,7 @@ def po_rejected(lake: Lake) -> DataFrame:
 def po_sheet_rows(lake: Lake) -> DataFrame:
     """Sheet rows of ``PO`` from workbooks whose header is exactly four cells wide."""
     accepted = po_header_widths(lake).where(F.col("header_width") == PO_WIDTH).select("file_id")
-    return lake.sheet_rows(PURCHASE_ORDERS).join(lake.per_file(accepted), "file_id", "left_semi")
+    return lake.sheet_rows(PURCHASE_ORDERS).join(accepted, "file_id", "left_semi")
 
 
 def rendered_rows(lake: Lake, spec: SheetSpec, keep_position: bool = False,

@@ -95,7 +95,7 @@ VERSION_VALUES = ["valor_pago", "data_competencia", "data_pagamento_real"]
 def payment_versions(lake: Lake) -> tuple[DataFrame, DataFrame]:
     """(versions with a full key, rows lacking a key part): one row per key and sheet position."""
     typed = typed_payments(lake).join(
-        lake.per_file(lake.workbooks.select("file_id", "landed_at")), "file_id")
+        lake.workbooks.select("file_id", "landed_at"), "file_id")
     full = F.col("id_contrato").isNotNull() & F.col("id_item_contrato").isNotNull() & F.col("nf").isNotNull()
     versions = (typed.where(full)
                 .groupBy(*PAYMENT_KEY, "file_id", "row_no")
@@ -177,7 +177,7 @@ def late_arrivals(lake: Lake) -> DataFrame:
         F.floor(F.timestamp_diff("SECOND", F.col("modified_at"), F.col("landed_at")) / 3600)
         .cast("bigint").alias("lag_hours"),
         F.trunc(F.col("modified_at").cast("date"), "month").alias("file_month"))
-    counts = (per_month.join(lake.per_file(wb.select("file_id", "file_month")), "file_id")
+    counts = (per_month.join(wb.select("file_id", "file_month"), "file_id")
               .groupBy("file_id").agg(
                   F.sum(F.when(F.col("month") < F.add_months("file_month", -STALE_MONTHS), F.col("n"))
                         .otherwise(0)).cast("bigint").alias("stale_rows"),

@@ -29,7 +29,7 @@ CURRENT_COLUMNS = ["id", *PARTY_VALUES, "file_id", "landed_at"]
 def typed_parties(lake: Lake, rows: DataFrame | None = None) -> DataFrame:
     """Non-blank registry rows with a party id: id, typed values, file_id, row_no, landed_at."""
     rows = rows if rows is not None else lake.data_rows(REGISTRY)
-    landed = lake.per_file(lake.workbooks.select("file_id", "landed_at"))
+    landed = lake.workbooks.select("file_id", "landed_at")
     return (rows.select("file_id", "row_no", int_of("id").alias("id"),
                         trimmed_or_null("razao_social").alias("razao_social"), amount("saldo").alias("saldo"),
                         trimmed_or_null("segmento").alias("segmento"), flag("ativo").alias("ativo"))

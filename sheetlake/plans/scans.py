@@ -91,7 +91,7 @@ def window_rows(lake: Lake, landed_from: str, landed_to: str) -> DataFrame:
                                      & (F.col("landed_at") < F.lit(landed_to).cast("timestamp_ntz"))
                                      & F.array_contains("sheet_names", PURCHASE_ORDERS.sheet)).select("file_id")
     rows = (lake.table(PURCHASE_ORDERS.table).where(any_not_null(PURCHASE_ORDERS.value_columns))
-            .join(lake.per_file(in_window), "file_id", "left_semi"))
+            .join(in_window, "file_id", "left_semi"))
     bound = bind_schema(rows.select(*[render_text_null(F.col(c)).alias(c) for c in PURCHASE_ORDERS.value_columns]),
                         PO_SCHEMA)
     return or_empty(bound, PO_SCHEMA)

@@ -11,9 +11,8 @@ The landing folder is described by a set of Parquet tables:
 sheet name, minus trailing blank rows (all value columns null, with no data row
 after them in that file). Inner blank rows and repeated rows stay.
 
-Per-file side tables (one row per workbook) are joined to the row tables with a
-broadcast when the number of workbooks is within ``broadcast_files``; beyond that
-the join shuffles and adaptive execution splits skewed files.
+Per-file side tables (one row per workbook) are plain joins: adaptive execution
+broadcasts them while they are small and splits skewed files beyond that.
 """
 
 from __future__ import annotations
@@ -24,98 +23,29 @@ from pyspark.sql import functions as F
 from sheetlake.functions.cells import any_not_null
 from sheetlake.sources.sheets import SheetSpec
 
-# Per-file tables carry a few numbers per workbook; up to this many workbooks they are
-# broadcast (a few tens of MB at most).
-DEFAULT_BROADCAST_FILES = 2_000_000
-
 TABLES = ("workbooks", "sheet_headers", "supplier_rows", "budget_rows", "planned_rows",
           "po_rows", "contract_rows", "payment_rows", "registry_rows")
 
 
-# Narrow inputs up to this size are re-laid out into as many files as there are cores.
-RELAY_MAX_BYTES = 512 * 1024 * 1024
-
-# Re-laid copies made in this process: (source path, bytes, newest change, cores) -> copy path.
-_RELAID: dict[tuple, str] = {}
-
-
-def _file_stats(spark: SparkSession, path: str) -> tuple[int, int]:
-    """(total bytes, newest modification time) of the files under a path."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listFiles(hpath, True)
-    total, newest = 0, 0
-    while files.hasNext():
-        status = files.next()
-        total += status.getLen()
-        newest = max(newest, status.getModificationTime())
-    return total, newest
-
-
-def spread(spark: SparkSession, path: str, df: DataFrame) -> DataFrame:
-    """Read a narrow input with all cores.
-
-    A table stored as one or a few large row groups is read by one or a few
-    tasks, and every filter and cell parser that Catalyst pushes down to the
-    scan then runs single-threaded. When such a table is small (at most
-    ``RELAY_MAX_BYTES``), it is re-laid out once per process into as many
-    Parquet files as there are cores, in a folder under the session's
-    checkpoint folder, and read from there. Inputs that already split into
-    enough tasks, as any large table does, are returned unchanged.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 > cores:
-        return df
-    total, newest = _file_stats(spark, path)
-    if total > RELAY_MAX_BYTES:
-        return df
-    key = (path, total, newest, cores)
-    if key not in _RELAID:
-        from sheetlake.session import work_dir
-
-        target = f"{work_dir(spark, 'relaid')}/{path.rstrip('/').rsplit('/', 1)[-1]}"
-        df.repartition(cores).write.parquet(target)
-        _RELAID[key] = target
-    return spark.read.parquet(_RELAID[key])
-
-
 class Lake:
     """The decoded tables of one landing folder."""
 
-    def __init__(self, spark: SparkSession, base: str, broadcast_files: int = DEFAULT_BROADCAST_FILES,
-                 tables: dict[str, DataFrame] | None = None, spread_small_scans: bool = True):
+    def __init__(self, spark: SparkSession, base: str, tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.base = base.rstrip("/") if base else base
-        self.broadcast_files = broadcast_files
-        self.spread_small_scans = spread_small_scans
         self._tables: dict[str, DataFrame] = dict(tables or {})
-        self._workbook_count: int | None = None
 
     @classmethod
-    def from_frames(cls, spark: SparkSession, workbook_bound: int | None = None, **tables: DataFrame) -> "Lake":
-        """A lake over DataFrames built elsewhere (tests, streaming micro-batches).
-
-        ``workbook_bound`` states an upper bound on the number of workbooks (a
-        micro-batch's size), which spares counting them.
-        """
-        lake = cls(spark, "", tables=tables)
-        lake._workbook_count = workbook_bound
-        return lake
+    def from_frames(cls, spark: SparkSession, **tables: DataFrame) -> "Lake":
+        """A lake over DataFrames built elsewhere (tests, streaming micro-batches)."""
+        return cls(spark, "", tables=tables)
 
     def with_tables(self, **tables: DataFrame) -> "Lake":
-        merged = dict(self._tables)
-        merged.update(tables)
-        return Lake(self.spark, self.base, self.broadcast_files, merged, self.spread_small_scans)
+        return Lake(self.spark, self.base, self._tables | tables)
 
     def table(self, name: str) -> DataFrame:
-        """The table, read with all cores when its stored layout is narrow."""
         if name not in self._tables:
-            path = f"{self.base}/{name}.parquet"
-            df = self.spark.read.parquet(path)
-            if self.spread_small_scans and name.endswith("_rows"):
-                df = spread(self.spark, path, df)
-            self._tables[name] = df
+            self._tables[name] = self.spark.read.parquet(f"{self.base}/{name}.parquet")
         return self._tables[name]
 
     def raw(self, name: str) -> DataFrame:
@@ -125,15 +55,6 @@ class Lake:
     def workbooks(self) -> DataFrame:
         return self.table("workbooks")
 
-    def workbook_count(self) -> int:
-        if self._workbook_count is None:
-            self._workbook_count = self.workbooks.count()
-        return self._workbook_count
-
-    def per_file(self, side: DataFrame) -> DataFrame:
-        """Mark a table keyed by file_id (one row per workbook) for broadcast when it is small enough."""
-        return F.broadcast(side) if self.workbook_count() <= self.broadcast_files else side
-
     def files_listing(self, sheet: str) -> DataFrame:
         """file_id of workbooks whose sheet_names hold the exact sheet name."""
         return self.workbooks.where(F.array_contains("sheet_names", sheet)).select("file_id")
@@ -150,7 +71,7 @@ class Lake:
                 .agg(F.max(F.when(data, F.col("row_no"))).alias("_last_data_row")))
         if listed_only:
             last = last.join(self.files_listing(spec.sheet), "file_id", "left_semi")
-        return (rows.join(self.per_file(last), "file_id")
+        return (rows.join(last, "file_id")
                 .where(F.col("row_no") <= F.col("_last_data_row"))
                 .drop("_last_data_row"))
 
@@ -159,5 +80,5 @@ class Lake:
         rows = self.table(spec.table)
         data = rows.where(any_not_null(spec.value_columns))
         if listed_only:
-            data = data.join(self.per_file(self.files_listing(spec.sheet)), "file_id", "left_semi")
+            data = data.join(self.files_listing(spec.sheet), "file_id", "left_semi")
         return data

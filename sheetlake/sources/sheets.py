@@ -33,6 +33,7 @@ class SheetSpec:
     render: str
     empty_raises: bool = True
     declared_columns: tuple[str, ...] = ()
+    landed_columns: tuple[str, ...] = ()
 
     @property
     def value_columns(self) -> list[str]:
@@ -42,7 +43,7 @@ class SheetSpec:
     @property
     def output_columns(self) -> list[str]:
         """Column names of the landed dataset."""
-        return list(self.declared_columns) or self.value_columns
+        return list(self.landed_columns or self.declared_columns) or self.value_columns
 
 
 # Contracts sheet; the sheet name really ends with a space.
@@ -150,6 +151,7 @@ PURCHASE_ORDERS = SheetSpec(
     ),
     rename=POSITIONAL, read_mode=TEXT, render=RENDER_NAN, empty_raises=False,
     declared_columns=("PO", "RC", "FOLHA_DE_SERVICO", "VALOR_PO"),
+    landed_columns=("po", "rc", "FOLHA_DE_SERVICO", "VALOR_PO"),
 )
 
 # Actual-payments sheet, the largest one.

@@ -83,7 +83,7 @@ def test_purchase_orders_empty_writes_four_string_columns(spark, scratch):
     landed = spark.read.parquet(result.path)
     assert landed.count() == 0
     assert [(f.name, f.dataType.simpleString()) for f in landed.schema.fields] == [
-        ("PO", "string"), ("RC", "string"), ("FOLHA_DE_SERVICO", "string"), ("VALOR_PO", "string")]
+        ("po", "string"), ("rc", "string"), ("FOLHA_DE_SERVICO", "string"), ("VALOR_PO", "string")]
 
 
 def test_purchase_orders_of_other_width_are_rejected(spark, scratch):
