@@ -8,7 +8,8 @@ so an R-tree join drops whole boxes that can't reach the required overlap.
 One tree over a corpus would compare most boxes, so candidates come from a
 forest: sets similar enough must share one of their few smallest shingles, and
 each such shingle defines a tree. First every member of a tree is tried against
-one other; what those links already join needs no search. All other pairs
+one other, chosen by one of several orders, so that a text of a large group meets
+a few different ones; what those links already join needs no search. All other pairs
 between components are searched: a tree of one leaf pairs its few members, and
 larger trees are joined box by box. Surviving pairs are verified on the full
 sets, so no link is lost and copies are never paired with each other.
@@ -34,6 +35,8 @@ GROUPS = 128
 #: Pairs that pass are bounded again with more groups, which long texts need, before full sets move.
 FINE_GROUPS = 1024
 LEAF = 32
+#: Orders that choose the member which a large tree's others are tried against.
+ORDERS = np.uint64(8)
 BATCH_ROWS = 512
 #: Up to this many ids (16 bytes each) are broadcast to pick texts from a scan; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
@@ -92,13 +95,13 @@ def _spread(buckets: int):
 
 
 def _trees(table: pa.Table) -> pa.Table:
-    """Pairs of members of trees with one leaf, and the members of larger trees next to their first one.
+    """Pairs of members of trees with one leaf, and the members of larger trees next to a chosen one.
 
-    Trees with the same members count once. ``tried`` marks pairs with a tree's first member.
+    Trees with the same members count once. ``tried`` marks pairs with the chosen member.
     """
     keys, _ = unpack(table["keys"])
     classes, _ = unpack(table["ids"], np.int64)
-    order = np.lexsort((classes, keys))
+    order = np.lexsort((mix(classes.view(np.uint64) ^ mix(keys % ORDERS)), keys))
     keys, classes = keys[order], classes[order]
     begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     sizes = np.diff(np.append(begins, len(keys)))
@@ -107,7 +110,7 @@ def _trees(table: pa.Table) -> pa.Table:
     begins, sizes, names = begins[first], sizes[first], names[first].view(np.int64)
     pairs = [np.zeros((0, 3), np.int64)]
     for size in range(2, LEAF + 1):
-        members = classes[begins[sizes == size][:, None] + np.arange(size)]
+        members = np.sort(classes[begins[sizes == size][:, None] + np.arange(size)], axis=1)
         x, y = np.triu_indices(size, 1)
         pairs.append(np.stack([members[:, x].ravel(), members[:, y].ravel(), np.tile(x == 0, len(members))], axis=1))
     pairs = np.concatenate(pairs)
