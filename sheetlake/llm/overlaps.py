@@ -9,9 +9,11 @@ One tree over a corpus would compare most boxes, so candidates come from a
 forest: sets similar enough must share one of their few smallest shingles, and
 each such shingle defines a tree. First every member of a tree is tried against
 one other, chosen by one of several orders, so that a text of a large group meets
-a few different ones; what those links already join needs no search. All other pairs
-between components are searched: a tree of one leaf pairs its few members, and
-larger trees are joined box by box. Surviving pairs are verified on the full
+a few different ones. Then larger trees are joined box by box, and each text is
+tried against the few from other components whose points promise most. What all those
+links join needs no further search. Every pair that is left between components
+is listed: those of the few members of a one-leaf tree, and those of larger trees
+from another join of their boxes. Surviving pairs are verified on the full
 sets, so no link is lost and copies are never paired with each other.
 """
 
@@ -37,6 +39,8 @@ FINE_GROUPS = 1024
 LEAF = 32
 #: Orders that choose the member which a large tree's others are tried against.
 ORDERS = np.uint64(8)
+#: How many of the most promising others a text is tried against before all pairs are listed.
+PROMISING = 4
 BATCH_ROWS = 512
 #: Up to this many ids (16 bytes each) are broadcast to pick texts from a scan; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
@@ -156,13 +160,29 @@ def tree_join(points: np.ndarray, sizes: np.ndarray, components: np.ndarray, per
         elif parts_b:
             todo += [(left, part) for part in parts_b]
         else:
-            bound = np.minimum(points[a][:, None], points[b][None]).sum(axis=2, dtype=np.int64)
+            narrow = min(max_a, max_b) < 1 << 16
+            bound = np.minimum(points[a][:, None], points[b][None]).sum(axis=2, dtype=np.uint16 if narrow else np.int64)
             fits = (bound >= _needed(sizes[a][:, None], sizes[b][None], percent)) & (components[a][:, None] != components[b][None])
             x, y = np.nonzero(np.triu(fits, 1) if left is right else fits)
             if len(x):
                 yield a[x], b[y]
 
 
+def keep_best(best: tuple[np.ndarray, np.ndarray], x: np.ndarray, y: np.ndarray, promise: np.ndarray) -> None:
+    """Enter pairs into each ``x``'s short list of the most promising ``y``."""
+    values, others = best
+    order = np.lexsort((-promise, x))
+    x, y, promise = x[order], y[order], promise[order]
+    place = np.arange(len(x)) - np.searchsorted(x, x)
+    for turn in range(min(values.shape[1], int(place.max(initial=-1)) + 1)):
+        now = place == turn
+        own = x[now]
+        worst = values[own].argmin(axis=1)
+        better = promise[now] > values[own, worst]
+        values[own[better], worst[better]] = promise[now][better]
+        others[own[better], worst[better]] = y[now][better]
+
+
 def _within_bound(percent: int, groups: int):
     """Drop pairs whose points rule out the similarity."""
     def allowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,34 +262,52 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return sized.join(boxes("a"), "a").join(boxes("b"), "b").select("a", "b", "point_a", "point_b").mapInArrow(
             _within_bound(percent, GROUPS), "a long, b long")
 
-    links = verified(possible(trees.where("tried and a <> b")))
+    band = F.floor(F.log("n") / float(np.log(100 / percent + 1e-4)))
+
+    def searched(known: DataFrame, most: int | None = None) -> DataFrame:
+        """Possible pairs between components in larger trees; with ``most``, only so many of the best for each text of a tree.
+
+        Texts are searched in bands of size, as only neighbouring bands can link.
+        """
+        def search(table: pa.Table) -> pa.Table:
+            home = pa.compute.equal(table["home"], table["band"]).to_numpy()
+            classes, sizes = table["class"].to_numpy(), table["n"].to_numpy()
+            points = np.frombuffer(b"".join(table["point"].to_pylist()), np.uint16).reshape(-1, GROUPS)
+            best = np.full((len(classes), most or 0), -1.0), np.zeros((len(classes), most or 0), np.int64)
+            found = [np.zeros((0, 2), np.int64)]
+            for x, y in tree_join(points, sizes, table["component"].to_numpy(), percent):
+                some = home[x] | home[y]
+                x, y = x[some], y[some]
+                if most:
+                    promise = np.minimum(points[x], points[y]).sum(axis=1, dtype=np.int64) / (sizes[x] + sizes[y])
+                    keep_best(best, x, y, promise)
+                    keep_best(best, y, x, promise)
+                else:
+                    found.append(np.stack([classes[x], classes[y]], axis=1))
+            if most:
+                x, at = np.nonzero(best[0] >= 0)
+                found.append(np.stack([classes[x], classes[best[1][x, at]]], axis=1))
+            pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+            return pa.table({"a": pairs[:, 0].copy(), "b": pairs[:, 1].copy()})
+
+        placed = trees.where("tree is not null").select("tree", F.col("b").alias("class")).distinct().join(
+            known.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
+        parted = placed.groupBy("tree").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("tree")
+        open_trees = placed.join(parted, "tree", "left_semi").join(points, "class").withColumn("home", band)
+        banded = open_trees.withColumn("band", F.explode(F.array("home", F.col("home") + 1)))
+        return banded.select("tree", "band", "home", "class", "n", "component", "point").groupBy("tree", "band").applyInArrow(search, "a long, b long")
+
+    tried = verified(possible(trees.where("tried and a <> b")))
+    first = materialize(connected_components(tried), "known")
+    promising = verified(searched(first, PROMISING))
+    links = tried.unionByName(promising)
     known = materialize(connected_components(links), "known")
     component = lambda x: known.select(F.col("node").alias(x), F.col("component").alias(f"component_{x}"))
     apart = F.coalesce("component_a", "a") != F.coalesce("component_b", "b")
     rest = possible(trees.where("not tried").select("a", "b").distinct().join(component("a"), "a", "left").join(component("b"), "b", "left").where(apart))
-
-    # larger trees that the links leave in several components, in bands of size: only neighbouring bands can link
-    placed = trees.where("tree is not null").select("tree", F.col("b").alias("class")).distinct().join(
-        known.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
-    parted = placed.groupBy("tree").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("tree")
-    band = F.floor(F.log("n") / float(np.log(100 / percent + 1e-4)))
-    open_trees = placed.join(parted, "tree", "left_semi").join(points, "class").withColumn("home", band)
-
-    def search(table: pa.Table) -> pa.Table:
-        home = pa.compute.equal(table["home"], table["band"]).to_numpy()
-        classes = table["class"].to_numpy()
-        found = [np.zeros((0, 2), np.int64)]
-        for x, y in tree_join(np.frombuffer(b"".join(table["point"].to_pylist()), np.uint16).reshape(-1, GROUPS), table["n"].to_numpy(), table["component"].to_numpy(), percent):
-            some = home[x] | home[y]
-            found.append(np.sort(np.stack([classes[x[some]], classes[y[some]]], axis=1), axis=1))
-        pairs = np.unique(np.concatenate(found), axis=0)
-        return pa.table({"a": pairs[:, 0].copy(), "b": pairs[:, 1].copy()})
-
-    banded = open_trees.withColumn("band", F.explode(F.array("home", F.col("home") + 1)))
-    searched = banded.select("tree", "band", "home", "class", "n", "component", "point").groupBy("tree", "band").applyInArrow(search, "a long, b long")
-    more = verified(rest.unionByName(searched))
+    more = verified(rest.unionByName(searched(known)))
     joined = materialize(connected_components(links.unionByName(more)), "joined")
-    for copy in (links, more, known, trees, points):
+    for copy in (tried, first, promising, more, known, trees, points):
         discard(copy)
 
     named = rows.select("doc_id", "n", "class").join(joined.withColumnRenamed("node", "class"), "class", "left")
