@@ -225,8 +225,15 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     trees = materialize(dealt.groupBy("bucket").applyInArrow(_trees, "tree long, a long, b long, tried boolean"), "trees")
     points = materialize(classes.select("class", "n", "point"), "points")
 
+    decided: list[DataFrame] = []
+
     def verified(pairs: DataFrame) -> DataFrame:
-        pairs = materialize(pairs.distinct(), "pairs")
+        """The pairs that link, of those that no earlier call has decided."""
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        for earlier in decided:
+            pairs = pairs.join(earlier, ["a", "b"], "left_anti")
+        pairs = materialize(pairs, "pairs")
+        decided.append(pairs)
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
         owners = materialize(rows.where("doc_id is not null").join(wanted, "class", "left_semi").groupBy("class").agg(F.min("doc_id").alias("doc_id")), "owners")
         small = owners.count() <= BROADCAST_IDS
@@ -250,7 +257,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
         both = with_both(with_both(pairs, "point").mapInArrow(_within_bound(percent, FINE_GROUPS), "a long, b long"), "set")
         links = materialize(both.mapInArrow(_verify(percent), "a long, b long"), "links")
-        for copy in (pairs, owners, found):
+        for copy in (owners, found):
             discard(copy)
         return links
 
@@ -307,7 +314,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rest = possible(trees.where("not tried").select("a", "b").distinct().join(component("a"), "a", "left").join(component("b"), "b", "left").where(apart))
     more = verified(rest.unionByName(searched(known)))
     joined = materialize(connected_components(links.unionByName(more)), "joined")
-    for copy in (tried, first, promising, more, known, trees, points):
+    for copy in (tried, first, promising, more, known, trees, points, *decided):
         discard(copy)
 
     named = rows.select("doc_id", "n", "class").join(joined.withColumnRenamed("node", "class"), "class", "left")
