@@ -28,6 +28,11 @@ STALE_MONTHS = 2
 LATE_DELAY_DAYS = 60
 
 
+def without_blank_tax_ids(rows: DataFrame) -> DataFrame:
+    """Payment rows with null for a blank tax id cell; some missing-value tokens hold digits, as ``1.#IND``."""
+    return rows.withColumn("id_ref_fornecedor", F.when(~is_blank("id_ref_fornecedor"), F.col("id_ref_fornecedor")))
+
+
 def typed_payments(lake: Lake, rows: DataFrame | None = None) -> DataFrame:
     """Non-blank payment sheet rows as typed columns (ids, tax id, amounts, dates, flag, keys)."""
     rows = rows if rows is not None else lake.data_rows(ACTUALS)
@@ -192,7 +197,8 @@ def late_arrivals(lake: Lake) -> DataFrame:
 
 def typed_actuals_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed payments, one row per non-blank payments sheet row."""
-    return typed_payments(Lake(spark, tables_dir))
+    lake = Lake(spark, tables_dir)
+    return typed_payments(lake, without_blank_tax_ids(lake.data_rows(ACTUALS)))
 
 
 def quarantine_bad_payment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,7 +250,8 @@ def _trim_or_null(c: str) -> str:
 # Typed payments.
 TYPED_PAYMENTS_SQL = (
     f"SELECT file_id, row_no, {Q.int_of('id_conta')} AS id_conta, {Q.int_of('id_item_contrato')} AS id_item_contrato, "
-    f"{Q.int_of('id_orcamento')} AS id_orcamento, {Q.int_of('nf')} AS nf, {Q.taxid('id_ref_fornecedor')} AS tax_id, "
+    f"{Q.int_of('id_orcamento')} AS id_orcamento, {Q.int_of('nf')} AS nf, "
+    f"CASE WHEN NOT {Q.blank('id_ref_fornecedor')} THEN {Q.taxid('id_ref_fornecedor')} END AS tax_id, "
     f"{Q.amount('valor_pago')} AS valor_pago, {Q.amount('rateio', 4)} AS rateio, "
     f"{Q.day('data_competencia')} AS data_competencia, {Q.day('data_pagamento_real')} AS data_pagamento_real, "
     f"{Q.flag('e_despesa_antecipada')} AS prepaid, {_trim_or_null('id_contrato')} AS id_contrato, "

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from sheetlake.functions import cells as C
 from sheetlake.functions.render import plain_int_text, python_float_text, python_list_text
 from sheetlake.functions.textkeys import name_key_text
+from sheetlake.plans.payments import without_blank_tax_ids
 
 
 def _one(spark, values, expr_fn, schema="v string"):
@@ -52,6 +53,12 @@ def test_taxid(spark):
     assert _one(spark, values, C.taxid) == ["12345678000190", "02617984000180", "45324568000104", None, None, None]
 
 
+def test_missing_value_tokens_with_digits_are_no_tax_ids(spark):
+    rows = spark.createDataFrame([("1.#IND",), (" ",), (None,), ("12-3",)], "id_ref_fornecedor string")
+    got = [r[0] for r in without_blank_tax_ids(rows).select(C.taxid("id_ref_fornecedor")).collect()]
+    assert got == [None, None, None, "00000000000123"]
+
+
 def test_namekey_matches_python(spark):
     # made-up names: NFD accents, doubled inner spaces, trailing blanks
     values = ["  Jatobá  Tecnologia ", "JATOBÁ TECNOLOGIA", "Ipê\tManutenção", None]
