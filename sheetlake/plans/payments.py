@@ -247,16 +247,23 @@ def _trim_or_null(c: str) -> str:
     return f"(CASE WHEN {Q.blank(c)} THEN NULL ELSE {Q.trimmed(c)} END)"
 
 
+_TAX_ID = Q.taxid("id_ref_fornecedor")
+
+
+def _typed_sql(tax_id: str) -> str:
+    return (
+        f"SELECT file_id, row_no, {Q.int_of('id_conta')} AS id_conta, {Q.int_of('id_item_contrato')} AS id_item_contrato, "
+        f"{Q.int_of('id_orcamento')} AS id_orcamento, {Q.int_of('nf')} AS nf, "
+        f"{tax_id} AS tax_id, "
+        f"{Q.amount('valor_pago')} AS valor_pago, {Q.amount('rateio', 4)} AS rateio, "
+        f"{Q.day('data_competencia')} AS data_competencia, {Q.day('data_pagamento_real')} AS data_pagamento_real, "
+        f"{Q.flag('e_despesa_antecipada')} AS prepaid, {_trim_or_null('id_contrato')} AS id_contrato, "
+        f"{_trim_or_null('fornecedor')} AS fornecedor, {_trim_or_null('po')} AS po FROM {_PAY} p"
+    )
+
+
 # Typed payments.
-TYPED_PAYMENTS_SQL = (
-    f"SELECT file_id, row_no, {Q.int_of('id_conta')} AS id_conta, {Q.int_of('id_item_contrato')} AS id_item_contrato, "
-    f"{Q.int_of('id_orcamento')} AS id_orcamento, {Q.int_of('nf')} AS nf, "
-    f"CASE WHEN NOT {Q.blank('id_ref_fornecedor')} THEN {Q.taxid('id_ref_fornecedor')} END AS tax_id, "
-    f"{Q.amount('valor_pago')} AS valor_pago, {Q.amount('rateio', 4)} AS rateio, "
-    f"{Q.day('data_competencia')} AS data_competencia, {Q.day('data_pagamento_real')} AS data_pagamento_real, "
-    f"{Q.flag('e_despesa_antecipada')} AS prepaid, {_trim_or_null('id_contrato')} AS id_contrato, "
-    f"{_trim_or_null('fornecedor')} AS fornecedor, {_trim_or_null('po')} AS po FROM {_PAY} p"
-)
+TYPED_PAYMENTS_SQL = _typed_sql(f"CASE WHEN NOT {Q.blank('id_ref_fornecedor')} THEN {_TAX_ID} END")
 
 # Quarantined payment rows with sorted reasons.
 QUARANTINE_SQL = (
@@ -275,7 +282,7 @@ QUARANTINE_SQL = (
 # Invoices booked at two or more positions.
 DUPLICATE_INVOICES_SQL = (
     "SELECT tax_id, nf, valor_pago, count(DISTINCT (file_id, row_no)) AS positions, count(*) AS rows, "
-    f"count(DISTINCT file_id) AS workbooks FROM ({TYPED_PAYMENTS_SQL}) t "
+    f"count(DISTINCT file_id) AS workbooks FROM ({_typed_sql(_TAX_ID)}) t "
     "WHERE tax_id IS NOT NULL AND nf IS NOT NULL AND valor_pago IS NOT NULL "
     "GROUP BY tax_id, nf, valor_pago HAVING count(DISTINCT (file_id, row_no)) >= 2"
 )
@@ -288,7 +295,7 @@ CURRENT_PAYMENTS_SQL = (
     "arg_max_null(data_competencia, (landed_at, file_id, row_no)) AS data_competencia, "
     "arg_max_null(data_pagamento_real, (landed_at, file_id, row_no)) AS data_pagamento_real, "
     "count(DISTINCT (file_id, row_no)) AS versions "
-    f"FROM ({TYPED_PAYMENTS_SQL}) t JOIN workbooks w USING (file_id) "
+    f"FROM ({_typed_sql(_TAX_ID)}) t JOIN workbooks w USING (file_id) "
     "WHERE id_contrato IS NOT NULL AND id_item_contrato IS NOT NULL AND nf IS NOT NULL "
     "GROUP BY id_contrato, id_item_contrato, nf"
 )
