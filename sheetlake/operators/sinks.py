@@ -100,6 +100,12 @@ def drop_table_if_exists(spark: SparkSession, url: str, table: str, properties:
         conn.close()
 
 
+def _loaded(table: str, obs: Observation) -> WriteResult:
+    rows = int(obs.get.get("rows", 0) if obs.get else 0)
+    log.info("wrote %s rows to table %s", rows, table)
+    return WriteResult(table, rows)
+
+
 def replace_table(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
                   atomic: bool = False, batch_size: int = 10_000, num_partitions: int | None = None) -> WriteResult:
     """Drop ``table`` if it exists, recreate it from ``df``'s column types and insert every row.
@@ -119,7 +125,7 @@ def replace_table(df: DataFrame, url: str, table: str, properties: dict[str, str
     if not atomic:
         writer = observed.write.mode("overwrite").options(**options)
         writer.jdbc(url, table, properties=properties)
-        return WriteResult(table, int(obs.get.get("rows", 0) if obs.get else 0))
+        return _loaded(table, obs)
 
     staging = f"{table}_stg_{uuid.uuid4().hex[:10]}"
     try:
@@ -140,7 +146,7 @@ def replace_table(df: DataFrame, url: str, table: str, properties: dict[str, str
         drop_table_if_exists(spark, url, staging, properties)
         raise
     conn.close()
-    return WriteResult(table, int(obs.get.get("rows", 0) if obs.get else 0))
+    return _loaded(table, obs)
 
 
 def read_table(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:

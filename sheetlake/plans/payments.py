@@ -19,7 +19,7 @@ from sheetlake.functions import sqltext as Q
 from sheetlake.functions.cells import amount, day, flag, int_of, is_blank, month, taxid, trimmed_or_null
 from sheetlake.operators.sinks import write_dataset
 from sheetlake.operators.stores import KeyedStore
-from sheetlake.session import materialize, work_dir
+from sheetlake.session import work_dir
 from sheetlake.sources.lake import Lake
 from sheetlake.sources.sheets import ACTUALS
 
@@ -126,16 +126,16 @@ def _one_per_position(versions: DataFrame) -> DataFrame:
 class PaymentStore:
     """A persistent current-payments table, merged by payment key.
 
-    The store keeps every (key, sheet position) version it has seen, bucketed
-    by key; a merge rewrites only the buckets of the incoming keys, and a
-    position seen again collapses into its earlier copy, so replaying a
-    workbook changes nothing. The current table is the winner per key.
+    The store keeps every (key, sheet position) version it has seen; a merge
+    writes only the incoming rows, and a position seen again collapses into its
+    earlier copy, so replaying a workbook changes nothing. The current table is
+    the winner per key.
     """
 
     COLUMNS = [*PAYMENT_KEY, "file_id", "row_no", "landed_at", *VERSION_VALUES]
 
     def __init__(self, spark: SparkSession, path: str):
-        self.store = KeyedStore(spark, path, PAYMENT_KEY, _one_per_position)
+        self.store = KeyedStore(spark, path, _one_per_position)
 
     def merge(self, incoming: DataFrame) -> None:
         self.store.merge(incoming.select(*self.COLUMNS))
@@ -146,6 +146,14 @@ class PaymentStore:
         return current_payments(self.store.read())
 
 
+def merge_payments(lake: Lake, store: PaymentStore, reports_dir: str) -> PaymentStore:
+    """Merge the lake's payments; rows without a full key go to the dataset ``payments_without_key``."""
+    versions, incomplete = payment_versions(lake)
+    store.merge(versions)
+    write_dataset(incomplete, reports_dir, "payments_without_key")
+    return store
+
+
 def cumulative_by_contract(lake: Lake) -> DataFrame:
     """Per contract and month with payments: paid, running total and month index."""
     monthly = (lake.data_rows(ACTUALS)
@@ -213,14 +221,10 @@ def duplicate_payment_candidates(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def latest_payment_version_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge every payment version into a store (twice, as a replay) and return the current table."""
+    """Merge every payment version into a store and return the current table."""
     lake = Lake(spark, tables_dir)
     store = PaymentStore(spark, f"{work_dir(spark, 'stores')}/current_payments")
-    versions, _ = payment_versions(lake)
-    versions = materialize(versions, "payment-versions")
-    store.merge(versions)
-    store.merge(versions)
-    return store.current()
+    return merge_payments(lake, store, work_dir(spark, "datasets")).current()
 
 
 def cumulative_paid_by_contract(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sheetlake.functions import sqltext as Q
 from sheetlake.functions.cells import amount, flag, int_of, namekey, trimmed_or_null
 from sheetlake.operators.stores import KeyedStore
-from sheetlake.session import materialize, work_dir
+from sheetlake.session import work_dir
 from sheetlake.sources.lake import Lake
 from sheetlake.sources.sheets import REGISTRY
 
@@ -50,13 +50,13 @@ class RegistryStore:
 
     An upsert keeps, per id, the newer of the stored and incoming rows, so an
     older workbook never overwrites a newer one and replaying a workbook changes
-    nothing. Only the hash buckets of the incoming ids are rewritten.
+    nothing. An upsert writes only the incoming rows.
     """
 
     COLUMNS = ["id", *PARTY_VALUES, "file_id", "row_no", "landed_at"]
 
     def __init__(self, spark: SparkSession, path: str):
-        self.store = KeyedStore(spark, path, ["id"], latest_per_party)
+        self.store = KeyedStore(spark, path, latest_per_party)
 
     def upsert(self, incoming: DataFrame) -> None:
         self.store.merge(incoming.select(*self.COLUMNS))
@@ -110,12 +110,10 @@ def duplicate_ids(lake: Lake) -> DataFrame:
 # --- entry points -------------------------------------------------------------------------
 
 def registry_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert every registry workbook (and replay them) into the registry table; return it."""
+    """Upsert every registry workbook into the registry table; return it."""
     lake = Lake(spark, tables_dir)
     store = RegistryStore(spark, f"{work_dir(spark, 'stores')}/registry")
-    typed = materialize(typed_parties(lake), "registry-rows")
-    store.upsert(typed)
-    store.upsert(typed)
+    store.upsert(typed_parties(lake))
     return store.current()
 
 

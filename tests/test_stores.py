@@ -1,4 +1,4 @@
-"""Keyed stores: merges keep the newest row per key, replays change nothing, untouched buckets stay."""
+"""Keyed stores: merges keep the newest row per key, replays change nothing, earlier files stay."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ import os
 from pyspark.sql import functions as F
 
 from sheetlake.operators.stores import KeyedStore
+from sheetlake.plans.payments import PaymentStore, merge_payments
+from sheetlake.sources.lake import Lake
 
 
 def _newest(rows):
@@ -15,29 +17,46 @@ def _newest(rows):
 
 
 def _files(path):
-    out = {}
-    for folder in sorted(os.listdir(path)):
-        if folder.startswith("bucket="):
-            for name in os.listdir(os.path.join(path, folder)):
-                if name.endswith(".parquet"):
-                    out[(folder, name)] = os.path.getmtime(os.path.join(path, folder, name))
-    return out
+    return {os.path.join(folder, name): os.path.getmtime(os.path.join(folder, name))
+            for folder, _, names in os.walk(path) for name in names if name.endswith(".parquet")}
+
+
+def _rows(store):
+    rows = store.read().collect()
+    assert len({r.id for r in rows}) == len(rows)
+    return {r.id: (r.v, r.ts) for r in rows}
 
 
 def test_merge_keeps_newest_and_is_idempotent(spark, scratch):
-    store = KeyedStore(spark, os.path.join(scratch, "store"), ["id"], _newest, buckets=8)
-    first = spark.createDataFrame([(i, f"a{i}", 1) for i in range(100)], "id bigint, v string, ts int")
-    store.merge(first)
+    store = KeyedStore(spark, os.path.join(scratch, "store"), _newest)
+    assert not store.exists()
+    store.merge(spark.createDataFrame([(i, f"a{i}", 1) for i in range(100)], "id bigint, v string, ts int"))
     # an older version of key 5 and a newer version of key 7: only key 7 changes
     update = spark.createDataFrame([(5, "old", 0), (7, "new", 2)], "id bigint, v string, ts int")
     before = _files(store.path)
     store.merge(update)
+    once = _rows(store)
     store.merge(update)
-    rows = {r.id: (r.v, r.ts) for r in store.read().collect()}
-    assert len(rows) == 100
-    assert rows[5] == ("a5", 1) and rows[7] == ("new", 2)
+    store.merge(update.limit(0))
+    assert _rows(store) == once and len(once) == 100
+    assert once[5] == ("a5", 1) and once[7] == ("new", 2)
     after = _files(store.path)
-    touched = {f"bucket={r.b}" for r in update.select(
-        F.pmod(F.xxhash64("id"), F.lit(8)).alias("b")).collect()}
-    unchanged = {k: t for k, t in before.items() if k[0] not in touched}
-    assert unchanged and all(after.get(k) == t for k, t in unchanged.items())
+    assert before and all(after.get(name) == time for name, time in before.items())
+
+
+def test_reopened_and_compacted_stores_hold_the_same_rows(spark, scratch):
+    path = os.path.join(scratch, "store")
+    for ts in range(3):
+        KeyedStore(spark, path, _newest).merge(spark.createDataFrame([(ts, "x", ts), (9, "y", ts)], "id bigint, v string, ts int"))
+    store = KeyedStore(spark, path, _newest)
+    compacted = store.compact_to(os.path.join(scratch, "compacted"))
+    assert _rows(store) == _rows(compacted) == {0: ("x", 0), 1: ("x", 1), 2: ("x", 2), 9: ("y", 2)}
+
+
+def test_payments_without_a_full_key_are_reported(spark, tiny, scratch):
+    lake = Lake(spark, tiny)
+    store = merge_payments(lake, PaymentStore(spark, f"{scratch}/current"), scratch)
+    reported = spark.read.parquet(f"{scratch}/payments_without_key")
+    assert reported.count() > 0
+    assert reported.where("id_contrato is not null and id_item_contrato is not null and nf is not null").isEmpty()
+    assert store.current().where("id_contrato is null or id_item_contrato is null or nf is null").isEmpty()
