@@ -103,9 +103,22 @@ def rendered_rows(lake: Lake, spec: SheetSpec, keep_position: bool = False,
     return rows.select(*position, *exprs), data, types
 
 
+def write_report(report: DataFrame, base: str, name: str) -> DataFrame:
+    """Write a report on workbooks to ``<base>/reports/<name>`` and return what was written."""
+    result = write_dataset(report, f"{base}/reports", name)
+    if result.rows_written:
+        log.warning("%s workbooks in report %s", result.rows_written, result.target)
+    return report.sparkSession.read.schema(report.schema).parquet(result.target)
+
+
 def ingest(lake: Lake, spec: SheetSpec, base: str, clean: bool = False) -> IngestResult:
-    """Land one sheet into ``<base>/<dataset>``; raise :class:`EmptySheetError` before writing when
-    the sheet has no data row (the purchase-order sheet writes an empty dataset instead)."""
+    """Land one sheet into ``<base>/<dataset>``; raise :class:`EmptySheetError` before writing it when
+    the sheet has no data row (the purchase-order sheet writes an empty dataset instead).
+
+    Workbooks that lack the sheet, and rejected purchase-order workbooks, are written as reports first.
+    """
+    missing = write_report(workbooks_lacking(lake, spec), base, f"{spec.dataset}_lacking_sheet")
+    rejected = write_report(po_rejected(lake), base, f"{spec.dataset}_rejected") if spec is PURCHASE_ORDERS else None
     rendered, data, types = rendered_rows(lake, spec, clean=clean)
     if spec.empty_raises:
         require_non_empty(data, spec.sheet)
@@ -116,8 +129,8 @@ def ingest(lake: Lake, spec: SheetSpec, base: str, clean: bool = False) -> Inges
     result = write_dataset(rendered, base, spec.dataset)
     return IngestResult(
         dataset=spec.dataset, path=result.target, rows_written=result.rows_written, status="written",
-        missing_sheet=workbooks_lacking(lake, spec),
-        rejected=po_rejected(lake) if spec is PURCHASE_ORDERS else None,
+        missing_sheet=missing,
+        rejected=rejected,
         types=types,
     )
 

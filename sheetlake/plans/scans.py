@@ -18,7 +18,8 @@ from sheetlake.functions import sqltext as Q
 from sheetlake.functions.cells import any_not_null
 from sheetlake.operators.inference import class_masks, decide_type, render_text_null, type_of_mask
 from sheetlake.operators.tables import bind_schema, or_empty
-from sheetlake.plans.ingest import po_rejected, po_sheet_rows
+from sheetlake.plans.ingest import po_rejected, po_sheet_rows, write_report
+from sheetlake.session import work_dir
 from sheetlake.sources.lake import Lake
 from sheetlake.sources.sheets import (ACTUALS, BUDGET, CONTRACTS, PLANNED, PURCHASE_ORDERS, REGISTRY,
                                       SheetSpec)
@@ -115,8 +116,10 @@ def column_type_inference_report(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def bind_schema_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Purchase-order rows bound by position; rejected workbooks are reported by :func:`po_rejected`."""
-    return bind_positional(Lake(spark, tables_dir))
+    """Purchase-order rows bound by position; workbooks with another header width are written as a report."""
+    lake = Lake(spark, tables_dir)
+    write_report(po_rejected(lake), work_dir(spark, "datasets"), f"{PURCHASE_ORDERS.dataset}_rejected")
+    return bind_positional(lake)
 
 
 def rejected_purchase_order_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -177,3 +177,15 @@ def test_registry_load_checks_sources_before_touching_the_table(spark, scratch,
     assert [tuple(r) for r in read_table(spark, url, REGISTRY_TABLE, props).collect()] == [(1, "old")]
     written = load_registry(lake, url, REGISTRY_TABLE, props)
     assert written == read_table(spark, url, REGISTRY_TABLE, props).count() > 0
+
+
+def test_landing_writes_reports_on_workbooks(spark, scratch):
+    wb = _workbooks(spark, [(1, "a.xlsx", ["PO"]), (2, "b.xlsx", ["PO"]), (3, "c.xlsx", ["PO "])])
+    headers = spark.createDataFrame([(f, "PO", i, "x") for f, width in ((1, 4), (2, 5)) for i in range(width)],
+                                    "file_id bigint, sheet_name string, position int, header string")
+    lake = Lake.from_frames(spark, workbooks=wb, sheet_headers=headers,
+                            po_rows=_sheet(spark, PURCHASE_ORDERS, [(1, 2, "PO-1", None, None, "10")]))
+    ingest(lake, PURCHASE_ORDERS, scratch)
+    reports = f"{scratch}/reports/{PURCHASE_ORDERS.dataset}"
+    assert [r.file_id for r in spark.read.parquet(f"{reports}_lacking_sheet").collect()] == [3]
+    assert [tuple(r) for r in spark.read.parquet(f"{reports}_rejected").collect()] == [(2, 5)]
