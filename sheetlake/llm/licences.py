@@ -67,12 +67,12 @@ def _may_hold_notice(text: Column) -> Column:
 
 
 def rare_words(docs: DataFrame, text_col: str = "text") -> dict[str, float]:
-    """The inverse document frequency of every template word; one row a word reaches the driver."""
+    """The inverse document frequency of every template word over all texts; one row a word reaches the driver."""
     vocabulary = sorted({w for wording, _ in TEMPLATES.values() for w in wording.split()})
-    text = F.when(_may_hold_notice(F.col(text_col)), F.col(text_col))
-    found = F.explode(F.array_intersect(_words(text), F.array(*map(F.lit, vocabulary))))
+    held = F.array_intersect(_words(F.coalesce(F.col(text_col), F.lit(""))), F.array(*map(F.lit, vocabulary)))
+    found = F.explode(F.array_append(held, F.lit("")))  # the empty word counts the texts
     counts = {r["word"]: r["count"] for r in docs.select(found.alias("word")).groupBy("word").count().collect()}
-    total = max(counts.values(), default=0) + 1
+    total = counts.get("", 0)
     return {w: math.log((total + 1) / (counts.get(w, 0) + 0.5)) for w in vocabulary}
 
 

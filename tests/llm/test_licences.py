@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import re
 
-from sheetlake.llm.licences import KEY_WORDS, PHRASES, TEMPLATES, scan_licences
+from sheetlake.llm.licences import KEY_WORDS, PHRASES, TEMPLATES, rare_words, scan_licences
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
@@ -36,5 +37,14 @@ def test_base_phrases_equal_plain_places(spark):
     assert scan_licences(out.select("doc_id", "text").limit(0)).count() == 0
 
 
+def test_words_are_rare_by_all_texts(spark):
+    """Words that are common outside of notices don't take the place of a notice's own; the texts are made up for the test."""
+    texts = ["filed under the version 2 0"] * 40 + ["see the apache license"] * 6
+    weights = rare_words(spark.createDataFrame([(t,) for t in texts + [None]], "text string"))
+    assert abs(weights["version"] - math.log(48 / 40.5)) < 1e-12 and abs(weights["apache"] - math.log(48 / 6.5)) < 1e-12
+    out = scan_licences(spark.createDataFrame([(t,) for t in texts], "text string")).where("text like '%apache%'").collect()
+    assert [r.labels for r in out] == ["apache"] * 6
+
+
 def test_every_key_phrase_passes_the_cheap_test():
     assert all(any(k in key for k in KEY_WORDS) or key.startswith("cc by") for _, key in TEMPLATES.values())
