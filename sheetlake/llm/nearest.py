@@ -5,6 +5,10 @@ difference of two vectors' projections is Gaussian with their distance as its
 spread, so for a query every bucket has an estimated chance to hold a near
 neighbour. A query visits buckets in the order of that chance until their sum is
 high enough. Candidates of all tables are merged after exact scoring.
+
+Neighbours have the largest inner product, not the smallest distance. So before
+hashing, stored vectors get one more component that brings all to the largest
+length, and queries are scaled to that length: then the two orders agree.
 """
 
 from __future__ import annotations
@@ -29,6 +33,17 @@ BUCKET_VECTORS = 16_384
 ROWS_A_BLOCK = 64
 
 
+def lengthened(x: np.ndarray, length: float) -> np.ndarray:
+    """Stored vectors with one more component, which brings each to ``length``."""
+    return np.column_stack([x, np.sqrt(np.maximum(length ** 2 - np.einsum("nd,nd->n", x, x), 0))])
+
+
+def levelled(q: np.ndarray, length: float) -> np.ndarray:
+    """Queries scaled to ``length``, with nothing in the added component."""
+    q = q / np.abs(q).max(axis=1, keepdims=True)
+    return np.column_stack([q * (length / np.linalg.norm(q, axis=1, keepdims=True)), np.zeros(len(q))])
+
+
 @dataclass
 class Hashing:
     """Projections, bucket width and offsets of every table, and the typical distance of a near neighbour."""
@@ -64,17 +79,15 @@ class Hashing:
         return [[row[:n] for row, n in zip(table, counts)] for table, counts in zip(order, enough)]
 
 
-def fit_hashing(sample: np.ndarray, total: int, k: int, seed: int = 7) -> Hashing:
-    """Choose widths and the typical distance of the k-th neighbour from sampled vectors."""
+def fit_hashing(sample: np.ndarray, length: float, total: int, k: int, seed: int = 7) -> Hashing:
+    """Choose widths and the typical distance of the k-th neighbour from sampled vectors; ``length`` is the largest of all."""
     rng = np.random.default_rng(seed)
+    some, sample = levelled(sample[:200], length), lengthened(sample, length)
     directions = rng.standard_normal((TABLES, PROJECTIONS, sample.shape[1]))
     width = float(np.einsum("tpd,nd->tpn", directions, sample - sample.mean(axis=0)).std()) or 1.0
-    some = sample[:200]
     near = np.sort(some @ sample.T, axis=1)[:, ::-1]
     rank = min(max(1, round(k * len(sample) / max(total, 1))), near.shape[1] - 1)
-    norms = np.einsum("nd,nd->n", some, some)
-    # of vectors with the same length; a larger product comes from a smaller distance
-    distance = float(np.sqrt(np.maximum(np.quantile(2 * norms - 2 * near[:, rank], 0.9), 1e-12)))
+    distance = float(np.sqrt(np.maximum(np.quantile(2 * length ** 2 - 2 * near[:, rank], 0.9), 1e-12)))
     return Hashing(directions, rng.random((TABLES, PROJECTIONS)) - 0.5, width, 3, max(distance, 1e-3 * width))
 
 
@@ -127,14 +140,16 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, chan
     rows = rows.where(F.size("vector") == sizes["size"])
     asked = valid(queries).where(F.size("vector") == sizes["size"])
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toPandas()["vector"]
-    hashing = fit_hashing(np.stack(sample.to_numpy()), sizes["count"], k)
+    square = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
+    length = math.sqrt(rows.agg(F.max(square)).first()[0])
+    hashing = fit_hashing(np.stack(sample.to_numpy()), length, sizes["count"], k)
     if sizes["count"] <= k + 1:
         chance = 1  # every row is among the nearest
     parts = max(1, -(-sizes["count"] // (BUCKET_VECTORS * 4)))
 
     def store(batches):
         for batch in batches:
-            found = hashing.buckets(np.stack(batch.column("vector").to_numpy(zero_copy_only=False)))
+            found = hashing.buckets(lengthened(np.stack(batch.column("vector").to_numpy(zero_copy_only=False)), length))
             part = batch.column("id").to_numpy() % parts
             for table, bucket in enumerate(found):
                 yield pa.RecordBatch.from_arrays([pa.array((table * (1 << 20) + bucket) * parts + part), batch.column("id"), batch.column("vector")], names=["bucket", "id", "vector"])
@@ -143,7 +158,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, chan
         for whole in batches:
             for at in range(0, len(whole), ROWS_A_BLOCK):
                 batch = whole.slice(at, ROWS_A_BLOCK)
-                for table, own in enumerate(hashing.probes(np.stack(batch.column("vector").to_numpy(zero_copy_only=False)), chance)):
+                for table, own in enumerate(hashing.probes(levelled(np.stack(batch.column("vector").to_numpy(zero_copy_only=False)), length), chance)):
                     bucket = np.repeat(np.concatenate(own) + table * (1 << 20), parts) * parts + np.tile(np.arange(parts), sum(map(len, own)))
                     of = pa.array(np.repeat(np.arange(len(own)), [len(x) * parts for x in own]))
                     yield pa.RecordBatch.from_arrays([pa.array(bucket), batch.column("id").take(of), batch.column("vector").take(of)], names=["bucket", "id", "vector"])

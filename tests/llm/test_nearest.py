@@ -27,6 +27,20 @@ def test_recall_and_order(spark):
     assert got[100][:20] == list(range(101, 121))
 
 
+def test_recall_with_unequal_lengths(spark):
+    """Most vectors are short and point anywhere; the neighbours are among the few long ones, which point the same way."""
+    rng = np.random.default_rng(5)
+    x = 0.1 * rng.standard_normal((4000, 16))
+    x[::10] = 3 * (np.eye(16)[0] + 0.3 * rng.standard_normal((400, 16)))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    asked = list(range(7, 4000, 20))
+    got = {(r.query_id, r.vec_id) for r in nearest_neighbours(df, df.where("vec_id % 20 = 7")).collect()}
+    products = x[asked] @ x.T
+    products[np.arange(len(asked)), asked] = -np.inf
+    best = np.argsort(-products, axis=1)[:, :20]
+    assert sum((q, int(i)) in got for q, own in zip(asked, best) for i in own) >= 0.9 * best.size
+
+
 def test_odd_vectors_take_no_part(spark):
     rows = [(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, None), (3, [0.0, 0.0]), (4, [float("nan"), 1.0]), (5, [None, 1.0]), (6, [float("inf"), 1.0]),
             (7, []), (20, [0.0, 2.0]), (None, [1.0, 1.0]), (1, [0.5, 0.5]), (8, [1.0, 2.0, 3.0])]
