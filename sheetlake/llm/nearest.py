@@ -24,12 +24,16 @@ from pyspark.sql.window import Window
 
 from sheetlake.session import materialize
 
+from .sequences import mix
+
 #: At most this many vectors, the first by the hash of their ids, set bucket widths and the typical distance.
 SAMPLE = 8_000
 TABLES, PROJECTIONS = 2, 2
 #: The share of near neighbours that a query's buckets in one table should hold.
 CHANCE = 0.88
 BUCKET_VECTORS = 16_384
+#: At most about this many queries meet a part of a bucket in one group.
+QUERY_VECTORS = 16_384
 ROWS_A_BLOCK = 64
 
 
@@ -147,12 +151,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, chan
         chance = 1  # every row is among the nearest
     parts = max(1, -(-sizes["count"] // (BUCKET_VECTORS * 4)))
 
+    turns = max(1, -(-queries.count() // QUERY_VECTORS))
+
     def store(batches):
         for batch in batches:
             found = hashing.buckets(lengthened(np.stack(batch.column("vector").to_numpy(zero_copy_only=False)), length))
             part = batch.column("id").to_numpy() % parts
             for table, bucket in enumerate(found):
-                yield pa.RecordBatch.from_arrays([pa.array((table * (1 << 20) + bucket) * parts + part), batch.column("id"), batch.column("vector")], names=["bucket", "id", "vector"])
+                for turn in range(turns):
+                    yield pa.RecordBatch.from_arrays([pa.array(((table * (1 << 20) + bucket) * parts + part) * turns + turn), batch.column("id"), batch.column("vector")], names=["bucket", "id", "vector"])
 
     def visit(batches):
         for whole in batches:
@@ -161,7 +168,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, chan
                 for table, own in enumerate(hashing.probes(levelled(np.stack(batch.column("vector").to_numpy(zero_copy_only=False)), length), chance)):
                     bucket = np.repeat(np.concatenate(own) + table * (1 << 20), parts) * parts + np.tile(np.arange(parts), sum(map(len, own)))
                     of = pa.array(np.repeat(np.arange(len(own)), [len(x) * parts for x in own]))
-                    yield pa.RecordBatch.from_arrays([pa.array(bucket), batch.column("id").take(of), batch.column("vector").take(of)], names=["bucket", "id", "vector"])
+                    turn = (mix(batch.column("id").to_numpy().view(np.uint64)) % np.uint64(turns)).astype(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(bucket * turns + turn[of]), batch.column("id").take(of), batch.column("vector").take(of)], names=["bucket", "id", "vector"])
 
     schema = "bucket long, id long, vector array<double>"
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from sheetlake.llm import nearest
 from sheetlake.llm.nearest import nearest_neighbours
 
 
@@ -41,6 +42,22 @@ def test_recall_with_unequal_lengths(spark):
     assert sum((q, int(i)) in got for q, own in zip(asked, best) for i in own) >= 0.9 * best.size
 
 
+def test_queries_are_spread_over_groups(spark, monkeypatch):
+    """No group meets more than about the set number of queries, and none of the results change."""
+    rng = np.random.default_rng(6)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.standard_normal((2000, 8)))], "vec_id long, embedding array<double>")
+    found = lambda: {tuple(r) for r in nearest_neighbours(df, df.where("vec_id % 2 = 0")).collect()}
+    whole, best = found(), nearest._best
+
+    def bounded(queries, rows, k):
+        assert len(queries) <= 200
+        return best(queries, rows, k)
+
+    monkeypatch.setattr(nearest, "QUERY_VECTORS", 100)
+    monkeypatch.setattr(nearest, "_best", bounded)
+    assert {r[:3] for r in found()} == {r[:3] for r in whole}
+
+
 def test_odd_vectors_take_no_part(spark):
     rows = [(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, None), (3, [0.0, 0.0]), (4, [float("nan"), 1.0]), (5, [None, 1.0]), (6, [float("inf"), 1.0]),
             (7, []), (20, [0.0, 2.0]), (None, [1.0, 1.0]), (1, [0.5, 0.5]), (8, [1.0, 2.0, 3.0])]
