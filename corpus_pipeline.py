@@ -23,15 +23,22 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
+    """Documents that the toxicity model does not reject; empty and null texts are scored like others."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out())
     return score_toxicity(docs, fit_toxicity(docs, labels)).where(F.col("toxicity") < REJECT_FROM).select(COLUMNS)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
-    kept = similar_groups(docs).where("component_id = doc_id or component_id is null").select(F.col("doc_id").alias("kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi").select(COLUMNS)
+    """One document of every group of near duplicates: the one with the smallest id.
+
+    Of repeated rows one stays. Rows without an id go if their group has a row with
+    one; otherwise one of them stays. Documents without words, empty and null ones
+    too, are like no other and stay, apart from repeated rows.
+    """
+    mark = F.coalesce(F.xxhash64("text"), F.lit(0))
+    keyed = docs.select(*COLUMNS, F.coalesce("doc_id", F.lit(1 << 62) + F.shiftrightunsigned(mark, 2)).alias("key"), mark.alias("mark"))
+    kept = similar_groups(keyed, "key").where("component_id = doc_id").select(F.col("doc_id").alias("key")).distinct()
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key", "mark"]).select(COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,12 +53,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated or left out so that each source comes near its target."""
+    """Documents repeated or left out so that each source, null being one, comes near its target; those without words go."""
     return repeat_to_mix(docs.select(COLUMNS))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document of the mix, with their count and digests."""
+    """Token ids of every document of the mix, with their count and digests; null texts count as empty."""
     encoded = encode_texts(docs.select("doc_id", "source", "text"), os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
     return with_digests(encoded.withColumn("ids", F.col("token_ids"))).drop("text").withColumnRenamed("ids", "token_ids")
 
