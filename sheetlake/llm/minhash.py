@@ -28,14 +28,12 @@ from pyspark.sql import functions as F
 from sheetlake.operators.components import connected_components
 from sheetlake.session import discard, materialize
 
-from .sequences import LOWER, find_words, hash_runs, hash_words, mix, text_bytes
+from .sequences import LOWER, find_words, hash_runs, hash_words, mix, sketch_of, sketches_differ, text_bytes
 
 SHINGLE = 3
 #: Half bands in each of the two collections, and minhashes in each half. Texts with a
 #: similarity of 0.85 share no table with a chance of 0.00015.
 HALVES, WIDTH = 10, 3
-#: Bits of a parity sketch.
-SKETCH = 2048
 #: Orders that choose the text which the others of a group are tried against.
 ORDERS = 4
 BATCH_ROWS = 512
@@ -82,12 +80,6 @@ def set_class(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles ^ np.uint64(0x2545F4914F6CDD1D)).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def sketch_of(shingles: np.ndarray) -> np.ndarray:
-    """For each bit, whether an odd number of shingles falls on it; sketches of sets differ in no more bits than the sets in shingles."""
-    odd = np.bincount((mix(shingles) % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
-
-
 def most_apart(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     """How many shingles sets of these sizes may hold alone, in all, at the least similarity."""
     return (100 - percent) * (a + b) // (100 + percent)
@@ -125,7 +117,7 @@ def _within_sketch(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
     """Pairs that sizes and sketches allow to link."""
     for batch in batches:
         x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(len(batch), -1) for c in ("sketch_a", "sketch_b"))
-        apart = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+        apart = sketches_differ(x, y)
         fits = apart <= most_apart(batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy(), percent)
         yield batch.select(["a", "b"]).filter(pa.array(fits))
 
@@ -148,7 +140,7 @@ def _comparing(percent: int, most: int | None):
         sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(table), -1)
         found = [np.zeros((0, 2), np.int64)]
         for i in np.flatnonzero(table["asks"].to_numpy()):
-            apart = np.bitwise_count(sketches ^ sketches[i]).sum(axis=1, dtype=np.int64)
+            apart = sketches_differ(sketches, sketches[i])
             good = np.flatnonzero((apart <= most_apart(n, n[i], percent)) & (component != component[i]))
             if most and len(good) > most:
                 good = good[np.argsort(apart[good] / (n[good] + n[i]), kind="stable")[:most]]

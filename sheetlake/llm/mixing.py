@@ -129,8 +129,8 @@ def repeat_to_mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     nth = F.row_number().over(Window.partitionBy("doc_id", "source", "__size").orderBy("text"))
     joined = sized.withColumn("__nth", nth).join(
         lists, sized["doc_id"].eqNullSafe(lists["id"]) & sized["source"].eqNullSafe(lists["source"]) & (F.col("__size") == lists["size"]))
-    return joined.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.get("all", F.col("__nth") - 1) + 1)).alias("__copy"),
-                         F.get("all", F.col("__nth") - 1).alias("__copies")).where("__copy <= __copies").drop("__copy", "__copies")
+    return joined.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.get(lists["all"], F.col("__nth") - 1) + 1)).alias("__copy"),
+                         F.get(lists["all"], F.col("__nth") - 1).alias("__copies")).where("__copy <= __copies").drop("__copy", "__copies")
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 A text is the set of its five-word shingles. Hashing them into groups gives the
 text a point, its count in each group. Two sets share at most the sum of the
 smaller counts, and what lies in two boxes at most that of their upper corners,
-so an R-tree join drops whole boxes that can't reach the required overlap.
+so an R-tree join drops whole boxes that can't reach the required overlap. Pairs
+that it lets pass meet a sharper bound, from sketches of which shingles differ.
 
 One tree over a corpus would compare most boxes, so candidates come from a
 forest: sets similar enough must share one of their few smallest shingles, and
@@ -30,20 +31,20 @@ from sheetlake.operators.components import connected_components
 from sheetlake.session import discard, materialize
 
 from .exchange import DEALT, deal, unpack
-from .sequences import LOWER, find_words, hash_runs, hash_words, mix, text_bytes
+from .sequences import LOWER, Sketches, find_words, hash_runs, hash_words, mix, sketch_of, text_bytes
 
 SHINGLE = 5
 GROUPS = 128
-#: Pairs that pass are bounded again with more groups, which long texts need, before full sets move.
-FINE_GROUPS = 1024
+#: Fewest bits of a sketch; larger sets have at least as many bits as members.
+SKETCH = 1024
 LEAF = 32
 #: Orders that choose the member which a large tree's others are tried against.
 ORDERS = np.uint64(8)
 #: How many of the most promising others a text is tried against before all pairs are listed.
 PROMISING = 4
 BATCH_ROWS = 512
-#: Up to this many ids (16 bytes each) are broadcast to pick texts from a scan; more are joined by a shuffle.
-BROADCAST_IDS = 1_000_000
+#: About how many of the smallest shingles one task sorts into trees.
+BUCKET_KEYS = 2_000_000
 
 
 def shingle_sets(column: pa.Array) -> list[np.ndarray]:
@@ -69,7 +70,7 @@ def set_class(shingles: np.ndarray) -> int:
 
 def point_of(shingles: np.ndarray, groups: int) -> np.ndarray:
     """How many of the shingles fall into each group."""
-    return np.minimum(np.bincount((shingles % np.uint64(groups)).astype(np.int64), minlength=groups), 65535).astype(np.uint16)
+    return np.bincount((shingles % np.uint64(groups)).astype(np.int64), minlength=groups).astype(np.uint32)
 
 
 def _describe(percent: int):
@@ -83,8 +84,9 @@ def _describe(percent: int):
                 points = [point_of(s, GROUPS) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array([set_class(s) for s in sets], pa.int64()),
-                     pa.array([p.tobytes() for p in prefix], pa.binary()), pa.array([p.tobytes() for p in points], pa.binary())],
-                    names=["doc_id", "n", "class", "prefix", "point"])
+                     pa.array([p.tobytes() for p in prefix], pa.binary()), pa.array([p.tobytes() for p in points], pa.binary()),
+                     pa.array([sketch_of(s, max(SKETCH, 1 << len(s).bit_length())).tobytes() for s in sets], pa.binary())],
+                    names=["doc_id", "n", "class", "prefix", "point", "sketch"])
     return describe
 
 
@@ -92,6 +94,7 @@ def _spread(buckets: int):
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, rows = unpack(batch.column("prefix"))
+            keys = mix(keys)
             order = np.argsort(keys)
             classes = batch.column("class").to_numpy()[rows[order]]
             yield from deal(0, buckets, keys[order], classes).to_batches()
@@ -133,6 +136,11 @@ def _needed(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     return -(-percent * (a + b) // (100 + percent))
 
 
+def _most_apart(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """How many shingles such sets may hold alone, in all."""
+    return a + b - 2 * _needed(a, b, percent)
+
+
 def tree_join(points: np.ndarray, sizes: np.ndarray, components: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs from different components whose points allow the similarity, found by joining an R-tree with itself."""
     def build(own: np.ndarray):
@@ -183,15 +191,16 @@ def keep_best(best: tuple[np.ndarray, np.ndarray], x: np.ndarray, y: np.ndarray,
         others[own[better], worst[better]] = y[now][better]
 
 
-def _within_bound(percent: int, groups: int):
-    """Drop pairs whose points rule out the similarity."""
+def _within_bound(percent: int):
+    """Drop pairs whose sizes and sketches rule out the similarity."""
     def allowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, len(whole), BATCH_ROWS):
                 batch = whole.slice(at, BATCH_ROWS)
-                x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, groups) for c in ("point_a", "point_b"))
-                bound, n_a, n_b = (z.sum(axis=1, dtype=np.int64) for z in (np.minimum(x, y), x, y))
-                yield batch.select(["a", "b"]).filter(pa.array(bound >= _needed(n_a, n_b, percent)))
+                rows = np.arange(len(batch))
+                sketches = Sketches(batch.column("sketch_a").to_pylist() + batch.column("sketch_b").to_pylist())
+                fits = sketches.differ(rows, rows + len(batch)) <= _most_apart(batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy(), percent)
+                yield batch.select(["a", "b"]).filter(pa.array(fits))
     return allowed
 
 
@@ -218,12 +227,13 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    rows = materialize(texts.mapInArrow(_describe(percent), "doc_id long, n long, class long, prefix binary, point binary"), "shingles")
-    classes = rows.where("n > 0").groupBy("class").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.first("point").alias("point"))
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = materialize(texts.mapInArrow(_describe(percent), "doc_id long, n long, class long, prefix binary, point binary, sketch binary"), "shingles")
+    classes = rows.where("n > 0").groupBy("class").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.first("point").alias("point"), F.first("sketch").alias("sketch"))
+    prefixes = (rows.agg(F.sum("n")).first()[0] or 0) * (100 - percent) // 100
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-prefixes // BUCKET_KEYS))
     dealt = classes.select("class", "prefix").mapInArrow(_spread(buckets), DEALT)
     trees = materialize(dealt.groupBy("bucket").applyInArrow(_trees, "tree long, a long, b long, tried boolean"), "trees")
-    points = materialize(classes.select("class", "n", "point"), "points")
+    points = materialize(classes.select("class", "n", "point", "sketch"), "points")
 
     decided: list[DataFrame] = []
 
@@ -236,38 +246,32 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         decided.append(pairs)
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
         owners = materialize(rows.where("doc_id is not null").join(wanted, "class", "left_semi").groupBy("class").agg(F.min("doc_id").alias("doc_id")), "owners")
-        small = owners.count() <= BROADCAST_IDS
 
         def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for whole in batches:
                 for at in range(0, len(whole), BATCH_ROWS):
                     batch = whole.slice(at, BATCH_ROWS)
                     own = shingle_sets(batch.column("text"))
-                    made = pa.RecordBatch.from_arrays([batch.column("class"), pa.array([s.tobytes() for s in own], pa.binary()),
-                                                       pa.array([point_of(s, FINE_GROUPS).tobytes() for s in own], pa.binary())], names=["class", "set", "point"])
+                    made = pa.RecordBatch.from_arrays([batch.column("class"), pa.array([s.tobytes() for s in own], pa.binary())], names=["class", "set"])
                     yield made.filter(pa.compute.equal(pa.array([set_class(s) for s in own], pa.int64()), batch.column("class")))
 
-        found = texts.join(F.broadcast(owners) if small else owners, "doc_id").select("class", "text").mapInArrow(sets, "class long, set binary, point binary")
+        found = texts.join(owners, "doc_id").select("class", "text").mapInArrow(sets, "class long, set binary")
         found = materialize(found.dropDuplicates(["class"]), "sets")
 
-        def with_both(pairs: DataFrame, value: str) -> DataFrame:
-            for x in ("a", "b"):
-                pairs = pairs.join(found.select(F.col("class").alias(x), F.col(value).alias(f"{value}_{x}")), x)
-            return pairs.select("a", "b", f"{value}_a", f"{value}_b")
-
-        both = with_both(with_both(pairs, "point").mapInArrow(_within_bound(percent, FINE_GROUPS), "a long, b long"), "set")
-        links = materialize(both.mapInArrow(_verify(percent), "a long, b long"), "links")
+        both = pairs
+        for x in ("a", "b"):
+            both = both.join(found.select(F.col("class").alias(x), F.col("set").alias(f"set_{x}")), x)
+        links = materialize(both.select("a", "b", "set_a", "set_b").mapInArrow(_verify(percent), "a long, b long"), "links")
         for copy in (owners, found):
             discard(copy)
         return links
 
     def possible(pairs: DataFrame) -> DataFrame:
-        """Pairs whose sizes and points allow the similarity."""
+        """Pairs whose sizes and sketches allow the similarity."""
         sizes = lambda x: points.select(F.col("class").alias(x), F.col("n").alias(f"n_{x}"))
-        boxes = lambda x: points.select(F.col("class").alias(x), F.col("point").alias(f"point_{x}"))
+        sketches = lambda x: points.select(F.col("class").alias(x), F.col("sketch").alias(f"sketch_{x}"))
         sized = pairs.select("a", "b").distinct().join(sizes("a"), "a").join(sizes("b"), "b").where(f"100 * n_a >= {percent} * n_b and 100 * n_b >= {percent} * n_a")
-        return sized.join(boxes("a"), "a").join(boxes("b"), "b").select("a", "b", "point_a", "point_b").mapInArrow(
-            _within_bound(percent, GROUPS), "a long, b long")
+        return sized.join(sketches("a"), "a").join(sketches("b"), "b").mapInArrow(_within_bound(percent), "a long, b long")
 
     band = F.floor(F.log("n") / float(np.log(100 / percent + 1e-4)))
 
@@ -279,12 +283,16 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         def search(table: pa.Table) -> pa.Table:
             home = pa.compute.equal(table["home"], table["band"]).to_numpy()
             classes, sizes = table["class"].to_numpy(), table["n"].to_numpy()
-            points = np.frombuffer(b"".join(table["point"].to_pylist()), np.uint16).reshape(-1, GROUPS)
+            points = np.frombuffer(b"".join(table["point"].to_pylist()), np.uint32).reshape(-1, GROUPS)
+            points = points if points.max(initial=0) >> 16 else points.astype(np.uint16)
+            sketches = Sketches(table["sketch"].to_pylist())
             best = np.full((len(classes), most or 0), -1.0), np.zeros((len(classes), most or 0), np.int64)
             found = [np.zeros((0, 2), np.int64)]
             for x, y in tree_join(points, sizes, table["component"].to_numpy(), percent):
                 some = home[x] | home[y]
                 x, y = x[some], y[some]
+                some = sketches.differ(x, y) <= _most_apart(sizes[x], sizes[y], percent)
+                x, y = x[some], y[some]
                 if most:
                     promise = np.minimum(points[x], points[y]).sum(axis=1, dtype=np.int64) / (sizes[x] + sizes[y])
                     keep_best(best, x, y, promise)
@@ -302,7 +310,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         parted = placed.groupBy("tree").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("tree")
         open_trees = placed.join(parted, "tree", "left_semi").join(points, "class").withColumn("home", band)
         banded = open_trees.withColumn("band", F.explode(F.array("home", F.col("home") + 1)))
-        return banded.select("tree", "band", "home", "class", "n", "component", "point").groupBy("tree", "band").applyInArrow(search, "a long, b long")
+        return banded.select("tree", "band", "home", "class", "n", "component", "point", "sketch").groupBy("tree", "band").applyInArrow(search, "a long, b long")
 
     tried = verified(possible(trees.where("tried and a <> b")))
     first = materialize(connected_components(tried), "known")

@@ -130,3 +130,46 @@ def covered(starts: np.ndarray, length: int, total: int) -> np.ndarray:
     marks[starts] += 1
     np.subtract.at(marks, starts + length, 1)
     return np.cumsum(marks[:-1]) > 0
+
+
+def sketch_of(members: np.ndarray, bits: int = 2048) -> np.ndarray:
+    """For each bit, whether an odd number of a set's hashes falls on it.
+
+    Two sets differ in at least as many members as their sketches do in bits.
+    """
+    odd = np.bincount((mix(members) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
+def sketches_differ(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """In how many bits the sketches of each row differ."""
+    return np.bitwise_count(x ^ y).sum(axis=-1, dtype=np.int64)
+
+
+class Sketches:
+    """Sketches whose numbers of bits (powers of two) suit their sets; of two, the longer one is folded to compare them."""
+
+    def __init__(self, packed: list[bytes]):
+        words = np.array([len(p) // 8 for p in packed], np.int64)
+        self.words, self.levels = words, {}
+        rows, own, size = np.zeros(0, np.int64), np.zeros((0, 0), np.uint64), int(words.max(initial=0))
+        while size and size >= words.min():
+            if own.shape[1]:
+                own = own[:, :size] ^ own[:, size:]
+            new = np.flatnonzero(words == size)
+            rows = np.append(rows, new)
+            own = np.concatenate([own.reshape(-1, size), np.frombuffer(b"".join(packed[i] for i in new), np.uint64).reshape(-1, size)])
+            place = np.zeros(len(packed), np.int64)
+            place[rows] = np.arange(len(rows))
+            self.levels[size] = place, own
+            size //= 2
+
+    def differ(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """In how many bits the sketches of each pair of rows differ."""
+        shorter = np.minimum(self.words[x], self.words[y])
+        out = np.zeros(len(x), np.int64)
+        for size in np.unique(shorter):
+            place, own = self.levels[int(size)]
+            now = shorter == size
+            out[now] = sketches_differ(own[place[x[now]]], own[place[y[now]]])
+        return out

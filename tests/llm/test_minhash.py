@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 
 from sheetlake.llm import minhash
-from sheetlake.llm.minhash import near_copies, shingle_sets, sketch_of
+from sheetlake.llm.minhash import near_copies, shingle_sets
+from sheetlake.llm.sequences import sketch_of, sketches_differ
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -78,4 +79,4 @@ def test_sketches_never_differ_more_than_their_sets():
     sketches = [sketch_of(s) for s in sets]
     for x, a in zip(sets, sketches):
         for y, b in zip(sets, sketches):
-            assert np.bitwise_count(a ^ b).sum() <= len(np.setxor1d(x, y))
+            assert sketches_differ(a, b) <= len(np.setxor1d(x, y))

@@ -45,8 +45,8 @@ def test_sources_come_near_their_targets(spark):
 
 
 def test_documents_repeat_as_taken(spark):
-    rows = [(1, "a b c", "x", 1), (1, "a b c", "x", 1), (2, None, "x", None), (3, "w " * 50, None, 2), (None, "q", "y", 3)]
-    df = spark.createDataFrame(rows, "doc_id long, text string, source string, size int")
+    rows = [(1, "a b c", "x", 1, 0), (1, "a b c", "x", 1, 0), (2, None, "x", None, 0), (3, "w " * 50, None, 2, 0), (None, "q", "y", 3, 0)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, size int, all int")
     out = repeat_to_mix(df)
     assert out.columns == df.columns
     assert {r.text for r in out.collect()} <= {r[1] for r in rows}

@@ -7,7 +7,8 @@ import re
 
 import numpy as np
 
-from sheetlake.llm.overlaps import similar_groups, tree_join
+from sheetlake.llm.overlaps import SKETCH, similar_groups, tree_join
+from sheetlake.llm.sequences import Sketches, sketch_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -71,3 +72,14 @@ def test_tree_join_finds_every_pair_that_the_bound_allows():
     bound = np.minimum(points[:, None], points[None]).sum(axis=2)
     fits = 180 * bound >= 80 * (sizes[:, None] + sizes[None])
     assert got == {(i, j) for i, j in zip(*np.nonzero(fits)) if i < j and components[i] != components[j]}
+
+
+def test_sketches_of_all_sizes_bound_the_difference():
+    rng = np.random.default_rng(1)
+    every = rng.integers(0, 1 << 63, 60000).astype(np.uint64)
+    sets = [every[a:a + n] for n in (1, 900, 5000, 50000) for a in (0, n // 20, 9000)]
+    sketches = Sketches([sketch_of(s, max(SKETCH, 1 << len(s).bit_length())).tobytes() for s in sets])
+    x, y = np.triu_indices(len(sets))
+    apart = np.array([len(np.setxor1d(sets[i], sets[j])) for i, j in zip(x, y)])
+    differ = sketches.differ(x, y)
+    assert (differ <= apart).all() and (differ[apart < 1000] >= 0.4 * apart[apart < 1000]).all()
