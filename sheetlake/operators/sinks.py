@@ -1,4 +1,4 @@
-"""Sinks: full replacement of a Parquet dataset or of a relational table.
+"""Sinks: full replacement of a Parquet dataset, a catalog table or a relational table.
 
 Every sink counts the rows it writes with an observation on the written plan,
 so the reported number is what the write itself saw, not a second count.
@@ -44,6 +44,51 @@ def append_dataset(df: DataFrame, path: str) -> WriteResult:
     return WriteResult(path, int(obs.get.get("rows", 0) if obs.get else 0))
 
 
+# --- tables in a named schema ------------------------------------------------------------
+
+@dataclass(frozen=True)
+class TableName:
+    """A table, and the schema it lies in, if any."""
+
+    table: str
+    schema: str | None = None
+
+    @classmethod
+    def parse(cls, name: str) -> TableName:
+        """``dbo.parties`` is the table ``parties`` in the schema ``dbo``."""
+        schema, _, table = name.rpartition(".")
+        return cls(table, schema or None)
+
+    def beside(self, suffix: str) -> TableName:
+        """A table in the same schema."""
+        return TableName(f"{self.table}{suffix}", self.schema)
+
+    def __str__(self) -> str:
+        return f"{self.schema}.{self.table}" if self.schema else self.table
+
+
+def publish_table(df: DataFrame, name: str, base: str) -> WriteResult:
+    """Make ``df`` the whole content of a table of the session's catalog, in the schema that ``name`` gives.
+
+    The rows go to a new folder under ``base`` first. Then the table is pointed at
+    it, so a failed load leaves the table as it was and readers never see a part.
+    """
+    spark, target = df.sparkSession, TableName.parse(name)
+    written = write_dataset(df, base, f"{target.table}-{uuid.uuid4().hex[:12]}")
+    if target.schema:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{target.schema}`")
+    quoted = ".".join(f"`{part}`" for part in (target.schema, target.table) if part)
+    columns = lambda schema: [(f.name, f.dataType) for f in schema]
+    if spark.catalog.tableExists(quoted) and columns(spark.table(quoted).schema) == columns(df.schema):
+        spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{written.target}'")
+        spark.catalog.refreshTable(quoted)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {quoted}")
+        spark.catalog.createTable(quoted, path=written.target, source="parquet", schema=df.schema)
+    log.info("table %s now holds %s rows", name, written.rows_written)
+    return WriteResult(name, written.rows_written)
+
+
 # --- relational tables -------------------------------------------------------------------
 
 def _jvm(spark: SparkSession):
@@ -61,26 +106,38 @@ def _connect(spark: SparkSession, url: str, properties: dict[str, str]):
     return jvm.java.sql.DriverManager.getConnection(url, props)
 
 
-def _table_exists(conn, table: str) -> bool:
+def _spellings(name: str | None) -> list[str | None]:
+    """A name as databases may keep it; None matches any."""
+    return [None] if name is None else list(dict.fromkeys([name, name.upper(), name.lower()]))
+
+
+def _any_row(rs) -> bool:
+    try:
+        return rs.next()
+    finally:
+        rs.close()
+
+
+def _table_exists(conn, name: TableName) -> bool:
     meta = conn.getMetaData()
-    for candidate in {table, table.upper(), table.lower()}:
-        rs = meta.getTables(None, None, candidate, None)
-        try:
-            if rs.next():
-                return True
-        finally:
-            rs.close()
-    return False
+    return any(_any_row(meta.getTables(None, schema, table, None)) for schema in _spellings(name.schema) for table in _spellings(name.table))
 
 
-def _rename_sql(url: str, source: str, target: str) -> str:
+def _create_schema(conn, schema: str) -> None:
+    meta = conn.getMetaData()
+    if not any(_any_row(meta.getSchemas(None, spelling)) for spelling in _spellings(schema)):
+        _execute(conn, f"CREATE SCHEMA {schema}")
+
+
+def rename_sql(url: str, source: TableName, target: TableName) -> str:
+    """The statement that gives ``source`` the name ``target``, in the same schema."""
     if url.startswith("jdbc:derby:"):
-        return f"RENAME TABLE {source} TO {target}"
+        return f"RENAME TABLE {source} TO {target.table}"
     if url.startswith("jdbc:sqlserver:"):
-        return f"EXEC sp_rename '{source}', '{target}'"
-    if url.startswith("jdbc:mysql:") or url.startswith("jdbc:mariadb:"):
+        return f"EXEC sp_rename '{source}', '{target.table}'"
+    if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")):
         return f"RENAME TABLE {source} TO {target}"
-    return f"ALTER TABLE {source} RENAME TO {target}"
+    return f"ALTER TABLE {source} RENAME TO {target.table}"
 
 
 def _execute(conn, sql: str) -> None:
@@ -94,7 +151,7 @@ def _execute(conn, sql: str) -> None:
 def drop_table_if_exists(spark: SparkSession, url: str, table: str, properties: dict[str, str]) -> None:
     conn = _connect(spark, url, properties)
     try:
-        if _table_exists(conn, table):
+        if _table_exists(conn, TableName.parse(table)):
             _execute(conn, f"DROP TABLE {table}")
     finally:
         conn.close()
@@ -110,7 +167,8 @@ def replace_table(df: DataFrame, url: str, table: str, properties: dict[str, str
                   atomic: bool = False, batch_size: int = 10_000, num_partitions: int | None = None) -> WriteResult:
     """Drop ``table`` if it exists, recreate it from ``df``'s column types and insert every row.
 
-    No index or row-number column is added. With ``atomic`` the rows go to a
+    ``table`` may name a schema, as in ``dbo.parties``; it is created if the database
+    lacks it. No index or row-number column is added. With ``atomic`` the rows go to a
     staging table first (written in parallel by the executors); the old table
     is then dropped and the staging table renamed in one transaction, so a
     failed load leaves the old table as it was and readers never see partial
@@ -120,30 +178,36 @@ def replace_table(df: DataFrame, url: str, table: str, properties: dict[str, str
     options = {"batchsize": str(batch_size)}
     if num_partitions:
         options["numPartitions"] = str(num_partitions)
-    spark = df.sparkSession
+    spark, target = df.sparkSession, TableName.parse(table)
     observed, obs = _observed(df, table)
+    if target.schema:
+        conn = _connect(spark, url, properties)
+        try:
+            _create_schema(conn, target.schema)
+        finally:
+            conn.close()
     if not atomic:
         writer = observed.write.mode("overwrite").options(**options)
         writer.jdbc(url, table, properties=properties)
         return _loaded(table, obs)
 
-    staging = f"{table}_stg_{uuid.uuid4().hex[:10]}"
+    staging = target.beside(f"_stg_{uuid.uuid4().hex[:10]}")
     try:
-        observed.write.mode("errorifexists").options(**options).jdbc(url, staging, properties=properties)
+        observed.write.mode("errorifexists").options(**options).jdbc(url, str(staging), properties=properties)
     except Exception:
-        drop_table_if_exists(spark, url, staging, properties)
+        drop_table_if_exists(spark, url, str(staging), properties)
         raise
     conn = _connect(spark, url, properties)
     try:
         conn.setAutoCommit(False)
-        if _table_exists(conn, table):
+        if _table_exists(conn, target):
             _execute(conn, f"DROP TABLE {table}")
-        _execute(conn, _rename_sql(url, staging, table))
+        _execute(conn, rename_sql(url, staging, target))
         conn.commit()
     except Exception:
         conn.rollback()
         conn.close()
-        drop_table_if_exists(spark, url, staging, properties)
+        drop_table_if_exists(spark, url, str(staging), properties)
         raise
     conn.close()
     return _loaded(table, obs)

@@ -11,7 +11,8 @@ from collections import Counter
 from pyspark.sql import DataFrame
 
 TABLE_NAMES = ("workbooks", "sheet_headers", "supplier_rows", "budget_rows", "planned_rows",
-               "po_rows", "contract_rows", "payment_rows", "registry_rows")
+               "po_rows", "contract_rows", "payment_rows", "registry_rows", "redelivered_workbooks",
+               "redelivered_budget_rows")
 
 
 def normalize(value, float_digits: int = 6):
