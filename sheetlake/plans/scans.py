@@ -18,7 +18,7 @@ from sheetlake.functions import sqltext as Q
 from sheetlake.functions.cells import any_not_null
 from sheetlake.operators.inference import class_masks, decide_type, render_text_null, type_of_mask
 from sheetlake.operators.tables import bind_schema, or_empty
-from sheetlake.plans.ingest import po_rejected, po_sheet_rows, write_report
+from sheetlake.plans.ingest import PO_WIDTH, po_header_widths, po_rejected, po_sheet_rows, write_report
 from sheetlake.session import work_dir
 from sheetlake.sources.lake import Lake
 from sheetlake.sources.sheets import (ACTUALS, BUDGET, CONTRACTS, PLANNED, PURCHASE_ORDERS, REGISTRY,
@@ -40,10 +40,12 @@ def _names(columns: list[str]) -> Column:
 
 
 def scan_inferred(lake: Lake, spec: SheetSpec) -> DataFrame:
-    """One row per value column: column_name, position, inferred_type, non_missing."""
+    """One row per value column, also for a sheet without rows: column_name, position, inferred_type, non_missing."""
     masks = class_masks(lake.sheet_rows(spec), spec.value_columns)
-    return masks.select(_names(spec.value_columns).alias("column_name"), F.col("col_index").alias("position"),
-                        type_of_mask(F.col("mask")).alias("inferred_type"), "non_missing")
+    columns = lake.spark.range(len(spec.value_columns)).select(F.col("id").cast("int").alias("col_index"))
+    return columns.join(masks, "col_index", "left").select(
+        _names(spec.value_columns).alias("column_name"), F.col("col_index").alias("position"),
+        type_of_mask(F.col("mask")).alias("inferred_type"), F.coalesce("non_missing", F.lit(0)).alias("non_missing"))
 
 
 def inference_report(lake: Lake, specs: tuple[SheetSpec, ...] = INFERRED_SHEETS) -> DataFrame:
@@ -87,10 +89,15 @@ def bind_positional(lake: Lake) -> DataFrame:
 
 
 def window_rows(lake: Lake, landed_from: str, landed_to: str) -> DataFrame:
-    """Non-blank purchase-order rows of workbooks landed in [from, to), or an empty four-column table."""
+    """Non-blank purchase-order rows of workbooks landed in [from, to), or an empty four-column table.
+
+    Workbooks whose header is not four cells wide add no rows.
+    """
     in_window = lake.workbooks.where((F.col("landed_at") >= F.lit(landed_from).cast("timestamp_ntz"))
                                      & (F.col("landed_at") < F.lit(landed_to).cast("timestamp_ntz"))
                                      & F.array_contains("sheet_names", PURCHASE_ORDERS.sheet)).select("file_id")
+    accepted = po_header_widths(lake).where(F.col("header_width") == PO_WIDTH)
+    in_window = in_window.join(accepted, "file_id", "left_semi")
     rows = (lake.table(PURCHASE_ORDERS.table).where(any_not_null(PURCHASE_ORDERS.value_columns))
             .join(in_window, "file_id", "left_semi"))
     bound = bind_schema(rows.select(*[render_text_null(F.col(c)).alias(c) for c in PURCHASE_ORDERS.value_columns]),
@@ -162,6 +169,7 @@ PO_WINDOW_SQL = (
                 for c, n in zip(PURCHASE_ORDERS.value_columns, PURCHASE_ORDERS.declared_columns))
     + " FROM po_rows p JOIN workbooks w ON w.file_id = p.file_id "
     "WHERE w.landed_at >= TIMESTAMP '2023-01-01 00:00:00' AND w.landed_at < TIMESTAMP '2023-01-02 00:00:00' "
+    "AND (SELECT count(*) FROM sheet_headers h WHERE h.file_id = p.file_id AND h.sheet_name = 'PO') = 4 "
     f"AND list_contains(w.sheet_names, 'PO') AND {Q.any_not_null(PURCHASE_ORDERS.value_columns, 'p')}"
 )
 
