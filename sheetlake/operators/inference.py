@@ -26,6 +26,9 @@ from sheetlake.functions.render import java_float_text, plain_int_text, python_f
 
 BIGINT, DOUBLE, TIMESTAMP, BOOLEAN, STRING = "bigint", "double", "timestamp", "boolean", "string"
 
+#: Whole numbers of more than 18 digits.
+WIDE = "decimal(38,0)"
+
 INT_PATTERN = r"^-?[0-9]+\z"
 DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]*)?\z"
 MIDNIGHT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} 00:00:00\z"
@@ -100,11 +103,21 @@ def infer_types(df: DataFrame, columns: list[str]) -> dict[str, str]:
     return {name: decide_type(masks.get(i)) for i, name in enumerate(columns)}
 
 
+def fitted_types(df: DataFrame, types: dict[str, str]) -> dict[str, str]:
+    """``types`` with a wider type for whole numbers that don't fit 64 bits: 38 digits, or text beyond that."""
+    whole = [name for name, kind in types.items() if kind == BIGINT]
+    if not whole:
+        return types
+    longest = df.agg(*[F.max(F.length(F.regexp_replace(F.col(f"`{c}`"), "^-?0*", ""))).alias(f"c{i}") for i, c in enumerate(whole)]).first()
+    wider = lambda digits: BIGINT if (digits or 0) <= 18 else WIDE if digits <= 38 else STRING
+    return types | {c: wider(longest[i]) for i, c in enumerate(whole)}
+
+
 def typed_value(col: Column, kind: str) -> Column:
     """The cell as a value of its inferred type (null when missing)."""
     present = ~is_reader_missing(col)
-    if kind == BIGINT:
-        return F.when(present, col.try_cast("decimal(38,0)").cast("bigint"))
+    if kind in (BIGINT, WIDE):
+        return F.when(present, col.try_cast(WIDE).cast(kind))
     if kind == DOUBLE:
         return F.when(present, col.try_cast("double"))
     if kind == TIMESTAMP:

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from sheetlake.functions import sqltext as Q
 from sheetlake.functions.cells import amount, flag, int_of, namekey, trimmed_or_null
+from sheetlake.operators.deliveries import DeliveryStore
 from sheetlake.operators.stores import KeyedStore
-from sheetlake.session import work_dir
+from sheetlake.session import discard, materialize, work_dir
 from sheetlake.sources.lake import Lake
 from sheetlake.sources.sheets import REGISTRY
 
@@ -67,19 +68,24 @@ class RegistryStore:
         return self.store.read().select(*CURRENT_COLUMNS)
 
 
-def change_log(lake: Lake) -> DataFrame:
-    """One row per party version: first snapshot's values, validity interval, snapshot count."""
-    typed = typed_parties(lake)
+COMPARED = ["name_key", "saldo", "segmento", "ativo"]
+
+
+def party_snapshots(typed: DataFrame) -> DataFrame:
+    """One row per party and workbook: the values of its last row there."""
     snapshots = (typed.groupBy("id", "file_id")
                  .agg(F.max_by(F.struct(*PARTY_VALUES, "landed_at"), F.col("row_no")).alias("s"))
                  .select("id", "file_id", "s.*"))
     names = (snapshots.select("razao_social").distinct()
              .select("razao_social", namekey("razao_social").alias("name_key")))
-    snapshots = snapshots.join(names, "razao_social", "left")
-    compared = ["name_key", "saldo", "segmento", "ativo"]
+    return snapshots.join(names, "razao_social", "left")
+
+
+def versions_of(snapshots: DataFrame) -> DataFrame:
+    """One row per party version: first snapshot's values, validity interval, snapshot count."""
     w = Window.partitionBy("id").orderBy("landed_at", "file_id")
     changed: Column = F.lit(False)
-    for c in compared:
+    for c in COMPARED:
         changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(w))
     starts = snapshots.withColumn("start", (F.row_number().over(w) == 1) | changed)
     versions = starts.withColumn(
@@ -94,6 +100,44 @@ def change_log(lake: Lake) -> DataFrame:
         F.lead("version").over(vw).isNull().alias("is_current"))
 
 
+class RegistryHistory:
+    """A kept table of party versions, open and closed, that takes snapshots in any order.
+
+    A late snapshot may split a closed version or move where it ends, so a merge
+    works out the versions of the parties it brings news of again, from their kept
+    snapshots, and replaces those parties' rows. Other parties are not touched,
+    and snapshots seen before change nothing. One run merges at a time.
+    """
+
+    COLUMNS = ["id", *PARTY_VALUES, "valid_from", "valid_to", "snapshots", "is_current"]
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.snapshots = KeyedStore(spark, f"{path}/snapshots", lambda rows: rows.dropDuplicates(["id", "file_id"]))
+        self.versions = DeliveryStore(spark, f"{path}/versions", unit="id", delivery="revision", order="revision")
+
+    def merge(self, incoming: DataFrame) -> None:
+        """Add party snapshots, as ``party_snapshots`` gives them."""
+        if self.snapshots.exists():
+            incoming = incoming.join(self.snapshots.read(), ["id", "file_id"], "left_anti")
+        incoming = materialize(incoming, "snapshots")
+        if not incoming.isEmpty():
+            self.snapshots.merge(incoming)
+            record = self.versions.record()
+            revision = 1 + (record.agg(F.max("revision")).first()[0] if record is not None else 0)
+            parties = incoming.select("id").distinct().withColumn("revision", F.lit(revision))
+            known = self.snapshots.read().join(parties.select("id"), "id", "left_semi")
+            self.versions.apply(parties, versions_of(known).withColumn("revision", F.lit(revision)))
+        discard(incoming)
+
+    def read(self) -> DataFrame:
+        return self.versions.read().select(*self.COLUMNS)
+
+
+def change_log(lake: Lake) -> DataFrame:
+    """The version history of every party, worked out from all workbooks at once."""
+    return versions_of(party_snapshots(typed_parties(lake)))
+
+
 def duplicate_ids(lake: Lake) -> DataFrame:
     """(file_id, id) listed in two or more rows of one registry workbook, and whether they differ."""
     rows = lake.data_rows(REGISTRY).select("file_id", int_of("id").alias("id"), *PARTY_VALUES) \
@@ -118,8 +162,10 @@ def registry_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def registry_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Version history of every registry party."""
-    return change_log(Lake(spark, tables_dir))
+    """Merge every registry workbook into the history table of parties and return it."""
+    history = RegistryHistory(spark, f"{work_dir(spark, 'stores')}/registry_history")
+    history.merge(party_snapshots(typed_parties(Lake(spark, tables_dir))))
+    return history.read()
 
 
 def registry_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
