@@ -24,11 +24,15 @@ from sheetlake.session import path_exists
 
 
 class DeliveryStore:
-    """Rows by unit, of which each new delivery replaces all earlier ones."""
+    """Rows by unit, of which each new delivery replaces all earlier ones.
+
+    ``unit``, ``delivery`` and ``order`` name columns; a unit that is never
+    delivered again may be its own delivery.
+    """
 
     def __init__(self, spark: SparkSession, path: str, unit: str, delivery: str, order: str):
         self.spark, self.path = spark, path.rstrip("/")
-        self.key = [unit, delivery]
+        self.key = list(dict.fromkeys([unit, delivery]))
         self.unit, self.delivery, self.order = unit, delivery, order
 
     def record(self) -> DataFrame | None:
@@ -38,8 +42,10 @@ class DeliveryStore:
 
     def _latest(self, record: DataFrame) -> DataFrame:
         """The current delivery of each unit."""
-        return (record.groupBy(self.unit).agg(F.max(F.struct(self.order, F.col(self.delivery).alias("_delivery"), "batch")).alias("latest"))
-                .select(self.unit, F.col("latest._delivery").alias(self.delivery), "latest.batch"))
+        latest = record.groupBy(F.col(self.unit).alias("_unit")).agg(
+            F.max(F.struct(self.order, F.col(self.delivery).alias("_delivery"), "batch")).alias("latest"))
+        columns = {self.unit: "_unit", self.delivery: "latest._delivery", "batch": "latest.batch"}
+        return latest.select(*[F.col(source).alias(name) for name, source in columns.items()])
 
     def apply(self, deliveries: DataFrame, rows: DataFrame) -> WriteResult | None:
         """Apply deliveries (unit, delivery and order, one row each) with the rows that they hold.

@@ -174,7 +174,7 @@ PO_WINDOW_SQL = (
 )
 
 
-def _class_sql(v: str) -> str:
+def class_sql(v: str) -> str:
     """The cell class bit of :func:`sheetlake.operators.inference.cell_class_bit`, in SQL."""
     return (f"(CASE WHEN {Q.missing(v)} THEN 1 WHEN regexp_full_match({v}, '-?[0-9]+(\\.[0-9]*)?') THEN "
             f"(CASE WHEN contains({v}, '.') THEN 4 ELSE 2 END) "
@@ -183,7 +183,7 @@ def _class_sql(v: str) -> str:
             f"WHEN {v} IN ('True', 'False') THEN 16 ELSE 32 END)")
 
 
-def _type_sql(mask: str) -> str:
+def type_sql(mask: str) -> str:
     present = f"(coalesce({mask}, 0) & 62)"
     return (f"(CASE WHEN {present} = 0 THEN 'double' WHEN {present} = 2 AND (coalesce({mask}, 0) & 1) = 0 "
             f"THEN 'bigint' WHEN ({present} & ~6 & 62) = 0 THEN 'double' WHEN {present} = 8 THEN 'timestamp' "
@@ -192,7 +192,7 @@ def _type_sql(mask: str) -> str:
 
 # Inferred type per column of the payments sheet.
 ACTUALS_INFERRED_SQL = " UNION ALL ".join(
-    f"SELECT '{c}' AS column_name, CAST({i} AS INTEGER) AS position, {_type_sql('bit_or(' + _class_sql('s.' + c) + ')')} "
+    f"SELECT '{c}' AS column_name, CAST({i} AS INTEGER) AS position, {type_sql('bit_or(' + class_sql('s.' + c) + ')')} "
     f"AS inferred_type, count(*) FILTER (WHERE NOT {Q.missing('s.' + c)}) AS non_missing "
     f"FROM {Q.sheet_rows('payment_rows', 'fRealizado', ACTUALS.value_columns)} s"
     for i, c in enumerate(ACTUALS.value_columns))
@@ -200,12 +200,12 @@ ACTUALS_INFERRED_SQL = " UNION ALL ".join(
 
 def _inference_report_sql(spec: SheetSpec) -> str:
     rows = Q.sheet_rows(spec.table, spec.sheet, spec.value_columns)
-    per_file = ", ".join(f"bit_or({_class_sql('s.' + c)}) AS k{i}" for i, c in enumerate(spec.value_columns))
+    per_file = ", ".join(f"bit_or({class_sql('s.' + c)}) AS k{i}" for i, c in enumerate(spec.value_columns))
     parts = []
     for i, c in enumerate(spec.value_columns):
-        overall = _type_sql(f"(SELECT bit_or(k{i}) FROM f)")
+        overall = type_sql(f"(SELECT bit_or(k{i}) FROM f)")
         parts.append(f"SELECT '{spec.sheet}' AS sheet_name, '{c}' AS column_name, {overall} AS inferred_type, "
-                     f"count(*) AS workbooks, count(*) FILTER (WHERE {_type_sql(f'k{i}')} <> {overall}) "
+                     f"count(*) AS workbooks, count(*) FILTER (WHERE {type_sql(f'k{i}')} <> {overall}) "
                      f"AS disagreeing FROM f")
     return (f"SELECT * FROM (WITH f AS (SELECT s.file_id, {per_file} FROM {rows} s GROUP BY s.file_id) "
             + " UNION ALL ".join(parts) + ")")
