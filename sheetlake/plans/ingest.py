@@ -28,12 +28,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sheetlake.functions import sqltext as Q
-from sheetlake.functions.cells import any_not_null
 from sheetlake.operators.guards import EmptySheetError, require_non_empty
 from sheetlake.operators.inference import (infer_types, render_cast, render_sentinels,
                                            render_text_nan, render_text_null)
 from sheetlake.operators.sinks import write_dataset
-from sheetlake.session import work_dir
+from sheetlake.session import discard, materialize, work_dir
 from sheetlake.sources.lake import Lake
 from sheetlake.sources.sheets import (ACTUALS, BUDGET, CONTRACTS, FINANCE_PREFIX, FINANCE_SHEETS,
                                       PLANNED, PURCHASE_ORDERS, RENDER_CAST, RENDER_NAN,
@@ -77,18 +76,22 @@ def po_rejected(lake: Lake) -> DataFrame:
     return po_header_widths(lake).where(F.col("header_width") != PO_WIDTH)
 
 
+def landed_last_rows(lake: Lake, spec: SheetSpec) -> DataFrame:
+    """The last data row of each workbook that a landing of the sheet takes rows from."""
+    last = lake.last_data_rows(spec)
+    if spec is PURCHASE_ORDERS:
+        last = last.join(po_header_widths(lake).where(F.col("header_width") == PO_WIDTH), "file_id", "left_semi")
+    return last
+
+
 def po_sheet_rows(lake: Lake) -> DataFrame:
     """Sheet rows of ``PO`` from workbooks whose header is exactly four cells wide."""
-    accepted = po_header_widths(lake).where(F.col("header_width") == PO_WIDTH).select("file_id")
-    return lake.sheet_rows(PURCHASE_ORDERS).join(accepted, "file_id", "left_semi")
+    return lake.sheet_rows(PURCHASE_ORDERS, last=landed_last_rows(lake, PURCHASE_ORDERS))
 
 
-def rendered_rows(lake: Lake, spec: SheetSpec, keep_position: bool = False,
-                  clean: bool = False) -> tuple[DataFrame, DataFrame, dict[str, str]]:
-    """(rendered rows, data rows, inferred types) for one sheet; nothing is executed but inference."""
-    rows = po_sheet_rows(lake) if spec is PURCHASE_ORDERS else lake.sheet_rows(spec)
-    data = rows.where(any_not_null(spec.value_columns))
-    position = [F.col("file_id"), F.col("row_no")] if keep_position else []
+def rendered_rows(lake: Lake, spec: SheetSpec, last: DataFrame, clean: bool = False) -> tuple[DataFrame, dict[str, str]]:
+    """(rendered rows, inferred types) for one sheet; nothing is executed but inference."""
+    rows = lake.sheet_rows(spec, last=last)
     # the clean landing also repairs the purchase-order names that the declared schema shadows
     names = spec.value_columns if clean else spec.output_columns
     types: dict[str, str] = {}
@@ -100,7 +103,7 @@ def rendered_rows(lake: Lake, spec: SheetSpec, keep_position: bool = False,
         types = infer_types(rows, spec.value_columns)
         render = render_cast if spec.render == RENDER_CAST else render_sentinels
         exprs = [render(F.col(c), types[c]).alias(n) for c, n in zip(spec.value_columns, names)]
-    return rows.select(*position, *exprs), data, types
+    return rows.select(*exprs), types
 
 
 def write_report(report: DataFrame, base: str, name: str) -> DataFrame:
@@ -116,17 +119,21 @@ def ingest(lake: Lake, spec: SheetSpec, base: str, clean: bool = False) -> Inges
     the sheet has no data row (the purchase-order sheet writes an empty dataset instead).
 
     Workbooks that lack the sheet, and rejected purchase-order workbooks, are written as reports first.
+    The sheet is read for the last data row of each workbook, which also tells whether there is any, for
+    its types, if they are inferred, and to be written.
     """
     missing = write_report(workbooks_lacking(lake, spec), base, f"{spec.dataset}_lacking_sheet")
     rejected = write_report(po_rejected(lake), base, f"{spec.dataset}_rejected") if spec is PURCHASE_ORDERS else None
-    rendered, data, types = rendered_rows(lake, spec, clean=clean)
+    last = materialize(landed_last_rows(lake, spec), "last-rows")
     if spec.empty_raises:
-        require_non_empty(data, spec.sheet)
-    elif data.isEmpty():
+        require_non_empty(last, spec.sheet)
+    rendered, types = rendered_rows(lake, spec, last, clean=clean)
+    if not spec.empty_raises and last.isEmpty():
         log.warning("sheet %r has no data row; writing an empty dataset", spec.sheet)
         schema = StructType([StructField(n, StringType(), True) for n in rendered.columns])
         rendered = lake.spark.createDataFrame([], schema)
     result = write_dataset(rendered, base, spec.dataset)
+    discard(last)
     return IngestResult(
         dataset=spec.dataset, path=result.target, rows_written=result.rows_written, status="written",
         missing_sheet=missing,

@@ -59,19 +59,21 @@ class Lake:
         """file_id of workbooks whose sheet_names hold the exact sheet name."""
         return self.workbooks.where(F.array_contains("sheet_names", sheet)).select("file_id")
 
-    def sheet_rows(self, spec: SheetSpec, listed_only: bool = True) -> DataFrame:
+    def last_data_rows(self, spec: SheetSpec, listed_only: bool = True) -> DataFrame:
+        """The last data row of each workbook that has any in the spec's sheet."""
+        last = (self.data_rows(spec, listed_only=False).groupBy("file_id")
+                .agg(F.max("row_no").alias("_last_data_row")))
+        return last.join(self.files_listing(spec.sheet), "file_id", "left_semi") if listed_only else last
+
+    def sheet_rows(self, spec: SheetSpec, listed_only: bool = True, last: DataFrame | None = None) -> DataFrame:
         """Sheet rows of the spec's sheet: file_id, row_no and the value columns.
 
         Rows of workbooks that do not list the exact sheet name are left out
         (unless ``listed_only`` is false) and trailing blank rows are dropped.
+        Jobs that read a sheet more than once pass its ``last_data_rows``.
         """
-        rows = self.table(spec.table)
-        data = any_not_null(spec.value_columns)
-        last = (self.raw(spec.table).groupBy("file_id")
-                .agg(F.max(F.when(data, F.col("row_no"))).alias("_last_data_row")))
-        if listed_only:
-            last = last.join(self.files_listing(spec.sheet), "file_id", "left_semi")
-        return (rows.join(last, "file_id")
+        last = self.last_data_rows(spec, listed_only) if last is None else last
+        return (self.table(spec.table).join(last, "file_id")
                 .where(F.col("row_no") <= F.col("_last_data_row"))
                 .drop("_last_data_row"))
 
