@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import logging
 import warnings
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -59,3 +60,38 @@ def residue(inventory_df: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.col("entry").cast("binary"))).alias("_sorted"),
     ).select("clean", "leftover_count",
              F.transform("_sorted", lambda b: b.cast("string")).alias("leftovers"))
+
+
+# --- real folders --------------------------------------------------------------------------
+
+def subfolders(spark: SparkSession, base: str) -> DataFrame:
+    """The folders right under a real folder, empty ones included; raises if it can't be listed."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(base)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    return spark.createDataFrame([(status.getPath().getName(),) for status in found if status.isDirectory()], "folder string")
+
+
+def reconcile_folder(spark: SparkSession, base: str, expected: DataFrame) -> DataFrame:
+    """What lies in each subfolder of a real folder against the files expected there.
+
+    ``expected`` holds folder and file_id; files are named by their id. Returns
+    folder, files, clean (it holds nothing), and the ids missing and unlisted,
+    ascending. Spark lists the files, and their names pass through the driver, as
+    when a folder is read; files without content count. A folder that can't be listed
+    raises an error and never counts as clean.
+    """
+    folders = subfolders(spark, base)
+    names = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base).inputFiles()
+    paths = spark.createDataFrame([(unquote(name),) for name in names], "path string")
+    parts = F.split("path", "/")
+    found = paths.select(F.element_at(parts, -2).alias("folder"), F.regexp_extract(F.element_at(parts, -1), r"^([0-9]+)\.", 1).try_cast("bigint").alias("file_id"),
+                         F.lit(True).alias("found"))
+    wanted = expected.select("folder", "file_id").distinct().withColumn("wanted", F.lit(True))
+    both = found.join(wanted, ["folder", "file_id"], "full")
+    only = lambda present, absent: F.array_sort(F.collect_list(F.when(F.col(absent).isNull() & F.col(present), F.col("file_id"))))
+    counted = both.groupBy("folder").agg(F.count("found").alias("files"), only("wanted", "found").alias("missing"), only("found", "wanted").alias("unlisted"))
+    nothing = F.array().cast("array<bigint>")
+    return folders.join(counted, "folder", "left").select(
+        "folder", F.coalesce("files", F.lit(0)).alias("files"), (F.coalesce("files", F.lit(0)) == 0).alias("clean"),
+        F.coalesce("missing", nothing).alias("missing"), F.coalesce("unlisted", nothing).alias("unlisted"))
