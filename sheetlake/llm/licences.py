@@ -41,6 +41,8 @@ TEMPLATES = {
     "proprietary": ("unauthorized copying of this file via any medium is strictly prohibited", "unauthorized copying of this file"),
 }
 RARE_WORDS = 4
+#: No wording has as many words; texts have fewer than the other number.
+LONGEST, PLACES = 64, 1 << 32
 #: Every key phrase holds one of these words, or "cc by".
 KEY_WORDS = ("license", "permission", "redistribution", "commons", "unauthorized")
 
@@ -89,31 +91,37 @@ def scan_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
     docs = docs.drop(*new)
     weights = rare_words(docs, text_col)
     postings, keys = [], []
-    for label, (wording, key) in TEMPLATES.items():
+    for number, (wording, key) in enumerate(TEMPLATES.values()):
         words = wording.split()
         rarest = sorted(set(words), key=lambda w: (-weights[w], w))[:RARE_WORDS]
         total = sum(weights[w] for w in rarest)
-        postings += [(w, label, i, weights[w] / total) for i, w in enumerate(words) if w in rarest and words.index(w) == i]
+        postings += [(w, number, i, weights[w] / total) for i, w in enumerate(words) if w in rarest and words.index(w) == i]
         start = next(i for i in range(len(words)) if words[i:i + len(key.split())] == key.split())
-        keys.append((label, start, key.split()))
-    index = F.array(*[F.struct(F.lit(w).alias("word"), F.lit(t).alias("label"), F.lit(i).alias("at"), F.lit(s).alias("weight"))
+        keys.append((start, key.split()))
+    index = F.array(*[F.struct(F.lit(w).alias("word"), F.lit(t).cast("long").alias("number"), F.lit(i).alias("at"), F.lit(s).alias("weight"))
                       for w, t, i, s in postings])
     indexed = F.array(*map(F.lit, sorted({p[0] for p in postings})))
-    mandatory = F.array(*[F.struct(F.lit(t).alias("label"), F.lit(i).alias("at"), F.array(*map(F.lit, k)).alias("words")) for t, i, k in keys])
+    mandatory = F.array(*[F.struct(F.lit(i).alias("at"), F.array(*map(F.lit, k)).alias("words")) for i, k in keys])
+    names = F.array(*map(F.lit, TEMPLATES))
 
     text = F.coalesce(F.col(text_col), F.lit(""))
     words = F.when(_may_hold_notice(text), _words(text))
     hits = F.filter(F.transform(F.col("__words"), lambda w, i: F.struct(w.alias("word"), i.alias("at"))),
                     lambda h: F.array_contains(indexed, h["word"]))
-    votes = F.flatten(F.transform(hits, lambda h: F.transform(
-        F.filter(index, lambda p: p["word"] == h["word"]),
-        lambda p: F.struct(p["label"].alias("label"), (h["at"] - p["at"]).alias("start"), p["weight"].alias("weight")))))
-    places = F.array_distinct(F.transform(F.col("__votes"), lambda v: F.struct(v["label"].alias("label"), v["start"].alias("start"))))
-    stands = lambda p: F.exists(mandatory, lambda k: (k["label"] == p["label"]) & (p["start"] + k["at"] >= 0) & (
-        F.slice(F.col("__words"), F.greatest(p["start"] + k["at"], F.lit(0)) + 1, F.size(k["words"])) == k["words"]))
-    share = lambda p: F.aggregate(F.filter(F.col("__votes"), lambda v: (v["label"] == p["label"]) & (v["start"] == p["start"])),
-                                  F.lit(0.0), lambda s, v: s + v["weight"])
-    notices = F.transform(F.filter(places, stands), lambda p: F.struct(p["label"].alias("label"), share(p).alias("share")))
+    # a place is one number, its template's and where the notice would begin, so that places are told apart by hashing
+    places = F.array_distinct(F.flatten(F.transform(hits, lambda h: F.transform(
+        F.filter(index, lambda p: p["word"] == h["word"]), lambda p: p["number"] * PLACES + h["at"] - p["at"] + LONGEST))))
+    template = lambda p: F.floor(p / PLACES).cast("int")
+    start = lambda p: (p % PLACES).cast("int") - LONGEST
+
+    def stands(p: Column) -> Column:
+        key = F.get(mandatory, template(p))
+        begin = start(p) + key["at"]
+        return (begin >= 0) & (F.slice(F.col("__words"), F.greatest(begin, F.lit(0)) + 1, F.size(key["words"])) == key["words"])
+
+    share = lambda p: F.aggregate(F.filter(index, lambda i: (i["number"] == template(p)) & F.equal_null(F.get(F.col("__words"), start(p) + i["at"]), i["word"])),
+                                  F.lit(0.0), lambda s, i: s + i["weight"])
+    notices = F.transform(F.filter(F.col("__places"), stands), lambda p: F.struct(F.get(names, template(p)).alias("label"), share(p).alias("share")))
 
     count = lambda x: F.regexp_count(x, F.lit(f"{IN_WORD}+")).cast("long")
     has_base = F.col("n_base") > 0
@@ -123,7 +131,7 @@ def scan_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     found = F.coalesce(F.col("__notices"), F.array().cast("array<struct<label:string,share:double>>"))
     return (docs.withColumns({"n_words": count(text), "n_base": F.regexp_count(text, F.lit(ANY_PHRASE)).cast("long"), "__words": words})
-            .withColumn("__votes", votes).withColumn("__notices", notices).withColumn("__base", base)
+            .withColumn("__places", places).withColumn("__notices", notices).withColumn("__base", base)
             .withColumns({"first_word": before("?"), "last_word": before(""), "base_labels": joined(F.col("__base")),
                           "labels": joined(F.concat(F.col("__base"), F.transform(found, lambda n: n["label"]))),
                           "score": F.when(has_base, F.lit(1.0)).otherwise(
