@@ -1,179 +1,281 @@
 """Pseudo-likelihood of texts under a small network that sees both sides of every word.
 
-Each word is masked in turn and predicted from two words on either side. The
-network predicts the word's class; the corpus-wide frequency of the word within
-its class completes the probability. Frequent words are classes of their own,
-the others share classes by their hash. Word counts cover every text, and every
-text trains: each task runs the network over its own texts in numpy, and the
-tasks' weights are averaged by their number of words.
+Each word is masked in turn and predicted from two words on either side. What is
+known of words grows with the corpus: every distinct word has its count in a table,
+and the classes that the network predicts grow with the square root of the
+vocabulary. Frequent words are classes of their own; the others share the rest, and
+their counts say how likely each is within its class.
+
+Texts train in blocks of bounded size, chosen by their content, and the networks of
+all blocks are averaged by their number of words, so a score doesn't depend on how
+the input is partitioned. Only tables of the classes' size reach the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetlake.session import materialize
+
 from .sequences import LOWER, find_words, hash_words, text_bytes
 
-#: Words are counted by hash in this many cells; the table's size is fixed.
-CELLS = 1 << 17
-FREQUENT, SHARED = 96, 32
-CLASSES = FREQUENT + SHARED
 HIDDEN = 16
 PLACES = (-2, -1, 1, 2)
+BLOCK_BYTES = 1 << 24
 BATCH_ROWS = 256
 STEP_WORDS = 2048
+COUNT_WORDS = 1 << 21
 RATE = 0.05
-CHUNK = 1024
 
 
-def word_cells(column) -> tuple[np.ndarray, np.ndarray]:
-    """The cell of every word and each text's first word (one more than texts)."""
+def word_ids(column) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit id of every word, A-Z in lower case, and each text's first word (one more than texts)."""
     data, offsets = text_bytes(column)
     data = LOWER[data]
     starts, ends, bounds = find_words(data, offsets)
-    return (hash_words(data, starts, ends) % np.uint64(CELLS)).astype(np.int64), bounds
+    return hash_words(data, starts, ends).view(np.int64), bounds
 
 
-def contexts(classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Classes around every word; places beyond its text are an extra class."""
-    place, out = np.arange(len(classes)), np.full((len(classes), len(PLACES)), CLASSES, np.int64)
-    text = np.searchsorted(bounds, place, side="right") - 1
+def contexts(classes: np.ndarray, bounds: np.ndarray, outside: int) -> np.ndarray:
+    """Classes around every word; places beyond its text are the class ``outside``."""
+    place, out = np.arange(len(classes)), np.full((len(classes), len(PLACES)), outside, np.int64)
+    first, last = np.repeat(bounds[:-1], np.diff(bounds)), np.repeat(bounds[1:], np.diff(bounds))
     for i, shift in enumerate(PLACES):
         at = place + shift
-        inside = (at >= bounds[:-1][text]) & (at < bounds[1:][text]) if len(classes) else np.zeros(0, bool)
+        inside = (at >= first) & (at < last)
         out[inside, i] = classes[at[inside]]
     return out
 
 
+def softmax(logits: np.ndarray) -> np.ndarray:
+    np.exp(logits - logits.max(axis=1, keepdims=True), out=logits)
+    logits /= logits.sum(axis=1, keepdims=True)
+    return logits
+
+
+@dataclass
+class Classes:
+    """``side`` groups of ``side`` classes: one for each word of ``own`` (sorted ids), the rest shared by the other words."""
+
+    side: int
+    own: np.ndarray
+    own_class: np.ndarray
+
+    @property
+    def shared(self) -> int:
+        return self.side ** 2 - len(self.own)
+
+    def of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The class of every word, and whether it shares it."""
+        if not len(self.own):
+            return words % self.shared, np.ones(len(words), bool)
+        place = np.minimum(np.searchsorted(self.own, words), len(self.own) - 1)
+        rare = self.own[place] != words
+        return np.where(rare, len(self.own) + words % self.shared, self.own_class[place]), rare
+
+
 class Network:
-    """Embeddings of the neighbours' classes, one hidden layer, and a softmax over classes."""
+    """The neighbours' classes through one hidden layer to the group of a word's class, then to the class within the group."""
 
-    SHAPES = ((len(PLACES) * (CLASSES + 1), HIDDEN), (HIDDEN, CLASSES), (1, CLASSES))
+    def __init__(self, side: int, weights: np.ndarray):
+        self.side, self.weights = side, weights.astype(np.float32)
+        shapes = self.shapes(side)
+        edges = np.cumsum([0, *map(np.prod, shapes)])
+        self.parts = [self.weights[a:b].reshape(s) for a, b, s in zip(edges, edges[1:], shapes)]
 
-    def __init__(self, weights: np.ndarray):
-        edges = np.cumsum([0, *(a * b for a, b in self.SHAPES)])
-        self.weights = weights.astype(np.float32)
-        self.inputs, self.outputs, self.bias = (self.weights[a:b].reshape(s) for a, b, s in zip(edges, edges[1:], self.SHAPES))
+    @staticmethod
+    def shapes(side: int) -> list[tuple[int, ...]]:
+        return [(side * side + 1, HIDDEN), (len(PLACES), HIDDEN), (HIDDEN, side), (side,), (side, HIDDEN, side), (side, side)]
 
     @classmethod
     def fresh(cls, shares: np.ndarray) -> "Network":
-        """Small random weights, and the classes' own frequencies as bias."""
-        size = sum(a * b for a, b in cls.SHAPES)
-        weights = np.random.default_rng(11).normal(0, 0.1, size)
-        weights[-CLASSES:] = np.log(shares + 1e-6)
-        return cls(weights)
-
-    def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        rows = around + np.arange(len(PLACES)) * (CLASSES + 1)
-        hidden = np.tanh(self.inputs[rows].sum(axis=1))
-        logits = hidden @ self.outputs + self.bias
-        logits -= logits.max(axis=1, keepdims=True)
-        np.exp(logits, out=logits)
-        return rows, hidden, logits / logits.sum(axis=1, keepdims=True)
+        """Small random weights; the biases give every class its share of all words."""
+        side = len(shares)
+        network = cls(side, np.random.default_rng(11).normal(0, 0.1, sum(map(np.prod, cls.shapes(side)))))
+        _, places, _, top_bias, _, bias = network.parts
+        places += 1
+        top_bias[:] = np.log(shares.sum(axis=1))
+        bias[:] = np.log(shares / shares.sum(axis=1, keepdims=True))
+        return network
+
+    def hidden(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        near = self.parts[0][around]
+        return near, np.tanh(np.einsum("nph,ph->nh", near, self.parts[1]))
+
+    def groups(self, target: np.ndarray) -> Iterator[tuple[int, slice]]:
+        """Each group among sorted classes, and where its classes stand."""
+        edges = np.searchsorted(target, np.arange(self.side + 1) * self.side)
+        yield from ((int(g), slice(edges[g], edges[g + 1])) for g in np.flatnonzero(np.diff(edges)))
+
+    def log_odds(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """The log-probability of every target class between its neighbours."""
+        order = np.argsort(target, kind="stable")
+        target, hidden = target[order], self.hidden(around[order])[1]
+        _, _, top, top_bias, within, bias = self.parts
+        odds = softmax(hidden @ top + top_bias)[np.arange(len(target)), target // self.side]
+        for g, own in self.groups(target):
+            odds[own] *= softmax(hidden[own] @ within[g] + bias[g])[np.arange(own.stop - own.start), target[own] % self.side]
+        out = np.empty(len(target))
+        out[order] = np.log(np.maximum(odds, 1e-30))
+        return out
 
     def learn(self, around: np.ndarray, target: np.ndarray, squares: list[np.ndarray]) -> None:
         """One step down the mean loss, scaled by past slopes."""
-        rows, hidden, slope = self.forward(around)
-        slope[np.arange(len(target)), target] -= 1
-        slope /= len(target)
-        back = (slope @ self.outputs.T) * (1 - hidden ** 2)
-        inputs = np.stack([np.bincount(rows.ravel(), np.repeat(back[:, h], len(PLACES)), len(self.inputs)) for h in range(HIDDEN)], axis=1)
-        for part, square, step in zip((self.inputs, self.outputs, self.bias), squares, (inputs, hidden.T @ slope, slope.sum(axis=0, keepdims=True))):
-            square += step ** 2
-            part -= RATE * step / np.sqrt(square + 1e-8)
+        order = np.argsort(target, kind="stable")
+        around, target = around[order], target[order]
+        inputs, places, top, top_bias, within, bias = self.parts
 
+        def move(part: np.ndarray, square: np.ndarray, slope: np.ndarray) -> None:
+            square += slope ** 2
+            part -= RATE * slope / np.sqrt(square + 1e-8)
 
+        near, hidden = self.hidden(around)
+        slope = softmax(hidden @ top + top_bias)
+        slope[np.arange(len(target)), target // self.side] -= 1
+        slope /= len(target)
+        back = slope @ top.T
+        move(top, squares[2], hidden.T @ slope)
+        move(top_bias, squares[3], slope.sum(axis=0))
+        for g, own in self.groups(target):
+            slope = softmax(hidden[own] @ within[g] + bias[g])
+            slope[np.arange(len(slope)), target[own] % self.side] -= 1
+            slope /= len(target)
+            back[own] += slope @ within[g].T
+            move(within[g], squares[4][g], hidden[own].T @ slope)
+            move(bias[g], squares[5][g], slope.sum(axis=0))
+        back *= 1 - hidden ** 2
+        cells = around[:, :, None] * HIDDEN + np.arange(HIDDEN)
+        to_inputs = np.bincount(cells.ravel(), (back[:, None, :] * places).ravel(), inputs.size).reshape(inputs.shape)
+        move(places, squares[1], np.einsum("nph,nh->ph", near, back))
+        move(inputs, squares[0], to_inputs)
+
+
+@dataclass
 class LanguageModel:
-    """A class for every cell, the words' shares within their classes, and the network."""
-
-    def __init__(self, counts: np.ndarray):
-        order = np.argsort(-counts, kind="stable")
-        self.classes = (FREQUENT + np.arange(CELLS) % SHARED).astype(np.int64)
-        self.classes[order[:FREQUENT]] = np.arange(FREQUENT)
-        smooth = counts + 0.5
-        total = np.bincount(self.classes, smooth, CLASSES)
-        self.inside = np.log(smooth / total[self.classes])
-        self.network = Network.fresh(total / total.sum())
-
-    def log_likelihood(self, column) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's summed log-probability, and its number of words."""
-        cells, bounds = word_cells(column)
-        classes = self.classes[cells]
-        around, logs = contexts(classes, bounds), self.inside[cells]
-        for a in range(0, len(cells), 8 * STEP_WORDS):
-            own = slice(a, a + 8 * STEP_WORDS)
-            _, _, odds = self.network.forward(around[own])
-            logs[own] += np.log(np.maximum(odds[np.arange(len(odds)), classes[own]], 1e-30))
-        return np.diff(np.append(0, np.cumsum(logs))[bounds]), np.diff(bounds)
+    """The table ``words`` with the count ``n`` of each, their classes, the log of all counts in every shared class, and the network."""
 
+    words: DataFrame
+    classes: Classes
+    shared_logs: np.ndarray
+    network: Network
 
-def fit_language_model(docs: DataFrame, text_col: str = "text") -> LanguageModel:
-    """Count and train over every text of ``docs``; only tables of fixed size reach the driver."""
-    texts = docs.select(F.col(text_col).alias("text"))
 
+def count_words(texts: DataFrame) -> DataFrame:
+    """``word`` (its id) and ``n``, how often it occurs in the column ``text``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CELLS, np.int64)
-        for whole in batches:
-            for at in range(0, len(whole), BATCH_ROWS):
-                total += np.bincount(word_cells(whole.column(0).slice(at, BATCH_ROWS))[0], minlength=CELLS)
-        cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], names=["cell", "count"])
-
-    found = texts.mapInArrow(count, "cell long, count long").groupBy("cell").agg(F.sum("count").alias("count")).toPandas()
-    counts = np.zeros(CELLS)
-    counts[found["cell"].to_numpy(np.int64)] = found["count"].to_numpy(float)
-    model = LanguageModel(counts)
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = Network(model.network.weights.copy())
-        squares, words = [np.zeros(s, np.float32) for s in Network.SHAPES], 0
+        def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
+            words, n = np.unique(np.concatenate(parts), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], names=["word", "n"])
+
+        held = [np.zeros(0, np.int64)]
         for whole in batches:
             for at in range(0, len(whole), BATCH_ROWS):
-                cells, bounds = word_cells(whole.column(0).slice(at, BATCH_ROWS))
-                classes = model.classes[cells]
-                around = contexts(classes, bounds)
-                order = np.random.default_rng(len(cells)).permutation(len(cells))
-                for a in range(0, len(cells), STEP_WORDS):
-                    own = order[a:a + STEP_WORDS]
-                    network.learn(around[own], classes[own], squares)
-                words += len(cells)
-        if words:
-            parts = [network.weights[a:a + CHUNK].astype(np.float64) * words for a in range(0, len(network.weights), CHUNK)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array([words] * len(parts), pa.int64()), pa.array([p.tobytes() for p in parts], pa.binary())],
-                                             names=["part", "words", "weights"])
-
-    def average(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(w, np.float64) for w in table["weights"].to_pylist()) / sum(table["words"].to_pylist())
-        return pa.table({"part": table["part"].slice(0, 1), "weights": pa.array([total.tobytes()], pa.binary())})
-
-    parts = texts.mapInArrow(train, "part int, words long, weights binary").groupBy("part").applyInArrow(average, "part int, weights binary").collect()
-    if parts:
-        model.network = Network(np.concatenate([np.frombuffer(r.weights, np.float64) for r in sorted(parts)]))
-    return model
+                held.append(word_ids(whole.column(0).slice(at, BATCH_ROWS))[0])
+                if sum(map(len, held)) > COUNT_WORDS:
+                    yield counted(held)
+                    held = [np.zeros(0, np.int64)]
+        yield counted(held)
+
+    return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def in_blocks(docs: DataFrame, text_col: str) -> DataFrame:
+    """``docs`` with a number ``__block``: blocks of about 16 MB of text, chosen by what a row holds."""
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    keys = [F.col(f"`{f.name}`") for f in docs.schema if "map<" not in f.dataType.simpleString()]
+    return docs.withColumn("__block", F.pmod(F.xxhash64(*keys), F.lit(1 + size // BLOCK_BYTES)))
+
+
+def fit_language_model(docs: DataFrame, text_col: str = "text") -> LanguageModel:
+    """Count and train over every text of ``docs``; null and empty texts add nothing."""
+    counts = materialize(count_words(docs.select(F.col(text_col).alias("text"))), "word-counts")
+    side = max(2, round(2 * counts.count() ** 0.25))
+    frequent = counts.orderBy(F.desc("n"), "word").limit(side * side * 3 // 4).toPandas()
+    words, n = frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(float)
+    order = np.argsort(words)
+    classes = Classes(side, words[order], order)
+
+    shared, total, kinds = classes.shared, np.zeros(classes.shared), np.zeros(classes.shared)
+    for r in counts.groupBy(F.pmod("word", F.lit(shared)).alias("class")).agg(F.sum("n").alias("n"), F.count("n").alias("kinds")).collect():
+        total[r["class"]], kinds[r["class"]] = r["n"], r["kinds"]
+    total -= np.bincount(words % shared, n, shared)
+    kinds -= np.bincount(words % shared, minlength=shared)
+    smooth = total + (kinds + 1) / 2  # every word counts half a time more, and so does one that the corpus lacks
+    shares = np.append(n, smooth).reshape(side, side)
+    fresh = Network.fresh(shares / shares.sum())
+
+    def train(table: pa.Table) -> pa.Table:
+        network = Network(side, fresh.weights.copy())
+        squares, seen = [np.zeros(s, np.float32) for s in Network.shapes(side)], 0
+        texts = table["text"].take(pc.sort_indices(table["text"]))
+        random = np.random.default_rng(len(texts))
+        texts = texts.take(pa.array(random.permutation(len(texts))))
+        for at in range(0, len(texts), BATCH_ROWS):
+            ids, bounds = word_ids(texts.slice(at, BATCH_ROWS))
+            target = classes.of(ids)[0]
+            around, mixed = contexts(target, bounds, side * side), random.permutation(len(ids))
+            for a in range(0, len(ids), STEP_WORDS):
+                own = mixed[a:a + STEP_WORDS]
+                network.learn(around[own], target[own], squares)
+            seen += len(ids)
+        return pa.table({"place": pa.array(np.arange(len(network.weights))), "weight": pa.array(network.weights.astype(float) * seen),
+                         "seen": pa.array(np.full(len(network.weights), seen))})
+
+    texts = in_blocks(docs, text_col).select("__block", F.col(text_col).alias("text")).where("text is not null")
+    trained = texts.groupBy("__block").applyInArrow(train, "place long, weight double, seen long")
+    mean = trained.groupBy("place").agg((F.sum("weight") / F.nullif(F.sum("seen"), F.lit(0))).alias("weight")).dropna().toPandas().sort_values("place")
+    network = Network(side, mean["weight"].to_numpy()) if len(mean) else fresh
+
+    return LanguageModel(counts, classes, np.log(smooth), network)
 
 
 def score_likelihood(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """``docs`` with ``log_likelihood`` (summed over the words), ``n_words`` and ``per_word``, replacing such columns.
 
     A text without words, null ones included, has likelihood 0 and a null ``per_word``.
+    Words that share a class are looked up once for every block of texts.
     """
     new = ["log_likelihood", "n_words"]
     docs = docs.drop(*new, "per_word")
+    classes, network, shared_logs = model.classes, model.network, model.shared_logs
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, len(whole), BATCH_ROWS):
                 batch = whole.slice(at, BATCH_ROWS)
-                logs, words = model.log_likelihood(batch.column(text_col))
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(logs), pa.array(words)], names=[*batch.schema.names, *new])
-
+                ids, bounds = word_ids(batch.column(1))
+                rare = classes.of(ids)[1]
+                pairs = pa.table({"__block": np.repeat(batch.column(0).to_numpy(), np.diff(bounds))[rare], "word": ids[rare]})
+                yield from pairs.group_by(["__block", "word"]).aggregate([]).to_batches()
+
+    def score(texts: pa.Table, known: pa.Table) -> pa.Table:
+        order = np.argsort(known["word"].to_numpy())
+        words, n = np.append(known["word"].to_numpy()[order], 0), np.append(known["n"].to_numpy()[order], 0)
+        logs, sizes = [np.zeros(0)], [np.zeros(0, np.int64)]
+        for at in range(0, len(texts), BATCH_ROWS):
+            ids, bounds = word_ids(texts[text_col].slice(at, BATCH_ROWS))
+            target, rare = classes.of(ids)
+            around, odds = contexts(target, bounds, classes.side ** 2), np.zeros(len(ids))
+            place = np.searchsorted(words[:-1], ids[rare])
+            odds[rare] = np.log(np.where(words[place] == ids[rare], n[place], 0) + 0.5) - shared_logs[ids[rare] % classes.shared]
+            for a in range(0, len(ids), 8 * STEP_WORDS):
+                own = slice(a, a + 8 * STEP_WORDS)
+                odds[own] += network.log_odds(around[own], target[own])
+            logs.append(np.diff(np.append(0, np.cumsum(odds))[bounds]))
+            sizes.append(np.diff(bounds))
+        return texts.drop_columns(["__block"]).append_column(new[0], pa.array(np.concatenate(logs))).append_column(new[1], pa.array(np.concatenate(sizes)))
+
+    blocks = in_blocks(docs, text_col)
+    asked = blocks.select("__block", text_col).mapInArrow(ask, "__block long, word long").distinct().join(model.words, "word")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    scored = docs.mapInArrow(score, f"{schema}, log_likelihood double, n_words long")
+    scored = blocks.groupBy("__block").cogroup(asked.groupBy("__block")).applyInArrow(score, f"{schema}, log_likelihood double, n_words long")
     return scored.withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
 
 
