@@ -2,8 +2,8 @@
 
 Each word is masked in turn and predicted from two words on either side. What is
 known of words grows with the corpus: every distinct word has its count in a table,
-and the classes that the network predicts grow with the square root of the
-vocabulary. Frequent words are classes of their own; the others share the rest, and
+and the classes that the network predicts grow with the vocabulary (4 times its
+power of 0.4, so that the work for a word hardly grows). Frequent words are classes of their own; the others share the rest, and
 their counts say how likely each is within its class.
 
 Texts train in blocks of bounded size, chosen by their content, and the networks of
@@ -30,7 +30,7 @@ HIDDEN = 16
 PLACES = (-2, -1, 1, 2)
 BLOCK_BYTES = 1 << 24
 BATCH_ROWS = 256
-STEP_WORDS = 2048
+STEP_WORDS, STEP_GROUP = 2048, 128  #: Words a training step: at least so many, and so many for each group of classes.
 COUNT_WORDS = 1 << 21
 RATE = 0.05
 
@@ -196,7 +196,7 @@ def in_blocks(docs: DataFrame, text_col: str) -> DataFrame:
 def fit_language_model(docs: DataFrame, text_col: str = "text") -> LanguageModel:
     """Count and train over every text of ``docs``; null and empty texts add nothing."""
     counts = materialize(count_words(docs.select(F.col(text_col).alias("text"))), "word-counts")
-    side = max(2, round(2 * counts.count() ** 0.25))
+    side = max(2, round(2 * counts.count() ** 0.2))
     frequent = counts.orderBy(F.desc("n"), "word").limit(side * side * 3 // 4).toPandas()
     words, n = frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(float)
     order = np.argsort(words)
@@ -213,16 +213,17 @@ def fit_language_model(docs: DataFrame, text_col: str = "text") -> LanguageModel
 
     def train(table: pa.Table) -> pa.Table:
         network = Network(side, fresh.weights.copy())
+        step = max(STEP_WORDS, STEP_GROUP * side)
         squares, seen = [np.zeros(s, np.float32) for s in Network.shapes(side)], 0
         texts = table["text"].take(pc.sort_indices(table["text"]))
         random = np.random.default_rng(len(texts))
         texts = texts.take(pa.array(random.permutation(len(texts))))
         for at in range(0, len(texts), BATCH_ROWS):
             ids, bounds = word_ids(texts.slice(at, BATCH_ROWS))
-            target = classes.of(ids)[0]
+            target, _ = classes.of(ids)
             around, mixed = contexts(target, bounds, side * side), random.permutation(len(ids))
-            for a in range(0, len(ids), STEP_WORDS):
-                own = mixed[a:a + STEP_WORDS]
+            for a in range(0, len(ids), step):
+                own = mixed[a:a + step]
                 network.learn(around[own], target[own], squares)
             seen += len(ids)
         return pa.table({"place": pa.array(np.arange(len(network.weights))), "weight": pa.array(network.weights.astype(float) * seen),
@@ -246,14 +247,12 @@ def score_likelihood(docs: DataFrame, model: LanguageModel, text_col: str = "tex
     docs = docs.drop(*new, "per_word")
     classes, network, shared_logs = model.classes, model.network, model.shared_logs
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, len(whole), BATCH_ROWS):
-                batch = whole.slice(at, BATCH_ROWS)
-                ids, bounds = word_ids(batch.column(1))
-                rare = classes.of(ids)[1]
-                pairs = pa.table({"__block": np.repeat(batch.column(0).to_numpy(), np.diff(bounds))[rare], "word": ids[rare]})
-                yield from pairs.group_by(["__block", "word"]).aggregate([]).to_batches()
+    def ask(texts: pa.Table) -> pa.Table:
+        asked = np.zeros(0, np.int64)
+        for at in range(0, len(texts), 16 * BATCH_ROWS):
+            ids, _ = word_ids(texts[text_col].slice(at, 16 * BATCH_ROWS))
+            asked = np.union1d(asked, ids[classes.of(ids)[1]])
+        return pa.table({"asked_by": pa.array(np.full(len(asked), texts["__block"][0].as_py())), "word": pa.array(asked)})
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
         order = np.argsort(known["word"].to_numpy())
@@ -273,9 +272,9 @@ def score_likelihood(docs: DataFrame, model: LanguageModel, text_col: str = "tex
         return texts.drop_columns(["__block"]).append_column(new[0], pa.array(np.concatenate(logs))).append_column(new[1], pa.array(np.concatenate(sizes)))
 
     blocks = in_blocks(docs, text_col)
-    asked = blocks.select("__block", text_col).mapInArrow(ask, "__block long, word long").distinct().join(model.words, "word")
+    asked = blocks.groupBy("__block").applyInArrow(ask, "asked_by long, word long").join(model.words, "word")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    scored = blocks.groupBy("__block").cogroup(asked.groupBy("__block")).applyInArrow(score, f"{schema}, log_likelihood double, n_words long")
+    scored = blocks.groupBy("__block").cogroup(asked.groupBy("asked_by")).applyInArrow(score, f"{schema}, log_likelihood double, n_words long")
     return scored.withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
 
 

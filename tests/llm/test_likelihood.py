@@ -51,7 +51,7 @@ def test_scores_equal_a_plain_version(spark, corpus, model):
     side, own = model.classes.side, model.classes.own
     counts = Counter(w for _, text in corpus for w in text.split())
     ids = {w: int(word_ids(pa.array([w]))[0][0]) for w in [*counts, "never"]}
-    assert side > 15 and {i for w, i in ids.items() if w[0] == "w"} <= set(own.tolist())
+    assert side > 10 and {i for w, i in ids.items() if w[0] == "w"} <= set(own.tolist())
     shared = side * side - len(own)
     class_of = {w: int(model.classes.own_class[own.tolist().index(i)]) if i in own else len(own) + i % shared for w, i in ids.items()}
     members = {}
