@@ -30,7 +30,7 @@ HIDDEN = 16
 PLACES = (-2, -1, 1, 2)
 BLOCK_BYTES = 1 << 24
 BATCH_ROWS = 256
-STEP_WORDS, STEP_GROUP = 2048, 128  #: Words a training step: at least so many, and so many for each group of classes.
+STEP_WORDS, STEP_GROUP = 2048, 256  #: Words a training step: at least so many, and so many for each group of classes.
 COUNT_WORDS = 1 << 21
 RATE = 0.05
 
@@ -55,8 +55,10 @@ def contexts(classes: np.ndarray, bounds: np.ndarray, outside: int) -> np.ndarra
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
-    np.exp(logits - logits.max(axis=1, keepdims=True), out=logits)
-    logits /= logits.sum(axis=1, keepdims=True)
+    """Odds from logits, in place; a column for each word."""
+    logits -= logits.max(axis=0)
+    np.exp(logits, out=logits)
+    logits /= logits.sum(axis=0)
     return logits
 
 
@@ -106,55 +108,66 @@ class Network:
         return network
 
     def hidden(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        near = self.parts[0][around]
+        near = self.parts[0].take(around.ravel(), axis=0).reshape(*around.shape, HIDDEN)
         return near, np.tanh(np.einsum("nph,ph->nh", near, self.parts[1]))
 
-    def groups(self, target: np.ndarray) -> Iterator[tuple[int, slice]]:
-        """Each group among sorted classes, and where its classes stand."""
-        edges = np.searchsorted(target, np.arange(self.side + 1) * self.side)
-        yield from ((int(g), slice(edges[g], edges[g + 1])) for g in np.flatnonzero(np.diff(edges)))
+    def by_group(self, target: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+        """An order that brings the words of each group together, and where each group then stands."""
+        group = target // self.side
+        edges = np.append(0, np.cumsum(np.bincount(group, minlength=self.side)))
+        return np.argsort(group.astype(np.uint16), kind="stable"), [(int(g), slice(edges[g], edges[g + 1])) for g in np.flatnonzero(np.diff(edges))]
 
     def log_odds(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
         """The log-probability of every target class between its neighbours."""
-        order = np.argsort(target, kind="stable")
-        target, hidden = target[order], self.hidden(around[order])[1]
         _, _, top, top_bias, within, bias = self.parts
-        odds = softmax(hidden @ top + top_bias)[np.arange(len(target)), target // self.side]
-        for g, own in self.groups(target):
-            odds[own] *= softmax(hidden[own] @ within[g] + bias[g])[np.arange(own.stop - own.start), target[own] % self.side]
+        order, groups = self.by_group(target)
+        target, hidden, column = target[order], self.hidden(around[order])[1].T.copy(), np.arange(len(target))
+
+        def pick(logits: np.ndarray, own: np.ndarray) -> np.ndarray:
+            logits -= logits.max(axis=0)
+            return logits[own, column[:len(own)]] - np.log(np.exp(logits).sum(axis=0))
+
+        odds = pick(top.T @ hidden + top_bias[:, None], target // self.side)
+        for g, own in groups:
+            odds[own] += pick(within[g].T @ hidden[:, own] + bias[g][:, None], target[own] % self.side)
         out = np.empty(len(target))
-        out[order] = np.log(np.maximum(odds, 1e-30))
+        out[order] = odds
         return out
 
     def learn(self, around: np.ndarray, target: np.ndarray, squares: list[np.ndarray]) -> None:
         """One step down the mean loss, scaled by past slopes."""
-        order = np.argsort(target, kind="stable")
-        around, target = around[order], target[order]
         inputs, places, top, top_bias, within, bias = self.parts
+        order, groups = self.by_group(target)
+        around, target, column = around[order], target[order], np.arange(len(target))
 
         def move(part: np.ndarray, square: np.ndarray, slope: np.ndarray) -> None:
+            slope = slope / len(target)
             square += slope ** 2
             part -= RATE * slope / np.sqrt(square + 1e-8)
 
         near, hidden = self.hidden(around)
-        slope = softmax(hidden @ top + top_bias)
-        slope[np.arange(len(target)), target // self.side] -= 1
-        slope /= len(target)
-        back = slope @ top.T
-        move(top, squares[2], hidden.T @ slope)
-        move(top_bias, squares[3], slope.sum(axis=0))
-        for g, own in self.groups(target):
-            slope = softmax(hidden[own] @ within[g] + bias[g])
-            slope[np.arange(len(slope)), target[own] % self.side] -= 1
-            slope /= len(target)
-            back[own] += slope @ within[g].T
-            move(within[g], squares[4][g], hidden[own].T @ slope)
-            move(bias[g], squares[5][g], slope.sum(axis=0))
-        back *= 1 - hidden ** 2
-        cells = around[:, :, None] * HIDDEN + np.arange(HIDDEN)
-        to_inputs = np.bincount(cells.ravel(), (back[:, None, :] * places).ravel(), inputs.size).reshape(inputs.shape)
-        move(places, squares[1], np.einsum("nph,nh->ph", near, back))
-        move(inputs, squares[0], to_inputs)
+        turned = hidden.T.copy()
+        slope = softmax(top.T @ turned + top_bias[:, None])
+        slope[target // self.side, column] -= 1
+        back = top @ slope
+        move(top, squares[2], turned @ slope.T)
+        move(top_bias, squares[3], slope.sum(axis=1))
+        to_within, to_bias = np.zeros_like(within), np.zeros_like(bias)
+        for g, own in groups:
+            slope = softmax(within[g].T @ turned[:, own] + bias[g][:, None])
+            slope[target[own] % self.side, column[:own.stop - own.start]] -= 1
+            back[:, own] += within[g] @ slope
+            to_within[g], to_bias[g] = turned[:, own] @ slope.T, slope.sum(axis=1)
+        move(within, squares[4], to_within)
+        move(bias, squares[5], to_bias)
+        back *= 1 - turned ** 2
+        to_places = np.einsum("nph,nh->ph", near, back.T.copy())
+        to_inputs, back = np.zeros((HIDDEN, len(inputs))), back.astype(float)
+        for own, weights in zip(around.T.copy(), places):
+            for k in range(HIDDEN):
+                to_inputs[k] += np.bincount(own, back[k], len(inputs)) * weights[k]
+        move(places, squares[1], to_places)
+        move(inputs, squares[0], to_inputs.T)
 
 
 @dataclass
