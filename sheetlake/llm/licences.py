@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .columns import unused_name
+
 #: Words are runs of digits, letters a to z and everything beyond ASCII, after A-Z became a-z.
 IN_WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -27,7 +29,7 @@ PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all r
 TEMPLATES = {
     "mit": ("released under the mit license", "mit license"),
     "mit-full": ("permission is hereby granted free of charge to any person obtaining a copy of this software",
-                 "permission is hereby granted free of charge"),
+                 "permission is hereby granted free of charge to any person obtaining"),
     "apache": ("licensed under the apache license version 2 0", "apache license"),
     "bsd": ("redistribution and use in source and binary forms with or without modification are permitted",
             "redistribution and use in source and binary forms"),
@@ -38,13 +40,31 @@ TEMPLATES = {
     "cc-by-nc": ("licensed under cc by nc 4 0", "cc by nc"),
     "cc-by-sa": ("licensed under cc by sa 4 0", "cc by sa"),
     "cc-attribution": ("licensed under a creative commons attribution 4 0 international license", "creative commons attribution"),
+    "apache-notice": ("you may not use this file except in compliance with the license", "use this file except in compliance with the license"),
+    "gnu-notice": ("this program is free software you can redistribute it and or modify it under the terms of the gnu general public license "
+                   "as published by the free software foundation", "redistribute it and or modify it under the terms of the gnu"),
+    "bsd-3": ("neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+              "derived from this software without specific prior written permission",
+              "products derived from this software without specific prior written permission"),
+    "isc": ("permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+            "provided that the above copyright notice and this permission notice appear in all copies",
+            "permission to use copy modify and or distribute this software"),
+    "zlib": ("altered source versions must be plainly marked as such and must not be misrepresented as being the original software",
+             "altered source versions must be plainly marked"),
+    "bsl": ("permission is hereby granted free of charge to any person or organization obtaining a copy of the software and "
+            "accompanying documentation covered by this license", "permission is hereby granted free of charge to any person or organization"),
+    "epl": ("made available under the terms of the eclipse public license", "eclipse public license"),
+    "ofl": ("this font software is licensed under the sil open font license version 1 1", "sil open font license"),
+    "unlicense": ("this is free and unencumbered software released into the public domain", "free and unencumbered software"),
+    "cc0": ("to the extent possible under law the author has waived all copyright and related or neighboring rights to this work",
+            "waived all copyright and related or neighboring rights"),
     "proprietary": ("unauthorized copying of this file via any medium is strictly prohibited", "unauthorized copying of this file"),
 }
 RARE_WORDS = 4
 #: No wording has as many words; texts have fewer than the other number.
 LONGEST, PLACES = 64, 1 << 32
 #: Every key phrase holds one of these words, or "cc by".
-KEY_WORDS = ("license", "permission", "redistribution", "commons", "unauthorized")
+KEY_WORDS = ("license", "permission", "redistribut", "commons", "unauthorized", "altered", "unencumbered", "neighboring")
 
 
 def lowered(text: Column) -> Column:
@@ -89,6 +109,7 @@ def scan_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     new = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
     docs = docs.drop(*new)
+    found_words, found_places, found_notices, found_base = (unused_name(docs, n) for n in ("__words", "__places", "__notices", "__base"))
     weights = rare_words(docs, text_col)
     postings, keys = [], []
     for number, (wording, key) in enumerate(TEMPLATES.values()):
@@ -106,7 +127,7 @@ def scan_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     text = F.coalesce(F.col(text_col), F.lit(""))
     words = F.when(_may_hold_notice(text), _words(text))
-    hits = F.filter(F.transform(F.col("__words"), lambda w, i: F.struct(w.alias("word"), i.alias("at"))),
+    hits = F.filter(F.transform(F.col(found_words), lambda w, i: F.struct(w.alias("word"), i.alias("at"))),
                     lambda h: F.array_contains(indexed, h["word"]))
     # a place is one number, its template's and where the notice would begin, so that places are told apart by hashing
     places = F.array_distinct(F.flatten(F.transform(hits, lambda h: F.transform(
@@ -117,11 +138,11 @@ def scan_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
     def stands(p: Column) -> Column:
         key = F.get(mandatory, template(p))
         begin = start(p) + key["at"]
-        return (begin >= 0) & (F.slice(F.col("__words"), F.greatest(begin, F.lit(0)) + 1, F.size(key["words"])) == key["words"])
+        return (begin >= 0) & (F.slice(F.col(found_words), F.greatest(begin, F.lit(0)) + 1, F.size(key["words"])) == key["words"])
 
-    share = lambda p: F.aggregate(F.filter(index, lambda i: (i["number"] == template(p)) & F.equal_null(F.get(F.col("__words"), start(p) + i["at"]), i["word"])),
+    share = lambda p: F.aggregate(F.filter(index, lambda i: (i["number"] == template(p)) & F.equal_null(F.get(F.col(found_words), start(p) + i["at"]), i["word"])),
                                   F.lit(0.0), lambda s, i: s + i["weight"])
-    notices = F.transform(F.filter(F.col("__places"), stands), lambda p: F.struct(F.get(names, template(p)).alias("label"), share(p).alias("share")))
+    notices = F.transform(F.filter(F.col(found_places), stands), lambda p: F.struct(F.get(names, template(p)).alias("label"), share(p).alias("share")))
 
     count = lambda x: F.regexp_count(x, F.lit(f"{IN_WORD}+")).cast("long")
     has_base = F.col("n_base") > 0
@@ -129,11 +150,11 @@ def scan_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
     base = F.when(has_base, F.array_compact(F.array(*[F.when(text.rlike(f"(?i){_place(p)}"), F.lit(label)) for label, p in PHRASES.items()]))
                   ).otherwise(F.array().cast("array<string>"))
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
-    found = F.coalesce(F.col("__notices"), F.array().cast("array<struct<label:string,share:double>>"))
-    return (docs.withColumns({"n_words": count(text), "n_base": F.regexp_count(text, F.lit(ANY_PHRASE)).cast("long"), "__words": words})
-            .withColumn("__places", places).withColumn("__notices", notices).withColumn("__base", base)
-            .withColumns({"first_word": before("?"), "last_word": before(""), "base_labels": joined(F.col("__base")),
-                          "labels": joined(F.concat(F.col("__base"), F.transform(found, lambda n: n["label"]))),
+    found = F.coalesce(F.col(found_notices), F.array().cast("array<struct<label:string,share:double>>"))
+    return (docs.withColumns({"n_words": count(text), "n_base": F.regexp_count(text, F.lit(ANY_PHRASE)).cast("long"), found_words: words})
+            .withColumn(found_places, places).withColumn(found_notices, notices).withColumn(found_base, base)
+            .withColumns({"first_word": before("?"), "last_word": before(""), "base_labels": joined(F.col(found_base)),
+                          "labels": joined(F.concat(F.col(found_base), F.transform(found, lambda n: n["label"]))),
                           "score": F.when(has_base, F.lit(1.0)).otherwise(
                               F.least(F.lit(1.0), F.coalesce(F.array_max(F.transform(found, lambda n: n["share"])), F.lit(0.0))))})
             .select(*docs.columns, *new))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from sheetlake.session import materialize
 
+from .columns import unused_name
 from .sequences import LOWER, find_words, hash_words, text_bytes
 
 HIDDEN = 16
@@ -199,11 +200,11 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def in_blocks(docs: DataFrame, text_col: str) -> DataFrame:
-    """``docs`` with a number ``__block``: blocks of about 16 MB of text, chosen by what a row holds."""
+def in_blocks(docs: DataFrame, text_col: str, name: str) -> DataFrame:
+    """``docs`` with a number, called ``name``: blocks of about 16 MB of text, chosen by what a row holds."""
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     keys = [F.col(f"`{f.name}`") for f in docs.schema if "map<" not in f.dataType.simpleString()]
-    return docs.withColumn("__block", F.pmod(F.xxhash64(*keys), F.lit(1 + size // BLOCK_BYTES)))
+    return docs.withColumn(name, F.pmod(F.xxhash64(*keys), F.lit(1 + size // BLOCK_BYTES)))
 
 
 def fit_language_model(docs: DataFrame, text_col: str = "text") -> LanguageModel:
@@ -242,8 +243,9 @@ def fit_language_model(docs: DataFrame, text_col: str = "text") -> LanguageModel
         return pa.table({"place": pa.array(np.arange(len(network.weights))), "weight": pa.array(network.weights.astype(float) * seen),
                          "seen": pa.array(np.full(len(network.weights), seen))})
 
-    texts = in_blocks(docs, text_col).select("__block", F.col(text_col).alias("text")).where("text is not null")
-    trained = texts.groupBy("__block").applyInArrow(train, "place long, weight double, seen long")
+    block = unused_name(docs, "__block")
+    texts = in_blocks(docs, text_col, block).select(F.col(block).alias("block"), F.col(text_col).alias("text")).where("text is not null")
+    trained = texts.groupBy("block").applyInArrow(train, "place long, weight double, seen long")
     mean = trained.groupBy("place").agg((F.sum("weight") / F.nullif(F.sum("seen"), F.lit(0))).alias("weight")).dropna().toPandas().sort_values("place")
     network = Network(side, mean["weight"].to_numpy()) if len(mean) else fresh
 
@@ -258,6 +260,7 @@ def score_likelihood(docs: DataFrame, model: LanguageModel, text_col: str = "tex
     """
     new = ["log_likelihood", "n_words"]
     docs = docs.drop(*new, "per_word")
+    block = unused_name(docs, "__block")
     classes, network, shared_logs = model.classes, model.network, model.shared_logs
 
     def ask(texts: pa.Table) -> pa.Table:
@@ -265,7 +268,7 @@ def score_likelihood(docs: DataFrame, model: LanguageModel, text_col: str = "tex
         for at in range(0, len(texts), 16 * BATCH_ROWS):
             ids, _ = word_ids(texts[text_col].slice(at, 16 * BATCH_ROWS))
             asked = np.union1d(asked, ids[classes.of(ids)[1]])
-        return pa.table({"asked_by": pa.array(np.full(len(asked), texts["__block"][0].as_py())), "word": pa.array(asked)})
+        return pa.table({"asked_by": pa.array(np.full(len(asked), texts[block][0].as_py())), "word": pa.array(asked)})
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
         order = np.argsort(known["word"].to_numpy())
@@ -282,12 +285,12 @@ def score_likelihood(docs: DataFrame, model: LanguageModel, text_col: str = "tex
                 odds[own] += network.log_odds(around[own], target[own])
             logs.append(np.diff(np.append(0, np.cumsum(odds))[bounds]))
             sizes.append(np.diff(bounds))
-        return texts.drop_columns(["__block"]).append_column(new[0], pa.array(np.concatenate(logs))).append_column(new[1], pa.array(np.concatenate(sizes)))
+        return texts.drop_columns([block]).append_column(new[0], pa.array(np.concatenate(logs))).append_column(new[1], pa.array(np.concatenate(sizes)))
 
-    blocks = in_blocks(docs, text_col)
-    asked = blocks.groupBy("__block").applyInArrow(ask, "asked_by long, word long").join(model.words, "word")
+    blocks = in_blocks(docs, text_col, block)
+    asked = blocks.groupBy(block).applyInArrow(ask, "asked_by long, word long").join(model.words, "word")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    scored = blocks.groupBy("__block").cogroup(asked.groupBy("asked_by")).applyInArrow(score, f"{schema}, log_likelihood double, n_words long")
+    scored = blocks.groupBy(block).cogroup(asked.groupBy("asked_by")).applyInArrow(score, f"{schema}, log_likelihood double, n_words long")
     return scored.withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
 
 

@@ -48,3 +48,16 @@ def test_words_are_rare_by_all_texts(spark):
 
 def test_every_key_phrase_passes_the_cheap_test():
     assert all(any(k in key for k in KEY_WORDS) or key.startswith("cc by") for _, key in TEMPLATES.values())
+
+
+def test_every_notice_is_found_in_its_own_wording(spark):
+    rows = [(label, f"Intro. {wording.capitalize()}, and so on") for label, (wording, _) in TEMPLATES.items()]
+    got = {r.name: r for r in scan_licences(spark.createDataFrame(rows, "name string, text string")).collect()}
+    assert all(name in r.labels.split(",") and r.score > 0.99 for name, r in got.items())
+    assert got["zlib"].labels == "zlib" and got["bsl"].labels == "bsl" and got["gnu-notice"].labels == "gnu-gpl,gnu-notice,gpl"
+
+
+def test_columns_named_like_helpers_stay(spark):
+    df = spark.createDataFrame([("under the MIT license", 1, 2, "x")], "text string, __words int, __PLACES int, __notices string")
+    row = scan_licences(df).first()
+    assert row[:4] == ("under the MIT license", 1, 2, "x") and row.labels == "mit"

@@ -91,3 +91,8 @@ def test_no_texts_give_a_model(spark):
     model = fit_language_model(empty)
     assert score_likelihood(empty, model).count() == 0
     assert score_likelihood(spark.createDataFrame([("a b",), (None,)], "text string"), model).where("log_likelihood <= 0").count() == 2
+
+
+def test_a_column_named_like_the_helper_stays(spark, model):
+    rows = score_likelihood(spark.createDataFrame([("w1 w2", "x"), (None, None)], "text string, __block string"), model).collect()
+    assert {(r.text, r["__block"], r.n_words) for r in rows} == {("w1 w2", "x", 2), (None, None, 0)}
