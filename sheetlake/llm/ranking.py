@@ -71,17 +71,32 @@ class Items:
         return [Items(self.number[part], self.terms, self.weights[part]) for part in (slice(half), slice(half, None))]
 
 
-def item_groups(terms: list[np.ndarray], counts: list[np.ndarray], weight: np.ndarray) -> list[Items]:
-    """Items in the order of their rarest terms, in groups whose terms fit a tree's cells."""
+@dataclass
+class ItemGroup:
+    """Items that are searched together: one entry for each term of each, until a task needs them as coordinates."""
+
+    number: np.ndarray
+    terms: np.ndarray
+    rows: np.ndarray
+    columns: np.ndarray
+    weights: np.ndarray
+
+    def items(self) -> Items:
+        weights = np.zeros((len(self.number), len(self.terms)), np.int64)
+        weights[self.rows, self.columns] = self.weights
+        return Items(self.number, self.terms, weights)
+
+
+def item_groups(terms: list[np.ndarray], counts: list[np.ndarray], weight: np.ndarray) -> list[ItemGroup]:
+    """Items in the order of their rarest terms, in groups whose terms fit a tree's cells and whose coordinates a quarter of them."""
     rarest = [int(t[np.argmax(weight[t])]) if len(t) else -1 for t in terms]
     groups, own, held = [], [], set()
     for i in [*np.argsort(rarest, kind="stable").tolist(), None]:
-        if own and (i is None or len(held | set(terms[i].tolist())) * TREE > CELLS):
-            columns = np.array(sorted(held), np.int64)
-            weights = np.zeros((len(own), len(columns)), np.int64)
-            for row, item in enumerate(own):
-                weights[row, np.searchsorted(columns, terms[item])] = weight[terms[item]] * counts[item]
-            groups.append(Items(np.array(own), columns, weights))
+        if own and (i is None or len(held | set(terms[i].tolist())) * max(TREE, 4 * (len(own) + 1)) > CELLS):
+            columns, flat = np.array(sorted(held), np.int64), np.concatenate([terms[item] for item in own])
+            rows = np.repeat(np.arange(len(own)), [len(terms[item]) for item in own])
+            groups.append(ItemGroup(np.array(own), columns, rows, np.searchsorted(columns, flat),
+                                    weight[flat] * np.concatenate([counts[item] for item in own])))
             own, held = [], set()
         if i is not None and len(terms[i]):
             own.append(i)
@@ -104,20 +119,28 @@ class Best:
         self.scores[item], self.docs[item], self.given[item] = scores[first], docs[first], given[first]
 
 
-def search_tree(items: Items, values: np.ndarray, docs: np.ndarray, given: np.ndarray, best: Best) -> None:
-    """Enter the documents (rows of ``values`` over the items' terms) that belong to the items' best."""
-    exact = np.float64 if int(items.weights.sum(axis=1).max()) * int(values.max(initial=0)) < 1 << 53 else np.int64
-    values = values.astype(exact)
-    levels, width = [(np.arange(len(values) + 1), values)], LEAF
-    while len(levels[-1][1]) > 1:
-        edges = np.append(np.arange(0, len(levels[-1][1]), width), len(levels[-1][1]))
-        levels.append((edges, np.maximum.reduceat(levels[-1][1], edges[:-1], axis=0)))
-        width = FANOUT
+class Tree:
+    """Documents (rows of ``values`` over the items' terms), and above them nodes with the greatest values below."""
+
+    def __init__(self, values: np.ndarray, docs: np.ndarray, given: np.ndarray):
+        self.values, self.docs, self.given = values, docs, given
+        self.levels, width = [(np.arange(len(values) + 1), values)], LEAF
+        while len(self.levels[-1][1]) > 1:
+            edges = np.append(np.arange(0, len(self.levels[-1][1]), width), len(self.levels[-1][1]))
+            self.levels.append((edges, np.maximum.reduceat(self.levels[-1][1], edges[:-1], axis=0)))
+            width = FANOUT
+        if len(self.levels) == 1:
+            self.levels.append((np.array([0, len(values)]), values))
 
-    def visit(node: Items, level: int, parts: np.ndarray) -> None:
+    def search(self, items: Items, best: Best) -> None:
+        """Enter the documents that belong to the items' best."""
+        self._visit(items, len(self.levels) - 1, np.arange(len(self.levels[-1][1])), best)
+
+    def _visit(self, node: Items, level: int, parts: np.ndarray, best: Best) -> None:
         held = np.flatnonzero(node.weights.any(axis=0))
+        exact = self.values.dtype
         top = node.weights[:, held].max(axis=0).astype(exact)
-        bounds = levels[level][1][np.ix_(parts, held)] @ top
+        bounds = self.levels[level][1][np.ix_(parts, held)] @ top
         order = np.argsort(-bounds, kind="stable")
         parts, bounds = parts[order], bounds[order]
         few = len(node.number) <= ITEM_LEAF
@@ -127,25 +150,22 @@ def search_tree(items: Items, values: np.ndarray, docs: np.ndarray, given: np.nd
                 now = parts[at:at + FANOUT][bounds[at:at + FANOUT] >= best.weakest(node.number).min()]
                 if not len(now):
                     return
-                rows = np.concatenate([np.arange(levels[1][0][p], levels[1][0][p + 1]) for p in now])
-                scores = (values[np.ix_(rows, held)] @ weights.T).astype(np.int64)
+                rows = np.concatenate([np.arange(self.levels[1][0][p], self.levels[1][0][p + 1]) for p in now])
+                scores = (self.values[np.ix_(rows, held)] @ weights.T).astype(np.int64)
                 for item, own, least in zip(node.number, scores.T, best.weakest(node.number)):
                     good = own >= least
                     if good.any():
-                        best.enter(item, own[good], docs[rows[good]], given[rows[good]])
+                        best.enter(item, own[good], self.docs[rows[good]], self.given[rows[good]])
             return
         parts = parts[bounds >= best.weakest(node.number).min()]
         if not len(parts):
             return
         if level > 1:
             level -= 1
-            parts = np.concatenate([np.arange(levels[level + 1][0][p], levels[level + 1][0][p + 1]) for p in parts])
+            edges = self.levels[level + 1][0]
+            parts = np.concatenate([np.arange(edges[p], edges[p + 1]) for p in parts])
         for part in [node] if few else node.split():
-            visit(part, level, parts)
-
-    if len(levels) == 1:
-        levels.append((np.array([0, len(values)]), values))
-    visit(items, len(levels) - 1, np.arange(len(levels[-1][1])))
+            self._visit(part, level, parts, best)
 
 
 def saturated(counts: np.ndarray, lengths: np.ndarray, documents: int, terms: int) -> np.ndarray:
@@ -177,7 +197,7 @@ def _holders(size: int):
     return holders
 
 
-def _searching(groups: list[Items], ids: pa.Array, weight: np.ndarray, documents: int, terms: int, k: int):
+def _searching(groups: list[ItemGroup], ids: pa.Array, weight: np.ndarray, documents: int, terms: int, k: int):
     def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         waiting, rows = [], 0
         for batch in batches:
@@ -204,15 +224,16 @@ def _searching(groups: list[Items], ids: pa.Array, weight: np.ndarray, documents
             docs[place], given[place] = table["doc_id"].fill_null(0).to_numpy(), table["doc_id"].is_valid().to_numpy()
             flat, rows = np.concatenate(held), np.repeat(place, sizes)
             worth = saturated(counts, np.repeat(table["n"].to_numpy(), sizes), documents, terms)
-            for items in groups:
+            for items in (group.items() for group in groups):
+                exact = np.float64 if int(items.weights.sum(axis=1).max()) * int(worth.max(initial=0)) < 1 << 53 else np.int64
                 column[items.terms] = np.arange(len(items.terms))
                 own = column[flat] >= 0
                 step = max(LEAF, CELLS // len(items.terms))
                 for at in range(0, len(held), step):
                     now = own & (rows >= at) & (rows < at + step)
-                    values = np.zeros((min(step, len(held) - at), len(items.terms)), np.int64)
+                    values = np.zeros((min(step, len(held) - at), len(items.terms)), exact)
                     values[rows[now] - at, column[flat[now]]] = worth[now]
-                    search_tree(items, values, docs[at:at + step], given[at:at + step], best)
+                    Tree(values, docs[at:at + step], given[at:at + step]).search(items, best)
                 column[items.terms] = -1
         item, place = np.nonzero(best.scores > 0)
         yield pa.RecordBatch.from_arrays(

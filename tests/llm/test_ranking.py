@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import gc
 import math
+import pickle
 import random
 import re
+import weakref
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from sheetlake.llm import ranking
@@ -64,3 +68,28 @@ def test_repeated_rows_missing_ids_and_empty_tables(spark):
     assert got[5:] == [("z", 1, 3), ("z", 2, 1), ("z", 3, 2), ("z", 4, 2), ("z", 5, None)]
     assert rank_documents(docs.limit(0), items).count() == 0
     assert rank_documents(docs, items.limit(0)).count() == 0
+
+
+def test_items_sent_to_tasks_take_room_for_their_own_terms_only():
+    """4,000 items over 8,000 terms would be 32 million coordinates."""
+    rng = np.random.default_rng(5)
+    terms = [np.sort(rng.choice(8000, 30, replace=False)).astype(np.int32) for _ in range(4000)]
+    counts = [np.ones(30, np.int32)] * 4000
+    groups = ranking.item_groups(terms, counts, rng.integers(1, 9000, 8000))
+    assert len(pickle.dumps(groups)) < 8 << 20
+    assert sorted(i for group in groups for i in group.number) == list(range(4000))
+    assert max(group.items().weights.size for group in groups) <= ranking.CELLS // 4
+
+
+def test_searched_documents_are_freed_without_garbage_collection():
+    items = ranking.item_groups([np.array([0, 1])], [np.array([1, 1])], np.array([3, 5]))[0].items()
+    values, best = np.arange(200.0).reshape(100, 2), ranking.Best(1, 2)
+    kept = weakref.ref(values)
+    gc.disable()
+    try:
+        ranking.Tree(values, np.arange(100), np.ones(100, bool)).search(items, best)
+        del values
+        assert kept() is None
+    finally:
+        gc.enable()
+    assert best.docs.tolist() == [[99, 98]]
