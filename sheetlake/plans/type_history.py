@@ -40,7 +40,7 @@ class TypeHistory:
         low, high = new.agg(F.min("file_id"), F.max("file_id")).first()
         if low is None:
             return
-        own = lambda rows: rows.where(F.col("file_id").between(low, high)).join(new.select("file_id"), "file_id", "left_semi")
+        own = lambda rows: rows.where(F.col("file_id").between(low, high)).join(F.broadcast(new.select("file_id")), "file_id", "left_semi")
         part = lake.with_tables(**{spec.table: own(lake.table(spec.table)) for spec in self.specs})
         masks = [class_masks(part.sheet_rows(spec), spec.value_columns, by=("file_id",)).select(
             "file_id", F.lit(spec.sheet).alias("sheet_name"), F.get(F.array(*map(F.lit, spec.value_columns)), "col_index").alias("column_name"), "mask")

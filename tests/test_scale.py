@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sheetlake.plans.audits import approx_profile
+from sheetlake.plans.type_history import TypeHistory
 from sheetlake.sources.lake import Lake
 from sheetlake.sources.sheets import ACTUALS
 
@@ -33,3 +34,10 @@ def test_sheet_rows_are_not_shuffled(spark, tiny, no_small_tables):
 @pytest.mark.parametrize("report", [approx_profile])
 def test_column_reports_do_not_shuffle_rows(spark, tiny, no_small_tables, report):
     assert sorted_by_workbook(report(Lake(spark, tiny))) == 0
+
+
+def test_type_history_does_not_shuffle_rows(spark, tiny, scratch, monkeypatch, no_small_tables):
+    history, added = TypeHistory(spark, f"{scratch}/types"), []
+    monkeypatch.setattr(history.kinds, "apply", lambda new, rows: added.append(rows.drop("landed_at")))
+    history.add(Lake(spark, tiny))
+    assert added[0]._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin [file_id") <= 1  # with the landing times
