@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sheetlake.plans.audits import approx_profile
+from sheetlake.plans.audits import approx_profile, missing_profile
 from sheetlake.plans.scans import inference_report
 from sheetlake.plans.type_history import TypeHistory
 from sheetlake.sources.lake import Lake
@@ -32,7 +32,7 @@ def test_sheet_rows_are_not_shuffled(spark, tiny, no_small_tables):
     assert sorted_by_workbook(Lake(spark, tiny).sheet_rows(ACTUALS)) == 0
 
 
-@pytest.mark.parametrize("report", [approx_profile, inference_report])
+@pytest.mark.parametrize("report", [approx_profile, missing_profile, inference_report])
 def test_column_reports_do_not_shuffle_rows(spark, tiny, no_small_tables, report):
     assert sorted_by_workbook(report(Lake(spark, tiny))) == 0
 
