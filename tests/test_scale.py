@@ -1,14 +1,18 @@
-"""Work that must not grow faster than the tables: wide rows stay in place."""
+"""Work that must not grow faster than the tables: wide rows stay in place, and a backlog is read once."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from sheetlake.plans.audits import approx_profile, missing_profile
 from sheetlake.plans.scans import inference_report
 from sheetlake.plans.type_history import TypeHistory
 from sheetlake.sources.lake import Lake
 from sheetlake.sources.sheets import ACTUALS
+from sheetlake.streaming import workbooks as S
 
 
 @pytest.fixture()
@@ -42,3 +46,18 @@ def test_type_history_does_not_shuffle_rows(spark, tiny, scratch, monkeypatch, n
     monkeypatch.setattr(history.kinds, "apply", lambda new, rows: added.append(rows.drop("landed_at")))
     history.add(Lake(spark, tiny))
     assert added[0]._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin [file_id") <= 1  # with the landing times
+
+
+def announce(spark, tables_dir: str, arrivals_dir: str, files: int) -> None:
+    books = spark.read.parquet(os.path.join(tables_dir, "workbooks.parquet")).select(*S.ARRIVAL_SCHEMA.fieldNames())
+    many = books.limit(1).crossJoin(spark.range(files).select(F.col("id").alias("copy")))
+    many.withColumn("file_id", F.col("file_id") + F.col("copy")).repartitionByRange(files, "copy").drop("copy").write.parquet(arrivals_dir)
+
+
+def test_a_backlog_is_one_batch_unless_limited(spark, tiny, scratch):
+    announce(spark, tiny, f"{scratch}/arrivals", 40)
+    sizes: dict[str, list[int]] = {"all": [], "limited": []}
+    S.run(S.arrivals(spark, f"{scratch}/arrivals"), lambda batch, _: sizes["all"].append(batch.count()), f"{scratch}/all")
+    S.run(S.arrivals(spark, f"{scratch}/arrivals", 25), lambda batch, _: sizes["limited"].append(batch.count()), f"{scratch}/limited")
+    assert sizes["all"] == [40]
+    assert len(sizes["limited"]) == 2 and sum(sizes["limited"]) == 40
