@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,14 +46,15 @@ def test_type_history_does_not_shuffle_rows(spark, tiny, scratch, monkeypatch, n
     assert added[0]._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin [file_id") <= 1  # with the landing times
 
 
-def announce(spark, tables_dir: str, arrivals_dir: str, files: int) -> None:
-    books = spark.read.parquet(os.path.join(tables_dir, "workbooks.parquet")).select(*S.ARRIVAL_SCHEMA.fieldNames())
-    many = books.limit(1).crossJoin(spark.range(files).select(F.col("id").alias("copy")))
-    many.withColumn("file_id", F.col("file_id") + F.col("copy")).repartitionByRange(files, "copy").drop("copy").write.parquet(arrivals_dir)
+def announce(spark, arrivals_dir: str, files: int) -> None:
+    """Workbooks made up for the test, one to a file."""
+    known = {"file_id": F.col("id"), "landed_at": F.lit("2024-01-31 08:00:00")}
+    columns = [known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in S.ARRIVAL_SCHEMA]
+    spark.range(0, files, 1, files).select(*columns).write.parquet(arrivals_dir)
 
 
-def test_a_backlog_is_one_batch_unless_limited(spark, tiny, scratch):
-    announce(spark, tiny, f"{scratch}/arrivals", 40)
+def test_a_backlog_is_one_batch_unless_limited(spark, scratch):
+    announce(spark, f"{scratch}/arrivals", 40)
     sizes: dict[str, list[int]] = {"all": [], "limited": []}
     S.run(S.arrivals(spark, f"{scratch}/arrivals"), lambda batch, _: sizes["all"].append(batch.count()), f"{scratch}/all")
     S.run(S.arrivals(spark, f"{scratch}/arrivals", 25), lambda batch, _: sizes["limited"].append(batch.count()), f"{scratch}/limited")
