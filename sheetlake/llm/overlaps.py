@@ -73,6 +73,16 @@ def point_of(shingles: np.ndarray, groups: int) -> np.ndarray:
     return np.bincount((shingles % np.uint64(groups)).astype(np.int64), minlength=groups).astype(np.uint32)
 
 
+def pack_point(point: np.ndarray) -> bytes:
+    """The counts in as few bytes each as the largest needs."""
+    return point.astype(np.min_scalar_type(point.max())).tobytes()
+
+
+def unpack_points(packed: list[bytes]) -> np.ndarray:
+    """One row of counts for each packed point."""
+    return np.stack([np.frombuffer(x, f"u{len(x) // GROUPS}") for x in packed])
+
+
 def _describe(percent: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -84,7 +94,7 @@ def _describe(percent: int):
                 points = [point_of(s, GROUPS) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array([set_class(s) for s in sets], pa.int64()),
-                     pa.array([p.tobytes() for p in prefix], pa.binary()), pa.array([p.tobytes() for p in points], pa.binary()),
+                     pa.array([p.tobytes() for p in prefix], pa.binary()), pa.array([pack_point(p) for p in points], pa.binary()),
                      pa.array([sketch_of(s, max(SKETCH, 1 << len(s).bit_length())).tobytes() for s in sets], pa.binary())],
                     names=["doc_id", "n", "class", "prefix", "point", "sketch"])
     return describe
@@ -234,6 +244,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     dealt = classes.select("class", "prefix").mapInArrow(_spread(buckets), DEALT)
     trees = materialize(dealt.groupBy("bucket").applyInArrow(_trees, "tree long, a long, b long, tried boolean"), "trees")
     points = materialize(classes.select("class", "n", "point", "sketch"), "points")
+    described, rows = rows, materialize(rows.select("doc_id", "n", "class"), "classes")
+    discard(described)  # most of the disk, and trees and points hold what the search needs
 
     decided: list[DataFrame] = []
 
@@ -283,8 +295,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         def search(table: pa.Table) -> pa.Table:
             home = pa.compute.equal(table["home"], table["band"]).to_numpy()
             classes, sizes = table["class"].to_numpy(), table["n"].to_numpy()
-            points = np.frombuffer(b"".join(table["point"].to_pylist()), np.uint32).reshape(-1, GROUPS)
-            points = points if points.max(initial=0) >> 16 else points.astype(np.uint16)
+            points = unpack_points(table["point"].to_pylist())
             sketches = Sketches(table["sketch"].to_pylist())
             best = np.full((len(classes), most or 0), -1.0), np.zeros((len(classes), most or 0), np.int64)
             found = [np.zeros((0, 2), np.int64)]

@@ -7,7 +7,8 @@ import re
 
 import numpy as np
 
-from sheetlake.llm.overlaps import SKETCH, similar_groups, tree_join
+from sheetlake.llm import overlaps
+from sheetlake.llm.overlaps import GROUPS, SKETCH, pack_point, similar_groups, tree_join, unpack_points
 from sheetlake.llm.sequences import Sketches, sketch_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -56,6 +57,36 @@ def test_components_equal_plain_groups(spark):
     assert got == plain_groups(rows)
 
 
+def test_search_keeps_one_copy_of_the_sketches(spark, monkeypatch):
+    """Shingles and sketches of every row are the largest copy on disk, and the search needs only those of distinct sets."""
+    kept, during = {}, []
+    materialize, discard = overlaps.materialize, overlaps.discard
+
+    def keep(df, name):
+        if name == "pairs":
+            during.append(sum("sketch" in columns for columns in kept.values()))
+        copy = materialize(df, name)
+        kept[copy.materialized_at] = copy.columns
+        return copy
+
+    def drop(copy):
+        kept.pop(copy.materialized_at, None)
+        discard(copy)
+
+    monkeypatch.setattr(overlaps, "materialize", keep)
+    monkeypatch.setattr(overlaps, "discard", drop)
+    similar_groups(spark.createDataFrame(random_rows(7)[:60], "doc_id long, text string"))
+    assert during == [1, 1, 1]
+
+
+def test_packed_points_keep_large_counts():
+    points = np.zeros((3, GROUPS), np.uint32)
+    points[0, 5], points[1, 6], points[2, 7] = 255, 256, 70_000
+    packed = [pack_point(p) for p in points]
+    assert [len(p) // GROUPS for p in packed] == [1, 2, 4]
+    assert (unpack_points(packed) == points).all()
+
+
 def test_repeated_rows_missing_ids_and_empty_tables(spark):
     df = spark.createDataFrame([(4, "a b c"), (4, "a b c"), (None, "A b  c"), (None, "alone"), (2, "A B C")], "doc_id long, text string")
     got = sorted((r.doc_id or 0, r.component_id or 0) for r in similar_groups(df).collect())
