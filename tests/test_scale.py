@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from sheetlake.plans.audits import approx_profile, missing_profile
+from sheetlake.plans.audits import approx_profile, missing_profile, rows_per_file
 from sheetlake.plans.scans import inference_report
 from sheetlake.plans.type_history import TypeHistory
 from sheetlake.sources.lake import Lake
-from sheetlake.sources.sheets import ACTUALS
+from sheetlake.sources.sheets import ACTUALS, ALL_SHEETS, PURCHASE_ORDERS
 from sheetlake.streaming import workbooks as S
 
 
@@ -46,6 +46,22 @@ def test_type_history_does_not_shuffle_rows(spark, tiny, scratch, monkeypatch, n
     assert added[0]._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin [file_id") <= 1  # with the landing times
 
 
+def test_row_audit_reads_each_sheet_table_once(spark, tiny):
+    plan = rows_per_file(Lake(spark, tiny))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == len(ALL_SHEETS) + 1  # and the list of workbooks
+
+
+def test_row_audit_of_odd_rows(spark):
+    """Rows made up for the test: repeated ones, some without a row number, some of no workbook."""
+    cells = [(1, 1, "a"), (1, 2, None), (1, 2, None), (1, 3, "b"), (1, 3, None), (1, 4, None), (1, None, None), (1, None, "c"),
+             (2, 1, None), (3, None, "d"), (3, 1, None), (None, 1, None), (None, 2, "e")]
+    rows = spark.createDataFrame([(*c, None, None, None) for c in cells], "file_id long, row_no int, po string, rc string, folha_servico string, valor_po string")
+    books = spark.createDataFrame([(1, ["PO", "PO"]), (2, ["po"])], "file_id long, sheet_names array<string>")
+    got = rows_per_file(Lake.from_frames(spark, workbooks=books, po_rows=rows), (PURCHASE_ORDERS,)).collect()
+    assert sorted(map(tuple, got), key=str) == [
+        (1, "PO", True, 3, 2, 3, 4), (2, "PO", False, 0, 0, 1, 1), (3, "PO", False, 1, 0, 1, 1), (None, "PO", False, 1, 0, 1, 2)]
+
+
 def announce(spark, arrivals_dir: str, files: int) -> None:
     """Workbooks made up for the test, one to a file."""
     known = {"file_id": F.col("id"), "landed_at": F.lit("2024-01-31 08:00:00")}
