Near copies (op13_group_near_copies) shuffle only rows that can match

Symptom: Grouping near copies shuffled 6.6 times its input.
Evidence: On 0.51 GB of documents it wrote 3,361 MB of shuffle and read 3,691 MB. By stage, on 0.10 GB, 341 of 620 MB were all texts, shuffled three times to find a few, and 152 MB were a hundred keys for every text, nearly all of which no other text has.
Fix: Only half bands that another text shares become keys. Before texts are shuffled to meet the pairs that need them, a Bloom filter with a table of fixed size drops most others.
Effect: at 0.6 GB of input CPU 637 -> 570 s, shuffle 4.50 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 3.26 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 337 -> 113 MB; at 6 GB of input CPU 3881 -> 2795 s, shuffle 45.91 -> 13.28 GB, spill 12.03 -> 0.00 GB, read 32.15 -> 32.76 GB, longest task 63 -> 29 s, peak JVM execution memory of a task 1409 -> 537 MB; with hot keys, at 0.6 GB of input CPU 834 -> 778 s, shuffle 2.76 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.51 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 337 -> 143 MB.

@@ -5,7 +5,8 @@ hash of the set. A band is a few minhashes side by side; texts that agree on one
 are candidates. Here two small collections of half bands are computed, and every
 pair of halves, one from each collection, is the key of a table. Ten halves each
 give a hundred tables from sixty minhashes, where separate bands would take six
-hundred.
+hundred. Most texts are like no other and share few halves or none, so only pairs
+of halves that other texts have too become keys.
 
 Equal sets count once. In each table the texts that share a key are first tried
 against one of them, not against each other. What these links join needs no
@@ -40,6 +41,9 @@ BATCH_ROWS = 512
 #: Texts of a group, and of its strays, that one task compares.
 PART, STRAYS = 8192, 1024
 
+#: Slots of the filter that tells which texts a join needs, 64 in a row of its table.
+SLOTS = 1 << 25
+
 #: The row whose text stands for a set: one with an id, if there is any.
 OWNER = "struct(doc_id is null as nameless, doc_id, mark)"
 
@@ -102,14 +106,16 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _tensor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The keys of every text in all tables: each half of one collection with each of the other."""
+    """The keys of texts in all tables: each shared half of one collection with each of the other."""
     table = np.arange(HALVES * HALVES, dtype=np.uint64).reshape(HALVES, HALVES)
     for whole in batches:
         for at in range(0, len(whole), BATCH_ROWS):
             batch = whole.slice(at, BATCH_ROWS)
             halves = np.frombuffer(b"".join(batch.column("halves").to_pylist()), np.uint64).reshape(-1, 2, HALVES)
             keys = mix(halves[:, 0, :, None] + mix(halves[:, 1, None, :] + table))
-            yield pa.RecordBatch.from_arrays([pa.array(keys.reshape(-1).view(np.int64)), pa.array(np.repeat(batch.column("class").to_numpy(), HALVES * HALVES))],
+            shared = (batch.column("shared").to_numpy()[:, None] >> np.arange(2 * HALVES) & 1).astype(bool).reshape(-1, 2, HALVES)
+            both = shared[:, 0, :, None] & shared[:, 1, None, :]
+            yield pa.RecordBatch.from_arrays([pa.array(keys[both].view(np.int64)), pa.array(np.repeat(batch.column("class").to_numpy(), both.sum(axis=(1, 2))))],
                                              names=["key", "class"])
 
 
@@ -166,7 +172,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = materialize(texts.mapInArrow(_describe, "doc_id long, mark long, n long, class long, halves binary, sketch binary"), "minhashes")
     classes = materialize(rows.where("n > 0").groupBy("class").agg(
         F.min(F.expr(OWNER)).alias("owner"), F.first("n").alias("n"), F.first("halves").alias("halves"), F.first("sketch").alias("sketch")), "classes")
-    keys = classes.select("class", "halves").mapInArrow(_tensor, "key long, class long")
+    keys = classes.select("class", "halves").join(_shared_halves(classes), "class").mapInArrow(_tensor, "key long, class long")
     place = F.xxhash64("class", F.pmod("key", F.lit(ORDERS)))
     groups = keys.groupBy("key").agg(F.count("*").alias("size"), F.min_by("class", place).alias("centre")).where("size > 1")
     members = materialize(keys.join(groups, "key"), "groups")
@@ -193,12 +199,33 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
+def _shared_halves(classes: DataFrame) -> DataFrame:
+    """``shared``, a bit for each half band that another class has in the same place, of classes that have any."""
+    halves = classes.select("class", "halves", F.explode(F.sequence(F.lit(0), F.lit(2 * HALVES - 1))).alias("place")).select(
+        "class", "place", F.expr("xxhash64(place, substring(halves, 8 * place + 1, 8))").alias("half"))
+    several = halves.groupBy("half").agg(F.count("*").alias("size")).where("size > 1")
+    return halves.join(several, "half", "left_semi").groupBy("class").agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("shared"))
+
+
+def _may_match(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose key ``others`` lack, which a join would shuffle for nothing.
+
+    A Bloom filter of one hash: each key of ``others`` fills a slot. Its table is sent to all
+    tasks and has ``SLOTS / 64`` rows at most; the fuller it is, the more rows pass.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(SLOTS))
+    filled = others.select(slot.alias("slot")).groupBy(F.expr("slot div 64").alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits"))
+    return (rows.withColumn("slot", slot).withColumn("word", F.expr("slot div 64")).join(F.broadcast(filled), "word")
+            .where(F.getbit("bits", F.expr("cast(slot % 64 as int)")) == 1).select(*rows.columns))
+
+
 def _texts_of(texts: DataFrame, classes: DataFrame):
     """A function that gives one text for each class of a table of pairs."""
     def texts_of(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
         owners = classes.select("class", "owner").join(wanted, "class")
-        return texts.withColumn("owner", F.expr(OWNER)).join(owners, "owner").select("class", "text").dropDuplicates(["class"])
+        return _may_match(texts.withColumn("owner", F.expr(OWNER)), owners, "owner").join(owners, "owner").select("class", "text").dropDuplicates(["class"])
     return texts_of
 
 

@@ -80,3 +80,22 @@ def test_sketches_never_differ_more_than_their_sets():
     for x, a in zip(sets, sketches):
         for y, b in zip(sets, sketches):
             assert sketches_differ(a, b) <= len(np.setxor1d(x, y))
+
+
+def test_halves_that_no_other_text_has_become_no_keys(spark):
+    """Texts made up for the test: two near copies, and others that are like none."""
+    rng = random.Random(6)
+    words = [[str(rng.random()) for _ in range(80)] for _ in range(20)]
+    rows = [(i, i, " ".join(w)) for i, w in enumerate(words)] + [(20, 20, " ".join(words[0][:-1]))]
+    described = pa.Table.from_batches(minhash._describe([pa.record_batch(dict(zip(["doc_id", "mark", "text"], map(list, zip(*rows)))))]))
+    classes = spark.createDataFrame([(r["class"], r["halves"]) for r in described.to_pylist()], "class long, halves binary")
+    shared = {r["class"]: r.shared for r in minhash._shared_halves(classes).collect()}
+    halves = np.frombuffer(b"".join(described["halves"].to_pylist()), np.uint64).reshape(21, -1)
+    bits = sum(1 << int(i) for i in np.flatnonzero(halves[0] == halves[20]))
+    assert bits and shared == {described["class"][i].as_py(): bits for i in (0, 20)}
+
+
+def test_a_join_gets_all_rows_that_match_and_few_others(spark):
+    rows = spark.range(10000).selectExpr("struct(if(id % 2 = 0, null, id) as id, id as mark) as key", "id")
+    got = {r.id for r in minhash._may_match(rows, rows.where("id % 100 < 2"), "key").collect()}
+    assert got >= {i for i in range(10000) if i % 100 < 2} and len(got) < 300
