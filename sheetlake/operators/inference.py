@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetlake.functions.cells import is_reader_missing
+from sheetlake.functions.cells import any_not_null, is_reader_missing
 from sheetlake.functions.render import java_float_text, plain_int_text, python_float_text
 
 BIGINT, DOUBLE, TIMESTAMP, BOOLEAN, STRING = "bigint", "double", "timestamp", "boolean", "string"
@@ -97,9 +97,27 @@ def type_of_mask(mask: Column) -> Column:
             .otherwise(F.lit(STRING)))
 
 
-def infer_types(df: DataFrame, columns: list[str]) -> dict[str, str]:
-    """One type per column, decided over every row of ``df`` (one small row per column reaches the driver)."""
-    masks = {r.col_index: r.mask for r in class_masks(df, columns).collect()}
+def sheet_masks(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """What one read of a sheet tells per workbook and column index: the last data row and the bit mask of cell classes.
+
+    Blank rows count as missing cells if the last data row does not come before them.
+    """
+    data, row_no = F.col("_data"), F.col("row_no")
+    cells = long_cells(rows.withColumn("_data", any_not_null(columns)), columns, ("file_id", "row_no", "_data"))
+    seen = cells.groupBy("file_id", "col_index").agg(
+        F.count_if(data).alias("data_rows"), F.max(F.when(data, row_no)).alias("_last_data_row"), F.min(F.when(~data, row_no)).alias("first_blank"),
+        F.bit_or(F.when(data & row_no.isNotNull(), cell_class_bit(F.col("cell")))).alias("mask"))
+    blank = F.when(F.col("first_blank") <= F.col("_last_data_row"), F.lit(1 << MISSING)).otherwise(F.lit(0))
+    return seen.where("data_rows > 0").select("file_id", "col_index", "_last_data_row", F.coalesce("mask", F.lit(0)).bitwiseOR(blank).alias("mask"))
+
+
+def infer_types(df: DataFrame, columns: list[str], masks: DataFrame | None = None) -> dict[str, str]:
+    """One type per column, decided over every row of ``df`` (one small row per column reaches the driver).
+
+    Jobs that have the ``sheet_masks`` of these rows pass them, and ``df`` is not read.
+    """
+    seen = class_masks(df, columns) if masks is None else masks.groupBy("col_index").agg(F.bit_or("mask").alias("mask"))
+    masks = {r.col_index: r.mask for r in seen.collect()}
     return {name: decide_type(masks.get(i)) for i, name in enumerate(columns)}
 
 

@@ -30,12 +30,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 from sheetlake.functions import sqltext as Q
 from sheetlake.operators.guards import EmptySheetError, require_non_empty
 from sheetlake.operators.inference import (infer_types, render_cast, render_sentinels,
-                                           render_text_nan, render_text_null)
+                                           render_text_nan, render_text_null, sheet_masks)
 from sheetlake.operators.sinks import write_dataset
 from sheetlake.session import discard, materialize, work_dir
 from sheetlake.sources.lake import Lake
 from sheetlake.sources.sheets import (ACTUALS, BUDGET, CONTRACTS, FINANCE_PREFIX, FINANCE_SHEETS,
-                                      PLANNED, PURCHASE_ORDERS, RENDER_CAST, RENDER_NAN,
+                                      INFERRED, PLANNED, PURCHASE_ORDERS, RENDER_CAST, RENDER_NAN,
                                       RENDER_SENTINELS, SUPPLIERS, SheetSpec)
 
 log = logging.getLogger(__name__)
@@ -76,9 +76,9 @@ def po_rejected(lake: Lake) -> DataFrame:
     return po_header_widths(lake).where(F.col("header_width") != PO_WIDTH)
 
 
-def landed_last_rows(lake: Lake, spec: SheetSpec) -> DataFrame:
+def landed_last_rows(lake: Lake, spec: SheetSpec, masks: DataFrame | None = None) -> DataFrame:
     """The last data row of each workbook that a landing of the sheet takes rows from."""
-    last = lake.last_data_rows(spec)
+    last = lake.last_data_rows(spec, masks=masks)
     if spec is PURCHASE_ORDERS:
         last = last.join(po_header_widths(lake).where(F.col("header_width") == PO_WIDTH), "file_id", "left_semi")
     return last
@@ -89,7 +89,7 @@ def po_sheet_rows(lake: Lake) -> DataFrame:
     return lake.sheet_rows(PURCHASE_ORDERS, last=landed_last_rows(lake, PURCHASE_ORDERS))
 
 
-def rendered_rows(lake: Lake, spec: SheetSpec, last: DataFrame, clean: bool = False) -> tuple[DataFrame, dict[str, str]]:
+def rendered_rows(lake: Lake, spec: SheetSpec, last: DataFrame, clean: bool = False, masks: DataFrame | None = None) -> tuple[DataFrame, dict[str, str]]:
     """(rendered rows, inferred types) for one sheet; nothing is executed but inference."""
     rows = lake.sheet_rows(spec, last=last)
     # the clean landing also repairs the purchase-order names that the declared schema shadows
@@ -100,7 +100,8 @@ def rendered_rows(lake: Lake, spec: SheetSpec, last: DataFrame, clean: bool = Fa
     elif spec.render == RENDER_NAN:
         exprs = [render_text_nan(F.col(c)).alias(n) for c, n in zip(spec.value_columns, names)]
     else:
-        types = infer_types(rows, spec.value_columns)
+        landed = None if masks is None else masks.join(F.broadcast(last.select("file_id")), "file_id", "left_semi")
+        types = infer_types(rows, spec.value_columns, landed)
         render = render_cast if spec.render == RENDER_CAST else render_sentinels
         exprs = [render(F.col(c), types[c]).alias(n) for c, n in zip(spec.value_columns, names)]
     return rows.select(*exprs), types
@@ -119,21 +120,25 @@ def ingest(lake: Lake, spec: SheetSpec, base: str, clean: bool = False) -> Inges
     the sheet has no data row (the purchase-order sheet writes an empty dataset instead).
 
     Workbooks that lack the sheet, and rejected purchase-order workbooks, are written as reports first.
-    The sheet is read for the last data row of each workbook, which also tells whether there is any, for
-    its types, if they are inferred, and to be written.
+    The sheet is read twice: for the last data row of each workbook, which also tells whether there is any,
+    together with its types, if they are inferred, and to be written.
     """
     missing = write_report(workbooks_lacking(lake, spec), base, f"{spec.dataset}_lacking_sheet")
     rejected = write_report(po_rejected(lake), base, f"{spec.dataset}_rejected") if spec is PURCHASE_ORDERS else None
-    last = materialize(landed_last_rows(lake, spec), "last-rows")
+    inferred = spec.read_mode == INFERRED and not clean
+    masks = materialize(sheet_masks(lake.table(spec.table), spec.value_columns), "sheet-masks") if inferred else None
+    last = materialize(landed_last_rows(lake, spec, masks), "last-rows")
     if spec.empty_raises:
         require_non_empty(last, spec.sheet)
-    rendered, types = rendered_rows(lake, spec, last, clean=clean)
+    rendered, types = rendered_rows(lake, spec, last, clean=clean, masks=masks)
     if not spec.empty_raises and last.isEmpty():
         log.warning("sheet %r has no data row; writing an empty dataset", spec.sheet)
         schema = StructType([StructField(n, StringType(), True) for n in rendered.columns])
         rendered = lake.spark.createDataFrame([], schema)
     result = write_dataset(rendered, base, spec.dataset)
     discard(last)
+    if inferred:
+        discard(masks)
     return IngestResult(
         dataset=spec.dataset, path=result.target, rows_written=result.rows_written, status="written",
         missing_sheet=missing,

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from sheetlake.operators.inference import (infer_types, render_cast, render_sentinels, render_text_nan,
+from sheetlake.operators.inference import (infer_types, render_cast, render_sentinels, render_text_nan, sheet_masks,
                                            render_text_null)
+from sheetlake.sources.lake import Lake
+from sheetlake.sources.sheets import BUDGET
 
 ROWS = [
     # whole, fraction-or-missing, dates, booleans, text, all missing, ids padded
@@ -54,3 +56,20 @@ def test_text_renderings(spark):
     df = spark.createDataFrame([("NA",), ("null",), ("x",), (None,), ("na",)], "v string")
     assert [r[0] for r in df.select(render_text_nan(F.col("v"))).collect()] == ["nan", "nan", "x", "nan", "na"]
     assert [r[0] for r in df.select(render_text_null(F.col("v"))).collect()] == [None, None, "x", None, "na"]
+
+
+def test_one_read_of_a_sheet_gives_its_last_rows_and_types(spark):
+    """Rows made up for the test: blank ones before and after data, repeated row numbers, none, and no workbook."""
+    cells = [(1, 1, "1", "a"), (1, 2, "2", None), (1, 3, None, None), (2, 1, "3", "b"), (2, None, "x", "x"), (3, None, "x", "c"), (4, 1, None, None), (None, 1, "x", "x")]
+    blank = [(5, 1, None, None), (5, 2, "4", "d")]
+    repeated = [(6, 1, "4", "d"), (6, 1, None, None)]
+    books = spark.createDataFrame([(i, [BUDGET.sheet]) for i in range(1, 7)], "file_id long, sheet_names array<string>")
+    for rows in (cells, cells + blank, cells + repeated):
+        names = ", ".join(f"{c} string" for c in BUDGET.value_columns)
+        table = spark.createDataFrame([r + (None,) * (len(BUDGET.value_columns) - 2) for r in rows], f"file_id long, row_no int, {names}")
+        lake, masks = Lake.from_frames(spark, workbooks=books, budget_rows=table), sheet_masks(table, BUDGET.value_columns)
+        assert sorted(lake.last_data_rows(BUDGET, masks=masks).collect()) == sorted(lake.last_data_rows(BUDGET).collect())
+        listed = masks.where("file_id is not null")
+        types = infer_types(table, BUDGET.value_columns, listed)
+        assert types == infer_types(lake.sheet_rows(BUDGET), BUDGET.value_columns)
+        assert types["id_orcamento"] == ("bigint" if rows is cells else "double")
